@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder for the length of a block. One that exists already is refused, not reused."""
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(made) or not system.mkdirs(made):
+        raise FileExistsError(path)
+    try:
+        yield path
+    finally:
+        system.delete(made, True)
+
+
 class Folder:
     """A folder on the file system that its path names. Other paths are relative to it."""
 

@@ -36,6 +36,11 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def microseconds_of(time: Column) -> Column:
+    """A zoneless time as a bigint in the same order: the microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+
+
 def format_time(time: Column) -> Column:
     """Show a time as `yyyy-MM-dd HH:mm:ss`.
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from touchline.operators.lookups import lookup
 from touchline.workspace import stage_and_measure
 
 MAX_GROUP_ROWS = 1_000_000
+BUNDLE_ROWS = 20_000
 
 
 def _oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
@@ -37,6 +39,22 @@ def split_by_group_size(
     )
 
 
+def apply_to_bundles(
+    frame: DataFrame,
+    keys: Sequence[str],
+    row_count: int,
+    function: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Apply `function` to bundles of whole groups, whose sizes the caller has checked.
+
+    A bundle has about BUNDLE_ROWS of the frame's `row_count` rows. That lets `function` work on
+    many small groups in one vectorised pass, where a call per group would be mostly overhead.
+    """
+    bundle = F.pmod(F.xxhash64(*keys), F.lit(row_count // BUNDLE_ROWS + 1))
+    return frame.groupBy(bundle).applyInPandas(function, schema)
+
+
 def with_salt(frame: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add a column `salt` that cuts oversized groups into pieces of about `max_rows` rows.
 

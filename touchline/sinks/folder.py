@@ -17,7 +17,7 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,9 +76,9 @@ class FolderTarget(Target):
 
         def save(rows: DataFrame) -> None:
             current = self._current(table)
-            parts = self._write_files(table, rows)
-            check(self._scan(table, parts[_UNLABELLED], rows.schema))
-            self._switch(table, current, rows.schema, parts)
+            folder = self._write_folder(table, rows.write)
+            check(self._scan(table, [folder], rows.schema))
+            self._switch(table, current, rows.schema, {_UNLABELLED: [folder]})
 
         return self._counted(table, frame, save)
 
@@ -89,18 +89,20 @@ class FolderTarget(Target):
         part: Column,
         cleared: Collection[str] = (),
         batch_id: int | None = None,
+        unstored: Sequence[str] = (),
     ) -> int:
         """Replace the parts that `frame` has rows for, and empty the other `cleared` ones.
 
         A stream passes its `batch_id`, which is recorded in the same step; see `has_batch`.
+        `unstored` names columns that only serve to work out `part`.
         """
 
         def save(rows: DataFrame) -> None:
             current = self._current(table)
-            rows = self._in_stored_order(rows, current)
+            labelled = rows.withColumn(_PART_COLUMN, _label(part)).drop(*unstored)
+            schema = self._shared_schema(rows.drop(*unstored), current)
             kept = {label: held for label, held in current.parts.items() if label not in cleared}
-            parts = kept | self._write_files(table, rows, part)
-            self._switch(table, current, rows.schema, parts, batch_id)
+            self._switch(table, current, schema, kept | self._write_parts(table, labelled), batch_id)
 
         return self._counted(table, frame, save)
 
@@ -111,7 +113,6 @@ class FolderTarget(Target):
         keys: Sequence[str],
         part: Column,
         replaced: DataFrame | None = None,
-        batch_id: int | None = None,
     ) -> None:
         """Put `frame` in place of the stored rows with its keys, rewriting only their parts.
 
@@ -127,7 +128,7 @@ class FolderTarget(Target):
             gone = outgoing.select(*keys).distinct()
             kept = lookup(self.read(table, touched), gone, keys, "anti", nulls_match=keys)
             frame = kept.unionByName(frame)
-        self.replace_parts(table, frame, part, touched, batch_id)
+        self.replace_parts(table, frame, part, touched)
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether a stream's batch is in the table already, and so is being replayed."""
@@ -144,23 +145,22 @@ class FolderTarget(Target):
         current = self._current(table)
         if mode == "fail" and current.number:
             raise TableExistsError(table)
-        parts = {}
+        schema, parts = frame.schema, {}
         if mode == "append":
-            frame, parts = self._in_stored_order(frame, current), dict(current.parts)
-        added = self._write_files(table, frame)[_UNLABELLED]
-        parts[_UNLABELLED] = parts.get(_UNLABELLED, []) + added
-        self._switch(table, current, frame.schema, parts)
+            schema, parts = self._shared_schema(frame, current), dict(current.parts)
+        parts[_UNLABELLED] = [*parts.get(_UNLABELLED, []), self._write_folder(table, frame.write)]
+        self._switch(table, current, schema, parts)
 
     @staticmethod
-    def _in_stored_order(frame: DataFrame, current: _Version) -> DataFrame:
-        """Refuse rows that cannot lie beside the stored ones."""
+    def _shared_schema(frame: DataFrame, current: _Version) -> StructType:
+        """The schema under which new rows lie beside the stored ones. Raises if there is none."""
         if current.schema is None:
-            return frame
+            return frame.schema
         schema = StructType.fromJson(current.schema)
         stored = {column.name: column.dataType.simpleString() for column in schema}
         if dict(frame.dtypes) != stored:
             raise ValueError(f"it has the columns {stored}, not {dict(frame.dtypes)}")
-        return frame.select(*stored)
+        return schema
 
     def _data_path(self, table: str, folder: str) -> str:
         return f"{self.path}/{table}/data/{folder}"
@@ -171,15 +171,13 @@ class FolderTarget(Target):
         paths = [self._data_path(table, folder) for folder in folders]
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def _write_files(
-        self, table: str, frame: DataFrame, part: Column | None = None
-    ) -> dict[str, list[str]]:
+    def _write_folder(self, table: str, writer: DataFrameWriter) -> str:
         folder = uuid.uuid4().hex
-        if part is None:
-            frame.write.parquet(self._data_path(table, folder))
-            return {_UNLABELLED: [folder]}
-        labelled = frame.withColumn(_PART_COLUMN, _label(part))
-        labelled.write.partitionBy(_PART_COLUMN).parquet(self._data_path(table, folder))
+        writer.parquet(self._data_path(table, folder))
+        return folder
+
+    def _write_parts(self, table: str, labelled: DataFrame) -> dict[str, list[str]]:
+        folder = self._write_folder(table, labelled.write.partitionBy(_PART_COLUMN))
         prefix = f"{_PART_COLUMN}="
         return {
             unquote(name.removeprefix(prefix)): [f"{folder}/{name}"]

@@ -1,0 +1,67 @@
+"""Turn a stream of versions into a stream of changes, which downstream sums can simply add up."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from touchline.workspace import runs_in_tasks
+
+# One state entry covers 256 consecutive ids. That bounds its size, and since feeds number their
+# records in sequence, it takes far fewer calls into Python than an entry per id would.
+_BLOCK_BITS = 8
+
+
+@runs_in_tasks
+def _advance_block(
+    block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    ids, versions, payloads = state.get if state.exists else ((), (), ())
+    before = dict(zip(ids, zip(versions, payloads)))
+    after = dict(before)
+    for batch in batches:
+        for key, version, payload in zip(batch["id"], batch["version"], batch["payload"]):
+            if key not in after or version > after[key][0]:
+                after[key] = (version, payload)
+
+    changes = []
+    for key, (_, payload) in after.items():
+        _, old_payload = before.get(key, (None, None))
+        if payload != old_payload:
+            changes += [(old_payload, -1), (payload, 1)]
+    versions, payloads = zip(*after.values())
+    state.update((list(after), list(versions), list(payloads)))
+    yield pd.DataFrame(changes, columns=["payload", "sign"]).dropna()
+
+
+def latest_version_changes(
+    stream: DataFrame, key: str, version: Column, payload: Column
+) -> DataFrame:
+    """The fields of the struct `payload` with a `sign`, as each key's newest version changes.
+
+    When a row with a higher `version` arrives, the payload that counted until then comes out again
+    with sign -1, and the new one with +1. A null payload counts as nothing. Older and repeated
+    versions give no rows. `key` and `version` are bigints.
+    """
+    payload_type = stream.select(payload).schema[0].dataType
+    changes = (
+        stream.select(
+            F.shiftright(key, _BLOCK_BITS).alias("block"),
+            F.col(key).alias("id"),
+            version.alias("version"),
+            F.to_json(payload).alias("payload"),
+        )
+        .groupBy("block")
+        .applyInPandasWithState(
+            _advance_block,
+            "payload string, sign int",
+            "ids array<long>, versions array<long>, payloads array<string>",
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
+    )
+    return changes.withColumn("payload", F.from_json("payload", payload_type)).select("payload.*", "sign")

@@ -6,11 +6,14 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from touchline.filesystem import new_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -51,6 +54,19 @@ def stage_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return stage(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def staged_briefly(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Stage `frame` for the length of a block, and then remove the folder made for it.
+
+    A stream needs this, since it would otherwise leave a copy of every batch behind. The copy is
+    read by the session `reader`, if one is given.
+    """
+    spark = reader or frame.sparkSession
+    with new_folder(spark, fresh_folder(spark, "batch")) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def runs_in_tasks(function: Callable) -> Callable:
     """Ship a function's code with its tasks, so that executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

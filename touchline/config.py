@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +18,14 @@ ALIASED_FEEDS = ("stats", "fixtures", "valuations")
 
 @dataclass(frozen=True)
 class Config:
-    """The frames `league_config` and `team_aliases`. Both grow with the leagues covered."""
+    """The frames `league_config` and `team_aliases`, which both grow with the leagues covered.
+
+    `day_formats` has a Spark date pattern for each CSV feed whose files do not use ISO dates.
+    """
 
     leagues: DataFrame
     aliases: DataFrame
+    day_formats: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, spark: SparkSession, settings: Mapping[str, Any]) -> Config:
@@ -29,9 +33,10 @@ class Config:
 
             {"leagues": [{"league": "EPL", "seasons": [2024], "stats_league": "Premier League"}],
              "alias_preset": "england",
-             "aliases": {"stats": {"Spurs": "Tottenham"}}}
+             "aliases": {"stats": {"Spurs": "Tottenham"}},
+             "day_formats": {"stats": "dd/MM/yyyy"}}
 
-        Both alias settings are optional. An entry of `aliases` overrides the preset's.
+        Only `leagues` is required. An entry of `aliases` overrides the preset's.
         """
         preset = ALIAS_PRESETS[settings["alias_preset"]] if "alias_preset" in settings else {}
         own = settings.get("aliases", {})
@@ -46,6 +51,7 @@ class Config:
         return cls(
             spark.createDataFrame(settings["leagues"], SCHEMAS["league_config"]),
             spark.createDataFrame(aliases, SCHEMAS["team_aliases"]),
+            settings.get("day_formats", {}),
         )
 
 
@@ -59,7 +65,8 @@ def apply_aliases(frame: DataFrame, aliases: DataFrame, feed: str, *columns: str
 
     An alias replaces a whole name that matches exactly, once. Other names and nulls stay.
     """
-    spellings = aliases.where(F.col("feed") == feed).select("raw_name", F.col("team").alias("_team"))
+    of_feed = aliases.where(F.col("feed") == feed)
+    spellings = of_feed.select("raw_name", F.col("team").alias("_team"))
     for column in columns:
         frame = lookup(frame, spellings, {column: "raw_name"})
         frame = frame.withColumn(column, F.coalesce("_team", column)).drop("_team")

@@ -9,19 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Create a folder for the length of a block. One that exists already is refused, not reused."""
-    made = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = made.getFileSystem(spark._jsc.hadoopConfiguration())
-    if system.exists(made) or not system.mkdirs(made):
-        raise FileExistsError(path)
-    try:
-        yield path
-    finally:
-        system.delete(made, True)
-
-
 class Folder:
     """A folder on the file system that its path names. Other paths are relative to it."""
 
@@ -72,3 +59,15 @@ class Folder:
             stream.close()
         if self.exists(relative) or not self._system.rename(draft, self._resolve(relative)):
             raise FileExistsError(f"{self.path}/{relative}")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder with a new name for the length of a block, and then remove just that."""
+        name = f"touchline-{uuid.uuid4().hex}"
+        made = self._resolve(name)
+        if self._system.exists(made) or not self._system.mkdirs(made):
+            raise OSError(f"Could not make a new folder in {self.path}")
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._system.delete(made, True)

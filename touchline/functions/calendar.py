@@ -36,6 +36,16 @@ def month_of(time: Column) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def month_number(day: Column) -> Column:
+    """The months from January 1970 to the month of a day."""
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_end(number: Column) -> Column:
+    """The last day of the month with a `month_number`."""
+    return F.last_day(F.add_months(F.lit("1970-01-01").cast("date"), number))
+
+
 def microseconds_of(time: Column) -> Column:
     """A zoneless time as a bigint in the same order: the microseconds since 1970."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)

@@ -60,6 +60,15 @@ def parse_percent(text: Column) -> Column:
     return F.rtrim(_if_shaped(text, f"-?{_DECIMAL}%?"), F.lit("%")).cast("double")
 
 
+def once(value: Column) -> Column:
+    """A costly `value` as a column that is computed once per row, whatever is done with it later.
+
+    The optimizer copies a projected expression into every filter that mentions it, once per
+    mention. It leaves generated columns alone.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: Column) -> Column:
     """Turn NaN and the infinities into null. NaN would otherwise win every `max`."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.functions.parsing import once
 from touchline.operators.lookups import lookup
 from touchline.operators.ranking import first_per_group
 
@@ -41,14 +42,15 @@ def asof_join(
 def _join_inline(
     frame: DataFrame, latest_first: list[Row], schema: StructType, time: str, start: str
 ) -> DataFrame:
-    reached = [F.col(time) >= F.lit(row[start]).cast(schema[start].dataType) for row in latest_first]
+    start_type = schema[start].dataType
+    reached = [F.col(time) >= F.lit(period[start]).cast(start_type) for period in latest_first]
     columns = {}
     for field in schema:
         choice = F.when(F.col(time).isNull(), F.lit(None).cast(field.dataType))
         for has_started, period in zip(reached, latest_first):
             choice = choice.when(has_started, F.lit(period[field.name]).cast(field.dataType))
         columns[field.name] = choice
-    return frame.withColumns(columns)
+    return frame.withColumn(time, once(F.col(time))).withColumns(columns)
 
 
 def _join_by_day(frame: DataFrame, periods: DataFrame, time: str, start: str) -> DataFrame:

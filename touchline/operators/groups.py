@@ -1,4 +1,7 @@
-"""Tell the groups that fit into one task from those that do not."""
+"""Tell the groups that fit into one task from those that do not.
+
+Groups are measured, never assumed small. The sizes only choose a plan, and never change a result.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +14,30 @@ from pyspark.sql import functions as F
 from touchline.operators.lookups import lookup
 from touchline.workspace import stage_and_measure
 
+# A group with more rows than this is spread over several tasks wherever that comes cheap.
+HOT_GROUP_ROWS = 100_000
+# The most rows of one group that a task takes where spreading it costs many more passes.
 MAX_GROUP_ROWS = 1_000_000
 BUNDLE_ROWS = 20_000
 
+_KEY_BUCKETS = 4_096
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many tasks the frame's session gives a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(frame: DataFrame, keys: Sequence[str], max_rows: int = HOT_GROUP_ROWS) -> bool:
+    """Whether a shuffle by `keys` would hand one task far more than its share of the rows.
+
+    Rows are counted per hash bucket of their key, so this reads only the key columns and shuffles
+    a few thousand counts per task, however many keys there are.
+    """
+    buckets = frame.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))).count()
+    fullest, total = buckets.agg(F.max("count"), F.sum("count")).first()
+    return total is not None and fullest > max_rows + 2 * total / _KEY_BUCKETS
+
 
 def _oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """The keys and sizes (`_rows`) of the groups above `max_rows`; None if there is none."""
@@ -23,7 +47,7 @@ def _oversized_groups(frame: DataFrame, keys: Sequence[str], max_rows: int) -> D
 
 
 def split_by_group_size(
-    frame: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS
+    frame: DataFrame, keys: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most `max_rows` rows, and the others or None if there are none.
 
@@ -39,6 +63,11 @@ def split_by_group_size(
     )
 
 
+def _recast(frame: DataFrame, old_type: str, new_type: str) -> DataFrame:
+    names = [name for name, data_type in frame.dtypes if data_type == old_type]
+    return frame.withColumns({name: F.col(name).cast(new_type) for name in names})
+
+
 def apply_to_bundles(
     frame: DataFrame,
     keys: Sequence[str],
@@ -50,20 +79,13 @@ def apply_to_bundles(
 
     A bundle has about BUNDLE_ROWS of the frame's `row_count` rows. That lets `function` work on
     many small groups in one vectorised pass, where a call per group would be mostly overhead.
+    It takes and returns text as bytes, because pandas groups strings only up to a NUL character.
     """
-    bundle = F.pmod(F.xxhash64(*keys), F.lit(row_count // BUNDLE_ROWS + 1))
-    return frame.groupBy(bundle).applyInPandas(function, schema)
-
-
-def with_salt(frame: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Add a column `salt` that cuts oversized groups into pieces of about `max_rows` rows.
-
-    Other groups stay whole, with salt 0. The salt is a hash of the row, so that a retried task
-    assigns the same one; rows should therefore be distinct.
-    """
-    oversized = _oversized_groups(frame, keys, max_rows)
-    if oversized is None:
-        return frame.withColumn("salt", F.lit(0).cast("bigint"))
-    pieces = F.coalesce(F.ceil(F.col("_rows") / max_rows), F.lit(1))
-    sized = lookup(frame, oversized, keys, nulls_match=keys)
-    return sized.select(*frame.columns, F.pmod(F.xxhash64(*frame.columns), pieces).alias("salt"))
+    bundles = row_count // BUNDLE_ROWS + 1
+    bundled = frame.withColumn("_bundle", F.pmod(F.xxhash64(*keys), F.lit(bundles)))
+    # The work lies in `function`, so the tasks are not left to be merged by their size in bytes.
+    spread = _recast(bundled, "string", "binary").repartition(
+        min(bundles, shuffle_partitions(frame)), "_bundle"
+    )
+    as_bytes = schema.replace(" string", " binary")
+    return _recast(spread.groupBy("_bundle").applyInPandas(function, as_bytes), "binary", "string")

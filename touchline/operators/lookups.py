@@ -37,6 +37,19 @@ def lookup(
     return frame.join(keyed, condition, how).drop(*hidden.values())
 
 
+def lookup_in_hot_table(
+    frame: DataFrame, table: DataFrame, on: Sequence[str], nulls_match: Collection[str] = ()
+) -> DataFrame:
+    """A left `lookup` for a `table` in which one key may hold a large share of the rows.
+
+    Spark never splits the right side of a left join, but it splits either side of an inner one.
+    So the rows with partners and those without are found apart, at the price of a second read.
+    """
+    partnered = lookup(frame, table, on, "inner", nulls_match)
+    alone = lookup(frame, table.select(*on).distinct(), on, "anti", nulls_match)
+    return partnered.unionByName(alone, allowMissingColumns=True)
+
+
 def flag_matches(
     frame: DataFrame,
     table: DataFrame,

@@ -53,9 +53,8 @@ def rank_descending(
     """
     banded = frame.withColumn("_band", band)
     in_band = Window.partitionBy(*keys, "_band").orderBy(*[score.desc() for score in scores])
-    higher_bands = (
-        Window.partitionBy(*keys).orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    highest_first = Window.partitionBy(*keys).orderBy(F.desc("_band"))
+    higher_bands = highest_first.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         banded.groupBy(*keys, "_band")
         .count()

@@ -23,7 +23,8 @@ SNAPSHOT_COLUMNS = ("snapshot_id", "competition", "fetched_at")
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each competition's latest snapshot, even if its list is empty."""
-    return first_per_group(snapshots, ["competition"], [F.desc("fetched_at"), F.desc("snapshot_id")])
+    newest_first = [F.desc("fetched_at"), F.desc("snapshot_id")]
+    return first_per_group(snapshots, ["competition"], newest_first)
 
 
 def _season_of(entry: Column) -> Column:
@@ -33,7 +34,7 @@ def _season_of(entry: Column) -> Column:
 def _entries_with_status(status: str | None) -> Column:
     """The list's entries of one status, or all for None, each paired with its position."""
     placed = F.transform(
-        "matches", lambda entry, position: F.struct(position.alias("position"), entry.alias("entry"))
+        "matches", lambda entry, index: F.struct(index.alias("position"), entry.alias("entry"))
     )
     if status is None:
         return placed
@@ -101,7 +102,8 @@ def lowest_round(
     matchdays = F.col("entries.entry.matchday")
     exploded = (
         current_snapshots(snapshots.select(*SNAPSHOT_COLUMNS, numbered.alias("entries")))
-        .withColumns({"lowest": F.array_min(matchdays), "first_listed_matchday": F.get(matchdays, 0)})
+        .withColumn("lowest", F.array_min(matchdays))
+        .withColumn("first_listed_matchday", F.get(matchdays, 0))
         .select("competition", "lowest", "first_listed_matchday", F.inline("entries"))
         .where(F.col("entry.matchday") == F.col("lowest"))
     )

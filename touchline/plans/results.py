@@ -104,8 +104,8 @@ def season_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_calendar(tables.results, tables.leagues)
 
 
-def valid_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_matches(spark: SparkSession, data_dir: str, *, target: Target | None = None) -> DataFrame:
     """Validate the whole results feed, and return the stored table of usable matches."""
-    target = scratch_target(spark)
+    target = target or scratch_target(spark)
     validate_results(Tables(spark, data_dir).results, target)
     return target.read("valid_matches")

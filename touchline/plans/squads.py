@@ -56,13 +56,15 @@ def value_squads(
 def _count_and_value(peaks: DataFrame, keys: Sequence[str], squad_size: int) -> DataFrame:
     values = top_k_mean(peaks, keys, "peak_value", squad_size, "avg_squad_value")
     counts = peaks.groupBy(*keys).agg(F.count("peak_value").alias("valued_players"))
-    return values.join(counts, list(keys), "left").select(*keys, "valued_players", "avg_squad_value")
+    # The optimizer drops a plain left join like this one wherever the count goes unused.
+    counted = values.join(counts, list(keys), "left")
+    return counted.select(*keys, "valued_players", "avg_squad_value")
 
 
 def value_merged_squads(
     seasonal: DataFrame, aliases: DataFrame, squad_size: int = SQUAD_SIZE
 ) -> DataFrame:
-    """Exactly one value per season and team: spellings merge first, and the unvalued are skipped."""
+    """One value per season and team: spellings merge first, and the unvalued are skipped."""
     valued = apply_aliases(seasonal.where(F.col(VALUE).isNotNull()), aliases, "valuations", CLUB)
     merged = _count_and_value(player_peaks(valued), SQUAD_KEY, squad_size)
     return merged.withColumnRenamed(CLUB, "team")

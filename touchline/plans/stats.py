@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from touchline.config import Config, apply_aliases
 from touchline.functions.calendar import day_of
 from touchline.operators.lookups import lookup
-from touchline.operators.ranking import first_per_group
 from touchline.reporting import report
 from touchline.sources.schemas import MEASURES, TEAMS
 from touchline.sources.tables import Tables
@@ -34,11 +33,12 @@ def with_current_stats(matches: DataFrame, stats: DataFrame, aliases: DataFrame)
     spelt = stats.withColumns({f"written_{team}": F.col(team) for team in TEAMS})
     spelt = apply_aliases(spelt, aliases, "stats", *TEAMS)
     for team in TEAMS:
-        spelt = spelt.withColumn(team, F.explode(F.array_distinct(F.array(team, f"written_{team}"))))
-    downloads = spelt.groupBy(*GAME_KEY, "fetched_at").agg(
-        *[F.max(measure).alias(measure) for measure in MEASURES]
+        spellings = F.array_distinct(F.array(team, f"written_{team}"))
+        spelt = spelt.withColumn(team, F.explode(spellings))
+    current = spelt.groupBy(*GAME_KEY).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        *[F.max(F.struct("fetched_at", name))[name].alias(name) for name in MEASURES],
     )
-    current = first_per_group(downloads, GAME_KEY, [F.desc("fetched_at")])
     dated = matches.withColumn("game_date", day_of(F.col("game_datetime")))
     return lookup(dated, current, GAME_KEY).select(
         *matches.columns, F.col("fetched_at").isNotNull().alias("has_stats"), *MEASURES

@@ -9,8 +9,9 @@ from pyspark.sql.window import WindowSpec
 from touchline.config import apply_aliases
 from touchline.functions.calendar import day_of
 from touchline.functions.flags import any_of, names_of_true
-from touchline.functions.parsing import finite, parse_day_or_time
+from touchline.functions.parsing import finite, once, parse_day_or_time
 from touchline.operators.asof import asof_join
+from touchline.operators.groups import has_hot_key
 from touchline.operators.ranking import first_per_group
 from touchline.plans.results import season_calendar
 from touchline.sinks import Target, scratch_target
@@ -63,13 +64,16 @@ def daily_valuations(valuations: DataFrame, aliases: DataFrame) -> DataFrame:
 
     Of several on a day the latest fetched wins, then the highest, then the first club by name.
     """
-    usable = valuations.where(~any_of(_defects(F.col("valued_at"), F.col(VALUE)).values()))
+    dated = valuations.withColumn("valuation_date", once(day_of(F.col("valued_at"))))
+    usable = dated.where(~any_of(_defects(F.col("valuation_date"), F.col(VALUE)).values()))
+    # One shuffle by player serves both windows. A hot player's rows must first shrink to one per
+    # day, which takes a shuffle of its own.
+    if not has_hot_key(valuations.dropna(subset=["player_id"]), ["player_id"]):
+        usable = usable.repartition("player_id")
     winners = first_per_group(
-        usable.withColumn("valuation_date", day_of(F.col("valued_at"))),
-        ["player_id", "valuation_date"],
-        [F.desc("fetched_at"), F.desc(VALUE), CLUB],
+        usable, ["player_id", "valuation_date"], [F.desc("fetched_at"), F.desc(VALUE), CLUB]
     )
-    return apply_aliases(winners, aliases, "valuations", CLUB).select(
+    series = winners.select(
         "player_id",
         "valuation_date",
         VALUE,
@@ -78,6 +82,7 @@ def daily_valuations(valuations: DataFrame, aliases: DataFrame) -> DataFrame:
         F.lag(VALUE).over(career()).alias("previous_value"),
         F.lead("valuation_date").over(career()).alias("next_date"),
     )
+    return apply_aliases(series, aliases, "valuations", "team")
 
 
 def validate_valuations(raw: DataFrame, aliases: DataFrame, target: Target) -> None:
@@ -99,8 +104,10 @@ def player_peak_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_peaks(seasonal_valuations(Tables(spark, data_dir)))
 
 
-def valuation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def valuation_history(
+    spark: SparkSession, data_dir: str, *, target: Target | None = None
+) -> DataFrame:
     """Validate the whole valuations feed, and return the stored time series."""
-    tables, target = Tables(spark, data_dir), scratch_target(spark)
+    tables, target = Tables(spark, data_dir), target or scratch_target(spark)
     validate_valuations(tables.raw("player_valuations"), tables.aliases, target)
     return target.read("valuation_history")

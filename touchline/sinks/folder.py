@@ -15,6 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -54,7 +55,7 @@ class FolderTarget(Target):
     """Tables below `path`, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        super().__init__(spark)
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -102,7 +103,8 @@ class FolderTarget(Target):
             labelled = rows.withColumn(_PART_COLUMN, _label(part)).drop(*unstored)
             schema = self._shared_schema(rows.drop(*unstored), current)
             kept = {label: held for label, held in current.parts.items() if label not in cleared}
-            self._switch(table, current, schema, kept | self._write_parts(table, labelled), batch_id)
+            parts = kept | self._write_parts(table, labelled)
+            self._switch(table, current, schema, parts, batch_id)
 
         return self._counted(table, frame, save)
 
@@ -130,6 +132,11 @@ class FolderTarget(Target):
             frame = kept.unionByName(frame)
         self.replace_parts(table, frame, part, touched)
 
+    def new_model_path(self, name: str) -> str:
+        """A place beside the tables for one fit of a model. The fits sort by their time."""
+        started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        return f"{self.path}/{name}/fits/{started}"
+
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether a stream's batch is in the table already, and so is being replayed."""
         return self._current(table).batch_id >= batch_id

@@ -31,7 +31,11 @@ class TableExistsError(TableWriteError):
 
 
 class Target(ABC):
-    """A place that holds tables by name."""
+    """A place that holds tables by name. `written` has the row count of its last write to each."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.written: dict[str, int] = {}
 
     def write(self, table: str, frame: DataFrame, mode: str = "replace") -> int:
         """Write `frame` and return its row count. A missing table is created from its schema."""
@@ -47,8 +51,7 @@ class Target(ABC):
     def _save(self, table: str, frame: DataFrame, mode: str) -> None:
         """Store the rows in one Spark action, or raise TableExistsError."""
 
-    @staticmethod
-    def _counted(table: str, frame: DataFrame, save: Callable[[DataFrame], None]) -> int:
+    def _counted(self, table: str, frame: DataFrame, save: Callable[[DataFrame], None]) -> int:
         """Run `save`, counting the rows as they pass instead of in a job of their own."""
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", table):
             raise ValueError(f"A table name takes letters, digits and underscores, not {table!r}")
@@ -59,6 +62,6 @@ class Target(ABC):
             raise
         except Exception as error:
             raise TableWriteError(table, error) from error
-        written_rows = observation.get["rows"]
-        report(table, written_rows=written_rows)
-        return written_rows
+        self.written[table] = observation.get["rows"]
+        report(table, written_rows=self.written[table])
+        return self.written[table]

@@ -59,12 +59,9 @@ def typed_stats(raw: DataFrame) -> DataFrame:
 
 def typed_valuations(raw: DataFrame) -> DataFrame:
     """Type the valuations. Unreadable dates and non-finite values become null."""
-    # The optimizer copies a projected expression into every filter that mentions it, once per
-    # mention. It leaves generated columns alone, so this parses each date exactly once.
-    valued_at = F.explode(F.array(parse_day_or_time(F.col("date"))))
     return raw.select(
         "player_id",
-        valued_at.alias("valued_at"),
+        parse_day_or_time(F.col("date")).alias("valued_at"),
         finite(F.col("market_value_in_eur")).alias("market_value_in_eur"),
         "current_club_name",
         "fetched_at",

@@ -1,4 +1,4 @@
-"""The input tables in a data folder, each at `<folder>/<name>.parquet`."""
+"""The input tables in a data folder, each a file or a folder named `<name>.parquet`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.config import Config
 from touchline.sources.deliveries import LandedTable
 from touchline.sources.feeds import Feeds, typed_results, typed_stats, typed_valuations
-from touchline.sources.schemas import check_schema
+from touchline.sources.schemas import SCHEMAS, check_schema
+
+
+def stream_files(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files that appear below `path`, by the declared schema of `table`."""
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class Tables:
@@ -27,6 +37,12 @@ class Tables:
             self._opened[table] = check_schema(frame, table)
         return self._opened[table]
 
+    def stream(self, table: str) -> DataFrame:
+        """The same as a stream, which also takes in the files that are added to the table later."""
+        self.raw(table)
+        # A stream refuses a single file as its path, but not a pattern that matches one.
+        return stream_files(self._spark, f"{self._data_dir}/{{{table}.parquet}}", table)
+
     @cached_property
     def results(self) -> DataFrame:
         """Every fetched version of every played match, typed."""

@@ -64,4 +64,5 @@ def latest_version_changes(
             GroupStateTimeout.NoTimeout,
         )
     )
-    return changes.withColumn("payload", F.from_json("payload", payload_type)).select("payload.*", "sign")
+    parsed = changes.withColumn("payload", F.from_json("payload", payload_type))
+    return parsed.select("payload.*", "sign")

@@ -76,7 +76,9 @@ def keep_match_data(
             still_waiting = lookup(waiting, served, GAME_KEY, "anti", nulls_match=TEAMS)
             rows = rows.unionByName(still_waiting, allowMissingColumns=True)
         part = F.when(F.col("has_stats"), f"batch-{batch_id}").otherwise(waiting_part)
-        target.replace_parts(LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=["has_stats"])
+        target.replace_parts(
+            LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=["has_stats"]
+        )
 
     return keep_table(arrivals, target, LIVE_MATCH_DATA, store, interval)
 
@@ -93,11 +95,11 @@ def keep_unplayed_games(
     The stream's state holds that round even when it is empty, so an older snapshot that arrives
     later cannot bring back a round that has been played.
     """
-    snapshot, age = F.struct("snapshot_id", "fetched_at", "entries"), F.struct("fetched_at", "snapshot_id")
+    snapshot = F.struct("snapshot_id", "fetched_at", "entries")
     newest = (
         first_listed_rounds(snapshots)
         .groupBy("competition")
-        .agg(F.max_by(snapshot, age).alias("newest"))
+        .agg(F.max_by(snapshot, F.struct("fetched_at", "snapshot_id")).alias("newest"))
         .select("competition", "newest.*")
     )
 

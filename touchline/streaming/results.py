@@ -62,8 +62,10 @@ def keep_standings(
         "goals_against": F.col("goals_against"),
         "points": points_won(),
     }
-    signed = [(F.col("sign") * amount).cast("bigint").alias(name) for name, amount in amounts.items()]
-    deltas = by_side(changes, [*LEAGUE_SEASON, "sign"], ["goals"]).select(*TEAM_SEASON, *signed)
+    sign = F.col("sign").cast("bigint")
+    deltas = by_side(changes, [*LEAGUE_SEASON, "sign"], ["goals"]).select(
+        *TEAM_SEASON, *[(sign * amount).alias(name) for name, amount in amounts.items()]
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if target.has_batch(LIVE_STANDINGS, batch_id):

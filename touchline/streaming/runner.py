@@ -1,4 +1,4 @@
-"""Open a feed as a stream, and run a stream into a table.
+"""Run a stream into a stored table.
 
 The feeds deliver rows up to years late and none may be dropped, so no stream has a watermark.
 """
@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sinks import FolderTarget
-from touchline.sources.schemas import SCHEMAS
-from touchline.workspace import staged_briefly
+from touchline.workspace import scratch_space, stage
 
 # State that never expires belongs on disk rather than on the heap, and is saved as changes only.
 _STATE_SETTINGS = {
@@ -24,16 +23,6 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files that appear below `folder`, by the declared schema of `table`."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A stream copies them as it starts."""
@@ -66,8 +55,8 @@ def keep_table(
     def store_staged(batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful steps exactly once, however often `store` reads the batch, and
         # moves the batch out of the stream's own session, which has adaptive execution turned off.
-        with staged_briefly(batch, spark) as rows:
-            store(rows, batch_id)
+        with scratch_space(spark):
+            store(stage(batch, reader=spark), batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (

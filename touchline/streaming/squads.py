@@ -22,7 +22,7 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_valuations
 from touchline.streaming.runner import keep_table
-from touchline.workspace import staged_briefly
+from touchline.workspace import stage
 
 LIVE_SQUAD_VALUES = "live_squad_values"
 
@@ -58,8 +58,8 @@ def keep_squad_values(
                 F.collect_list(F.struct("player_id", "peak_value")).alias("top_players"),
             )
         )
-        with staged_briefly(apply_aliases(squads, aliases, "valuations", "team")) as revalued:
-            target.upsert(LIVE_SQUAD_VALUES, revalued, SQUAD_KEY, season)
+        revalued = stage(apply_aliases(squads, aliases, "valuations", "team"))
+        target.upsert(LIVE_SQUAD_VALUES, revalued, SQUAD_KEY, season)
 
     placed = seasonal.select(*PEAK_KEY, VALUE).dropna(subset=PEAK_KEY)
     return keep_table(placed, target, LIVE_SQUAD_VALUES, store, interval)

@@ -8,14 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from touchline.filesystem import new_folder
+from touchline.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -31,17 +34,34 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/touchline-{application}/{purpose}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get()
+    if parent is None:
+        parent = f"{shared_folder(spark)}/touchline-{spark.sparkContext.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Gather all that a block stages in one new folder, and remove that folder afterwards.
 
-def stage(frame: DataFrame) -> DataFrame:
+    Frames built inside the block must be written or collected before it ends.
+    """
+    with Folder(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
+
+
+def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `frame` once into the shared folder and continue from the written copy.
 
-    This cuts the lineage like a checkpoint. Being Parquet, the copy also lets each reader prune
+    This cuts the lineage like a checkpoint. Being Parquet, the copy also lets each use prune
     columns, and tells the planner its true size, on which the choice to broadcast it depends.
+    It is read by the frame's own session unless another `reader` is given.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     folder = fresh_folder(spark, "stage")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
@@ -54,19 +74,6 @@ def stage_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame
     return stage(frame.observe(observation, *named)), observation.get
 
 
-@contextmanager
-def staged_briefly(frame: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Stage `frame` for the length of a block, and then remove the folder made for it.
-
-    A stream needs this, since it would otherwise leave a copy of every batch behind. The copy is
-    read by the session `reader`, if one is given.
-    """
-    spark = reader or frame.sparkSession
-    with new_folder(spark, fresh_folder(spark, "batch")) as folder:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
-
-
 def runs_in_tasks(function: Callable) -> Callable:
     """Ship a function's code with its tasks, so that executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

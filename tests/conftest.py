@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import os
+import uuid
 
 import pytest
 
+from tests.messy import messy_tables
+from tests.rows import write_tables
+from touchline.filesystem import Folder
 from touchline.session import build_session
 from touchline.sinks import FolderTarget
 
@@ -18,6 +23,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -41,11 +48,73 @@ def small_sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory):
+    """Small tables full of nulls, repeats, ties and unreadable text."""
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Tables without any row."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def data_dir_with(tmp_path_factory):
+    """A function that writes the given rows of some input tables to a new data folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("data"), **rows)
+
+
 @pytest.fixture
 def target(spark, tmp_path):
     return FolderTarget(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A function that makes a coming write to a folder table fail, as if the run had been killed.
+
+    The failure comes once, when the rows are on disk: just before they take effect, or just after.
+    """
+    create_text = Folder.create_text
+
+    def arrange(table, write=1, once_stored=False):
+        writes = itertools.count(1)
+
+        def create_or_stop(folder, relative, text):
+            is_due = relative.startswith(f"{table}/") and next(writes) == write
+            if once_stored or not is_due:
+                create_text(folder, relative, text)
+            if is_due:
+                raise OSError("stopped by the test")
+
+        monkeypatch.setattr(Folder, "create_text", create_or_stop)
+
+    return arrange
+
+
+@pytest.fixture
+def embedded_database():
+    """The JDBC address of a new in-memory database inside the local Spark process."""
+    return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session until the end of the test."""
+    previous = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def reported(caplog):
     """A function that gives all figures reported so far on a subject."""

@@ -21,16 +21,17 @@ def _gather(text: str, gathered: dict[str, str]) -> None:
                 gathered[name] = used
 
 
-def standalone(text: str) -> str:
-    """One statement made of `text` and all the definitions that it uses."""
+def is_defined(name: str) -> bool:
+    """Whether there is a definition `name`. Estimates, ratings and models have none."""
+    return name in _FILES
+
+
+def definition(name: str) -> str:
+    """One statement made of the definition `name` and all those that it uses."""
+    text = _FILES[name].read_text(encoding="utf-8")
     gathered: dict[str, str] = {}
     _gather(text, gathered)
     if not gathered:
         return text
-    tables = ",\n".join(f"{name} AS (\n{used})" for name, used in gathered.items())
+    tables = ",\n".join(f"{used} AS (\n{used_text})" for used, used_text in gathered.items())
     return f"WITH {tables}\nSELECT * FROM (\n{text})"
-
-
-def definition(name: str) -> str:
-    """The definition `name` as one statement."""
-    return standalone(_FILES[name].read_text(encoding="utf-8"))

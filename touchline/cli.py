@@ -7,12 +7,13 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from touchline.config import SettingsError
 from touchline.incremental.delivery import merge_delivery, start_merged_tables
 from touchline.jobs import JOBS, run_job
 from touchline.plans.refresh import refresh, refresh_from_delivery
 from touchline.reporting import logger
 from touchline.session import build_session
-from touchline.settings import Settings, SettingsError
+from touchline.settings import Settings
 from touchline.sinks import TableWriteError
 from touchline.sources.schemas import SchemaError
 from touchline.streaming.jobs import STREAMED_TABLES, start_stream

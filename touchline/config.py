@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -14,6 +14,17 @@ from touchline.sources.presets import ALIAS_PRESETS
 from touchline.sources.schemas import SCHEMAS
 
 ALIASED_FEEDS = ("stats", "fixtures", "valuations")
+CSV_FEEDS = ("stats", "valuations")
+
+
+class SettingsError(ValueError):
+    """The settings lack something that the run needs, or hold something that it does not know."""
+
+
+def refuse_unknown(kind: str, given: Iterable[str], known: Iterable[str]) -> None:
+    """Raise SettingsError for names that are not known, since they are most likely misspelt."""
+    if unknown := sorted(set(given) - set(known)):
+        raise SettingsError(f"Unknown {kind}: {', '.join(unknown)}")
 
 
 @dataclass(frozen=True)
@@ -38,11 +49,14 @@ class Config:
 
         Only `leagues` is required. An entry of `aliases` overrides the preset's.
         """
-        preset = ALIAS_PRESETS[settings["alias_preset"]] if "alias_preset" in settings else {}
-        own = settings.get("aliases", {})
-        unknown = sorted(set(own) - set(ALIASED_FEEDS))
-        if unknown:
-            raise ValueError(f"Aliases are kept for the feeds {ALIASED_FEEDS}, not for {unknown}")
+        preset, own = {}, settings.get("aliases", {})
+        if "alias_preset" in settings:
+            refuse_unknown("alias preset", [settings["alias_preset"]], ALIAS_PRESETS)
+            preset = ALIAS_PRESETS[settings["alias_preset"]]
+        refuse_unknown("feeds in aliases", own, ALIASED_FEEDS)
+        refuse_unknown("feeds in day_formats", settings.get("day_formats", {}), CSV_FEEDS)
+        for league in settings["leagues"]:
+            refuse_unknown("keys in leagues", league, SCHEMAS["league_config"].names)
         aliases = [
             (raw_name, feed, team)
             for feed in ALIASED_FEEDS

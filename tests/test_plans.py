@@ -59,6 +59,14 @@ def test_the_squad_size_and_the_rule_for_the_unvalued_can_be_changed(spark, squa
     assert (values["deep"], values["gap"]) == (24.5, 4.0)
 
 
+def test_thinning_out_a_teams_valuations_does_not_change_its_values(spark, messy_dir):
+    tables = Tables(spark, messy_dir)
+    history = valuations.daily_valuations(tables.valuations, tables.aliases)
+    played = results.usable_matches(tables.results)
+    thinned, plain = (squads.value_squads_in_season(played, history, 2, n) for n in (1, 100))
+    assert rows_of(thinned) == rows_of(plain)
+
+
 def test_a_season_runs_from_its_first_kickoff_in_any_league_until_the_next(spark, data_dir_with):
     seasons = {
         "2021-08-07": None,

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.config import apply_aliases
 from touchline.functions.calendar import day_of
 from touchline.functions.parsing import parse_day_or_time
+from touchline.operators.groups import split_by_group_size
 from touchline.operators.lookups import lookup
 from touchline.operators.ranking import top_k_mean, top_k_per_group
 from touchline.plans.results import usable_matches
@@ -28,6 +29,11 @@ from touchline.workspace import stage
 
 SQUAD_SIZE = 23
 SQUAD_VALUE_COLUMNS = tuple(f"{team}_avg_squad_value" for team in TEAMS)
+# A team normally has one span of play per season. Beyond this many, its valuations are thinned out
+# before they meet them.
+MAX_TEAM_SPANS = 64
+
+_SPAN = ("team", "first_day", "last_day")
 
 
 def top_players(peaks: DataFrame, squad_size: int = SQUAD_SIZE) -> DataFrame:
@@ -76,12 +82,44 @@ def team_values(tables: Tables) -> DataFrame:
     return stage(merged.select("season", "team", "avg_squad_value"))
 
 
+def _within(dated: DataFrame, spans: DataFrame) -> DataFrame:
+    covers = F.col("valuation_date").between(F.col("first_day"), F.col("last_day"))
+    return lookup(dated, spans, ["team"], "inner").where(covers)
+
+
+def _value_spans(history: DataFrame, spans: DataFrame, squad_size: int) -> DataFrame:
+    players = _within(history, spans).groupBy(*_SPAN, "player_id")
+    return _count_and_value(players.agg(F.max(VALUE).alias("peak_value")), _SPAN, squad_size)
+
+
+def _value_many_spans(history: DataFrame, spans: DataFrame, squad_size: int) -> DataFrame:
+    """The same, with work per span that the calendar bounds, however many players a team has.
+
+    Only a day's highest values can be among a span's highest peaks. And a player counts at that
+    valuation within a span whose predecessor at the team lies before it.
+    """
+    history = lookup(history, stage(spans.select("team").distinct()), ["team"], "semi")
+    team_day = ["team", "valuation_date"]
+    highest = top_k_per_group(history, team_day, [F.desc(VALUE), "player_id"], squad_size, "rank")
+    at_team = Window.partitionBy("player_id", "team").orderBy("valuation_date")
+    steps = history.withColumn("day_before", F.lag("valuation_date").over(at_team))
+    counts = (
+        _within(steps.groupBy(*team_day, "day_before").count(), spans)
+        .where(F.col("day_before").isNull() | (F.col("day_before") < F.col("first_day")))
+        .groupBy(*_SPAN)
+        .agg(F.sum("count").alias("valued_players"))
+    )
+    return lookup(counts, _value_spans(highest, spans, squad_size).drop("valued_players"), _SPAN)
+
+
 def value_squads_in_season(
-    matches: DataFrame, history: DataFrame, squad_size: int = SQUAD_SIZE
+    matches: DataFrame,
+    history: DataFrame,
+    squad_size: int = SQUAD_SIZE,
+    max_team_spans: int = MAX_TEAM_SPANS,
 ) -> DataFrame:
     """Value each team by the valuations made while its own league's season was being played."""
     league_season = ["league", "season"]
-    span = ["team", "first_day", "last_day"]
     day = day_of(F.col("game_datetime"))
     members = stage(
         matches.withColumn("team", F.explode(F.array(*TEAMS)))
@@ -91,16 +129,12 @@ def value_squads_in_season(
     calendars = members.groupBy(*league_season).agg(
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
     )
-    spans = lookup(members.select(*league_season, "team"), calendars, league_season)
-    peaks = (
-        lookup(history, spans.select(*span).distinct(), ["team"], "inner")
-        .where(F.col("valuation_date").between(F.col("first_day"), F.col("last_day")))
-        .groupBy(*span, "player_id")
-        .agg(F.max(VALUE).alias("peak_value"))
-    )
-    return lookup(spans, _count_and_value(peaks, span, squad_size), span).fillna(
-        {"valued_players": 0}
-    )
+    spans = stage(lookup(members.select(*league_season, "team"), calendars, league_season))
+    few, many = split_by_group_size(spans.select(*_SPAN).distinct(), ["team"], max_team_spans)
+    values = _value_spans(history, few, squad_size)
+    if many is not None:
+        values = values.unionByName(_value_many_spans(history, stage(many), squad_size))
+    return lookup(spans, values, _SPAN).fillna({"valued_players": 0})
 
 
 def attach_squad_values(games: DataFrame, values: DataFrame) -> DataFrame:

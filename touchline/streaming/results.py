@@ -19,7 +19,7 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results
 from touchline.sources.schemas import TEAMS
-from touchline.streaming.changes import latest_version_changes
+from touchline.streaming.changes import latest_version_changes, thin_out
 from touchline.streaming.runner import keep_table
 
 RESULT_VERSIONS = "result_versions"
@@ -32,11 +32,10 @@ def ingest_results(
     results: DataFrame, leagues: DataFrame, target: FolderTarget, interval: str | None = None
 ) -> StreamingQuery:
     """Append each fetched version of the configured matches to RESULT_VERSIONS, exactly once."""
-    versions = (
-        configured_results(typed_results(results), leagues)
-        .select("match_id", "fetched_at", "league", *RESULT_COLUMNS)
-        .dropDuplicates(["match_id", "fetched_at"])
-    )
+    key = ["match_id", "fetched_at"]
+    cleaned = configured_results(typed_results(results), leagues)
+    fetched = cleaned.select(*key, "league", *RESULT_COLUMNS)
+    versions = thin_out(fetched, key, "fetched_at").dropDuplicates(key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         target.replace_parts(RESULT_VERSIONS, batch, F.lit(batch_id))

@@ -184,6 +184,19 @@ def test_similar_names_misses_no_pair(spark, dice, threshold):
     assert_same_rows(similar_names(*frames, threshold).collect(), expected)
 
 
+def test_the_closest_name_is_found_in_a_crowd_of_near_copies(spark, dice):
+    names, candidates = (
+        {f"Alder and District United {dice.randrange(10**5)}" for _ in range(150)} | {"", "Birch"}
+        for _ in range(2)
+    )
+    best = [(n, max(brute_force.trigram_similarity(n, c) for c in candidates)) for n in names]
+    frames = [spark.createDataFrame(sorted(side), "string") for side in (names, candidates)]
+    pairs = similar_names(*frames, 0.6, max_of_a_kind=2)
+    closest = pairs.groupBy("name").max("similarity")
+    assert_same_rows(closest.collect(), [row for row in best if row[1] >= 0.6])
+    assert pairs.count() < len(names) * len(candidates) / 10
+
+
 @pytest.mark.parametrize("count", [3, 400])
 def test_nearest_neighbours_are_exact(spark, dice, count):
     # A third of the points coincide, and another third share one group.

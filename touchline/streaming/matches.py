@@ -15,27 +15,12 @@ from touchline.plans.stats import GAME_KEY, configured_stats
 from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results, typed_stats
-from touchline.sources.schemas import MEASURES, TEAMS
+from touchline.sources.schemas import TEAMS
 from touchline.streaming.runner import keep_table
+from touchline.workspace import stage
 
 LIVE_MATCH_DATA = "live_match_data"
 LIVE_UNPLAYED_GAMES = "live_unplayed_games"
-MATCH_ARRIVALS = "match_arrivals"
-
-
-def _results_and_stats(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return (
-        arrivals.where(~F.col("has_stats")).select(*RESULT_COLUMNS),
-        arrivals.where("has_stats").select(*GAME_KEY, *MEASURES, "has_stats"),
-    )
-
-
-def _earlier_arrivals(batch: DataFrame, batch_id: int, target: FolderTarget) -> DataFrame:
-    """Log a batch, and return the rows of earlier ones that fall into its span of days."""
-    target.replace_parts(MATCH_ARRIVALS, batch, F.lit(batch_id))
-    earlier = target.read(MATCH_ARRIVALS, [str(number) for number in range(batch_id)])
-    span = batch.agg(F.min("game_date").cast("string"), F.max("game_date").cast("string")).first()
-    return earlier.where(F.col("game_date").between(*[F.lit(day).cast("date") for day in span]))
 
 
 def keep_match_data(
@@ -48,38 +33,37 @@ def keep_match_data(
 ) -> StreamingQuery:
     """Keep LIVE_MATCH_DATA equal to `match_data` while raw results and statistics stream in.
 
-    A result is stored at once, as a placeholder if it has no statistics yet. A streaming outer join
-    could only do that after a watermark had ruled out late partners, so both feeds are logged in
-    MATCH_ARRIVALS instead, and each batch is joined with the log. Rows with statistics are final
-    and only appended. Just the placeholders, kept by year, are ever rewritten.
+    A streaming outer join would hold a lone result back until a watermark ruled out late partners.
+    So an inner join gives the finished rows, which are only ever appended, and every result also
+    passes by as a placeholder. Placeholders are kept by year, until statistics finish their game.
     """
     played = configured_results(typed_results(results), config.leagues).select(*RESULT_COLUMNS)
-    measured = configured_stats(typed_stats(stats), config)
-    arrivals = played.withColumn("has_stats", F.lit(False)).unionByName(
-        measured.withColumn("has_stats", F.lit(True)), allowMissingColumns=True
-    )
+    measured = configured_stats(typed_stats(stats), config).withColumn("has_stats", F.lit(True))
+    joined = lookup(played, measured, GAME_KEY, "inner", nulls_match=TEAMS)
+    placeholders = played.withColumn("has_stats", F.lit(False))
     waiting_part = F.concat_ws("-", F.lit("waiting"), F.year("game_date"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if target.has_batch(LIVE_MATCH_DATA, batch_id):
             return
-        new_results, new_stats = _results_and_stats(batch)
-        old_results, old_stats = _results_and_stats(_earlier_arrivals(batch, batch_id, target))
-        completed = lookup(old_results, new_stats, GAME_KEY, "inner", nulls_match=TEAMS)
-        added = lookup(new_results, old_stats.unionByName(new_stats), GAME_KEY, nulls_match=TEAMS)
-        rows = attach_squad_values(completed.unionByName(added), values)
+        finished = batch.where("has_stats")
+        served = stage(finished.select(*GAME_KEY).distinct())
+
+        def unserved(games: DataFrame) -> DataFrame:
+            return lookup(games, served, GAME_KEY, "anti", nulls_match=TEAMS)
 
+        added = finished.unionByName(unserved(batch.where(~F.col("has_stats"))))
+        rows = attach_squad_values(added, values)
         rewritten = part_labels(batch, waiting_part)
         if target.exists(LIVE_MATCH_DATA):
-            waiting = target.read(LIVE_MATCH_DATA, rewritten)
-            served = new_stats.select(*GAME_KEY).distinct()
-            still_waiting = lookup(waiting, served, GAME_KEY, "anti", nulls_match=TEAMS)
+            still_waiting = unserved(target.read(LIVE_MATCH_DATA, rewritten))
             rows = rows.unionByName(still_waiting, allowMissingColumns=True)
         part = F.when(F.col("has_stats"), f"batch-{batch_id}").otherwise(waiting_part)
         target.replace_parts(
             LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=["has_stats"]
         )
 
+    arrivals = joined.unionByName(placeholders, allowMissingColumns=True)
     return keep_table(arrivals, target, LIVE_MATCH_DATA, store, interval)
 
 

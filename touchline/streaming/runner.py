@@ -14,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.sinks import FolderTarget
 from touchline.workspace import scratch_space, stage
 
-# State that never expires belongs on disk rather than on the heap, and is saved as changes only.
+# State that never expires belongs on disk rather than on the heap. It is saved as changes only, and
+# its rows are not counted, which would cost a read before every write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -122,10 +122,12 @@ def test_csv_cells_survive_a_round_trip(apply, records, quote_all):
     content = io.StringIO()
     quoting = csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL
     csv.writer(content, quoting=quoting).writerows(records)
-    lines = content.getvalue().splitlines()
-    cells = apply(lambda line: F.transform(formats.csv_cells(line), formats.csv_value), lines)
-    missing = ("", "NA", "NaN")
-    assert cells == [[None if cell in missing else cell for cell in row] for row in records]
+    assert apply(formats.csv_cells, content.getvalue().splitlines()) == records
+
+
+def test_only_exact_tokens_stand_for_missing_values(apply):
+    kept = ["na", "null", " NA", "?"]
+    assert apply(formats.csv_text, ["", "NA", "N/A", "NaN", "NULL", *kept]) == [None] * 5 + kept
 
 
 @pytest.mark.parametrize(

@@ -139,7 +139,8 @@ class _World:
             current = [(i, game) for i, game in enumerate(games) if game[:2] == (league, YEARS[-1])]
             for fetch in (100, 101):
                 content = rows.json_lines(*[self.result(i, game, fetch) for i, game in current])
-                yield "results", f'{content}\n{{"id": 5, "h"\n{{"h": "x"}}', league, YEARS[-1], fetch
+                content += '\n{"id": 5, "h"\n{"h": "x"}'
+                yield "results", content, league, YEARS[-1], fetch
                 envelope = {"matches": self.entries([game for _, game in current], fetch - 98)}
                 yield "fixtures", json.dumps(envelope, indent=fetch - 100), league, None, fetch
             yield "results", "Too many requests", league, YEARS[-1], 102

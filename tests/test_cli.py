@@ -60,7 +60,7 @@ def test_a_delivery_that_opens_a_season_is_merged(run, data_dir_with, tmp_path,
     assert run("merge", tables=tables, landing=landing, **example.CONFIGURATION) == 0
     assert target.read("current_matches").count() == 5
     assert target.read("fixture_history").count() == 4
-    arsenal = target.read("squad_values").where("team = 'Arsenal'")
+    arsenal = target.read("current_squad_values").where("team = 'Arsenal'")
     values = rows_of(arsenal, "season", "avg_squad_value")
     assert values == [("2023-2024", 70.0), ("2024-2025", 110.0)]
 

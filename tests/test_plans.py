@@ -119,8 +119,8 @@ def test_an_unusable_latest_version_is_quarantined(spark, data_dir_with, target,
 
 def test_one_valuation_wins_a_day_and_the_unusable_are_quarantined(spark, data_dir_with, target):
     rows = [valuation(1, 9), valuation(1, 5, "B", fetch=1), valuation(1, 5, "A", fetch=1)]
-    rows += [valuation(1, 4, date="2024-09-01 23:00:00", fetch=1), valuation(1, 6, date="2025-01-01")]
-    rows += [valuation(None, 0), valuation(2, 1, None, "TBD")]
+    rows += [valuation(1, 4, date="2024-09-01 23:00:00", fetch=1)]
+    rows += [valuation(1, 6, date="2025-01-01"), valuation(None, 0), valuation(2, 1, None, "TBD")]
     data_dir = data_dir_with(player_valuations=rows)
     assert rows_of(valuations.valuation_history(spark, data_dir, target=target)) == [
         (1, date(2024, 9, 1), 5.0, "A", 1, None, date(2025, 1, 1)),

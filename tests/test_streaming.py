@@ -121,6 +121,17 @@ def test_a_player_outside_the_top_23_returns_with_a_higher_value(after):
     assert value(rows.valuation(1, 26), rows.valuation(25, 1)) == 15.0
 
 
+def test_squad_values_stream_over_a_century_of_seasons(after):
+    years = range(1925, 2025)
+    stored = after(
+        squads.LIVE_SQUAD_VALUES,
+        league_config=[rows.configured(seasons=list(years))],
+        match_results=[rows.result(y, kickoff=f"{y}-08-17 15:00:00", year=y) for y in years],
+        player_valuations=[rows.valuation(1, 5, date="1966-07-30")],
+    )
+    assert rows_of(stored, "season", "avg_squad_value") == [("1965-1966", 5.0)]
+
+
 def test_an_old_snapshot_does_not_bring_back_played_fixtures(after):
     def games(*snapshots):
         return after(matches.LIVE_UNPLAYED_GAMES, fixture_snapshots=snapshots).count()

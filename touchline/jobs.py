@@ -16,7 +16,7 @@ from touchline.incremental.squads import incremental_squad_values
 from touchline.models import backtest, features, goals, outcomes, player_values, styles, xg
 from touchline.names import audit, identities, suggestions
 from touchline.plans import fixtures, matches, refresh, results, squads, stats, valuations
-from touchline.quality import feeds, joins, leagues, schedule
+from touchline.quality import deliveries, feeds, joins, leagues, repairs, schedule
 from touchline.ratings import elo, power, projections, strengths, transfers
 from touchline.settings import Settings
 from touchline.sources import records
@@ -53,11 +53,13 @@ JOBS = {
         feeds.implausible_match_stats,
         feeds.duplicate_matches,
         feeds.valuation_spikes,
+        deliveries.delivery_manifest,
         leagues.config_coverage,
         leagues.league_code_links,
         joins.enrichment_coverage,
         joins.match_fanout_audit,
         joins.stats_date_shifts,
+        repairs.recovered_match_stats,
         schedule.fixture_result_reconciliation,
         schedule.missing_pairings,
         audit.unmatched_team_names,

@@ -27,8 +27,8 @@ def asof_join(
     `frame` comes out once, with nulls if its time is null or before every start. The periods'
     columns must be of simple types.
 
-    A handful of periods becomes a CASE expression, which needs no join or shuffle and works on
-    streams too. More than `max_inline_periods` are merged with the times day by day.
+    A handful of periods becomes a CASE expression, which needs no join or shuffle.
+    More than `max_inline_periods` are merged with the times day by day.
     """
     started = periods.where(F.col(start).isNotNull())
     latest_first = started.orderBy(F.desc(start), F.desc(tie_break)).limit(max_inline_periods + 1)

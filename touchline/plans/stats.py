@@ -24,21 +24,27 @@ def configured_stats(stats: DataFrame, config: Config) -> DataFrame:
     return apply_aliases(chosen, config.aliases, "stats", *TEAMS).select(*GAME_KEY, *MEASURES)
 
 
-def with_current_stats(matches: DataFrame, stats: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add `has_stats` and the measures to each match, without ever multiplying it.
-
-    A statistics row fits under its names as written or as aliased, so that a wrong alias cannot
-    break a right name. The latest download counts, and within it each measure's highest value.
-    """
+def under_both_spellings(stats: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each row under its names as written and as aliased, so a wrong alias breaks no right name."""
     spelt = stats.withColumns({f"written_{team}": F.col(team) for team in TEAMS})
     spelt = apply_aliases(spelt, aliases, "stats", *TEAMS)
     for team in TEAMS:
         spellings = F.array_distinct(F.array(team, f"written_{team}"))
         spelt = spelt.withColumn(team, F.explode(spellings))
-    current = spelt.groupBy(*GAME_KEY).agg(
+    return spelt.select(*stats.columns)
+
+
+def latest_measures(stats: DataFrame) -> DataFrame:
+    """One row per game: of its latest download, each measure's highest value."""
+    return stats.groupBy(*GAME_KEY).agg(
         F.max("fetched_at").alias("fetched_at"),
         *[F.max(F.struct("fetched_at", name))[name].alias(name) for name in MEASURES],
     )
+
+
+def with_current_stats(matches: DataFrame, stats: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add `has_stats` and the latest measures to each match, without ever multiplying it."""
+    current = latest_measures(under_both_spellings(stats, aliases))
     dated = matches.withColumn("game_date", day_of(F.col("game_datetime")))
     return lookup(dated, current, GAME_KEY).select(
         *matches.columns, F.col("fetched_at").isNotNull().alias("has_stats"), *MEASURES

@@ -24,6 +24,9 @@ MAX_PRUNED_FOLDERS = 10_000
 class Delivery(Protocol):
     """The files of the feeds `results`, `stats`, `valuations` and `fixtures`."""
 
+    def files(self, feed: str) -> DataFrame:
+        """One row per file, without reading it."""
+
     def documents(self, feed: str) -> DataFrame:
         """One row per file, with its `content`."""
 
@@ -56,6 +59,9 @@ class LandedTable:
     def __init__(self, files: DataFrame):
         self._files = files.withColumn("path", F.lit(None).cast("string"))
 
+    def files(self, feed: str) -> DataFrame:
+        return self.documents(feed).drop("content")
+
     def documents(self, feed: str) -> DataFrame:
         return self._files.where(F.col("feed") == feed).select(*FILE_COLUMNS, "content")
 
@@ -77,8 +83,9 @@ class LandingFolder:
         valuations/*                                    CSV with a header
         fixtures/league=<competition>/*                 one JSON object per file
 
-    A file's `fetched_at` is its modification time and its `file_id` a hash of its path. A feed
-    without files is empty. JSON-lines files and large CSV files are read by many tasks at once.
+    A file's `fetched_at` is its modification time and its `file_id` a hash of its path. Files of
+    no bytes are skipped, and a feed without files is empty. JSON-lines files and large CSV files
+    are read by many tasks at once.
     """
 
     _FOLDER_COLUMNS = {
@@ -87,6 +94,10 @@ class LandingFolder:
         "valuations": {},
         "fixtures": {"league": "string"},
     }
+    _SOURCE_COLUMNS = {
+        "text": "value string",
+        "binaryFile": "path string, modificationTime timestamp, length long, content binary",
+    }
 
     def __init__(
         self, spark: SparkSession, path: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
@@ -98,6 +109,11 @@ class LandingFolder:
         if not self._folder.exists():
             raise FileNotFoundError(f"There is no landing folder at {path}")
 
+    def files(self, feed: str) -> DataFrame:
+        if not self._folder.has_data_files(feed):
+            return self._no_files.files(feed)
+        return self._scan(feed, "binaryFile").select(*FILE_COLUMNS)
+
     def documents(self, feed: str) -> DataFrame:
         if not self._folder.has_data_files(feed):
             return self._no_files.documents(feed)
@@ -139,27 +155,31 @@ class LandingFolder:
         return body.select(*FILE_COLUMNS, "header", F.array("line").alias("lines"))
 
     def _scan_whole(self, feed: str) -> DataFrame:
-        return self._scan(feed, wholetext="true").withColumnRenamed("value", "content")
+        documents = self._scan(feed, "text", wholetext="true")
+        return documents.withColumnRenamed("value", "content")
 
     def _scan_lines(self, feed: str) -> DataFrame:
-        lines = self._scan(feed, lineSep="\n")
+        lines = self._scan(feed, "text", lineSep="\n")
         return lines.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
 
-    def _scan(self, feed: str, **options: str) -> DataFrame:
+    def _scan(self, feed: str, source: str, **options: str) -> DataFrame:
+        """Read a feed with one of Spark's sources, and add what is known about each row's file."""
         in_path = self._FOLDER_COLUMNS[feed]
-        schema = ", ".join(["value string", *[f"{name} {kind}" for name, kind in in_path.items()]])
-        text = self._spark.read.schema(schema).options(**options).format("text")
+        schema = ", ".join([self._SOURCE_COLUMNS[source], *map(" ".join, in_path.items())])
+        scan = self._spark.read.load(f"{self._folder.path}/{feed}", source, schema, **options)
         modified = F.unix_micros("_metadata.file_modification_time")
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        return text.load(f"{self._folder.path}/{feed}").select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.col("_metadata.file_path").alias("path"),
-            *[
-                (F.col(name) if name in in_path else F.lit(None).cast(kind)).alias(name)
-                for name, kind in self._FOLDER_COLUMNS["results"].items()
-            ],
-            F.timestamp_add("MICROSECOND", modified, epoch).alias("fetched_at"),
-            "_metadata.file_size",
-            "_metadata.file_block_start",
-            "value",
+        return scan.withColumns(
+            {
+                "file_id": F.xxhash64("_metadata.file_path"),
+                "path": F.col("_metadata.file_path"),
+                "fetched_at": F.timestamp_add("MICROSECOND", modified, epoch),
+                "file_size": F.col("_metadata.file_size"),
+                "file_block_start": F.col("_metadata.file_block_start"),
+                **{
+                    name: F.lit(None).cast(kind)
+                    for name, kind in self._FOLDER_COLUMNS["results"].items()
+                    if name not in in_path
+                },
+            }
         )

@@ -40,10 +40,10 @@ def keep_squad_values(
     only through a new, higher valuation. All that needs remembering is therefore each squad's
     `top_players`, which the table itself holds. Merging a batch twice changes nothing.
     """
-    season = F.col("season")
-    seasonal = assign_seasons(typed_valuations(valuations), calendar)
+    season, calendar = F.col("season"), stage(calendar)
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        batch = assign_seasons(batch, calendar).select(*PEAK_KEY, VALUE)
         if target.exists(LIVE_SQUAD_VALUES):
             stored = target.read(LIVE_SQUAD_VALUES, part_labels(batch, season))
             touched = lookup(stored, batch.select(*SQUAD_KEY).distinct(), SQUAD_KEY, "semi")
@@ -61,5 +61,5 @@ def keep_squad_values(
         revalued = stage(apply_aliases(squads, aliases, "valuations", "team"))
         target.upsert(LIVE_SQUAD_VALUES, revalued, SQUAD_KEY, season)
 
-    placed = seasonal.select(*PEAK_KEY, VALUE).dropna(subset=PEAK_KEY)
-    return keep_table(placed, target, LIVE_SQUAD_VALUES, store, interval)
+    typed = typed_valuations(valuations).drop("fetched_at")
+    return keep_table(typed, target, LIVE_SQUAD_VALUES, store, interval)

@@ -18,7 +18,8 @@ from touchline.sources.schemas import MEASURES
 
 # The last two sort one way by code point and the other way in UTF-16.
 TEAMS = ("Alder", "Birch", 'Cedar, "Old"', "Élm", "Fir\0A", "Fir\0B", "\U0001f332 Pine", "Ｙew")
-ODD_NAMES = (None, "", "ALDER", " Alder", "Élm", "Birch ", "Alder" * 200, "Ab")
+DECOMPOSED_NAME = "E\N{COMBINING ACUTE ACCENT}lm"
+ODD_NAMES = (None, "", "ALDER", " Alder", DECOMPOSED_NAME, "Birch\xa0", "Alder" * 200, "Ab")
 ODD_TIMES = (
     None,
     "",

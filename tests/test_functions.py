@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_force import win_and_draw_chances
+from tests.messy import DECOMPOSED_NAME
 from touchline.functions import calendar, formats, parsing, text
 from touchline.functions.flags import names_of_true
 from touchline.functions.poisson import MAX_SUMMED_MEAN, upset_and_draw_chances
@@ -142,7 +143,7 @@ def test_poisson_chances_equal_a_sum_over_scores(apply, low, high):
 
 
 def test_folding_brings_spellings_together(apply):
-    spellings = ["Élm Town", "Élm TOWN ", "Elm-Town (1901)", "elm  town (cut off"]
+    spellings = ["Élm Town", f"{DECOMPOSED_NAME}\xa0TOWN ", "Elm-Town (1901)", "elm  town (cut"]
     assert set(apply(text.fold_name, spellings)) == {"elm town"}
 
 

@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_same_rows, run_sql
 from touchline.definitions import definition, is_defined
 from touchline.jobs import JOBS
 
-DEFINED = [name for name in JOBS if is_defined(name)]
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The coming columns and rows of each selected case. Tiny jobs mostly wait, so they overlap."""
+
+    def run(name, data_dir):
+        frame = JOBS[name](spark, data_dir)
+        return frame.dtypes, frame.collect()
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_messy_rows(spark, messy_dir, name):
-    assert run_sql(definition(name), messy_dir)[1], "the messy tables do not exercise this job"
-    assert_matches_sql(JOBS[name](spark, messy_dir), definition(name), messy_dir)
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["data"]) for test in tests]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_the_sample(spark, small_sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, small_sample_dir), definition(name), small_sample_dir)
+@pytest.mark.parametrize("data", ["messy_dir", "small_sample_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if is_defined(name)])
+def test_a_job_matches_its_definition(request, outcomes, name, data):
+    expected_columns, expected_rows = run_sql(definition(name), request.getfixturevalue(data))
+    assert expected_rows or data != "messy_dir", "the messy tables do not exercise this job"
+    columns, rows = outcomes[name, data].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_takes_empty_tables(spark, empty_dir, name):
-    frame = JOBS[name](spark, empty_dir)
-    if is_defined(name):
-        assert_matches_sql(frame, definition(name), empty_dir)
-    else:
-        assert frame.columns and not frame.collect()
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in JOBS if not is_defined(name)])
+def test_a_job_without_a_definition_takes_empty_tables(outcomes, name, data):
+    columns, rows = outcomes[name, data].result()
+    assert columns and not rows

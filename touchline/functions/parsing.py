@@ -57,7 +57,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_percent(text: Column) -> Column:
     """Read a number that may end in a percent sign: `55%` gives 55."""
-    return F.rtrim(_if_shaped(text, f"-?{_DECIMAL}%?"), F.lit("%")).cast("double")
+    return F.replace(_if_shaped(text, f"-?{_DECIMAL}%?"), F.lit("%")).cast("double")
 
 
 def once(value: Column) -> Column:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from touchline.streaming.combining import thin_out
 from touchline.workspace import runs_in_tasks
 
 # One state entry covers 256 consecutive ids. That bounds its size, and since feeds number their
@@ -17,22 +17,6 @@ from touchline.workspace import runs_in_tasks
 _BLOCK_BITS = 8
 
 
-def thin_out(stream: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Of a key's rows that are read together, keep only one with the highest `version`.
-
-    Stateful steps other than aggregations do no work before their shuffle. This keeps a key that
-    holds much of a batch from flooding one of their tasks.
-    """
-    columns = list({*keys, version})
-
-    def newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = batch.select(columns).to_pandas().sort_values(version)
-            yield batch.take(in_order.drop_duplicates(keys, keep="last").index.to_numpy())
-
-    return stream.mapInArrow(newest, stream.schema)
-
-
 @runs_in_tasks
 def _advance_block(
     block: tuple, batches: Iterator[pd.DataFrame], state: GroupState

@@ -16,6 +16,7 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results, typed_stats
 from touchline.sources.schemas import TEAMS
+from touchline.streaming.combining import count_copies, restore_copies
 from touchline.streaming.runner import keep_table
 from touchline.workspace import stage
 
@@ -37,33 +38,34 @@ def keep_match_data(
     So an inner join gives the finished rows, which are only ever appended, and every result also
     passes by as a placeholder. Placeholders are kept by year, until statistics finish their game.
     """
-    played = configured_results(typed_results(results), config.leagues).select(*RESULT_COLUMNS)
-    measured = configured_stats(typed_stats(stats), config).withColumn("has_stats", F.lit(True))
+    cleaned = configured_results(typed_results(results), config.leagues).select(*RESULT_COLUMNS)
+    played = count_copies(cleaned, "result_rows")
+    measured = count_copies(configured_stats(typed_stats(stats), config), "stats_rows")
     joined = lookup(played, measured, GAME_KEY, "inner", nulls_match=TEAMS)
-    placeholders = played.withColumn("has_stats", F.lit(False))
+    has_stats = F.col("stats_rows").isNotNull()
+    copies = F.col("result_rows") * F.coalesce("stats_rows", F.lit(1))
     waiting_part = F.concat_ws("-", F.lit("waiting"), F.year("game_date"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if target.has_batch(LIVE_MATCH_DATA, batch_id):
             return
-        finished = batch.where("has_stats")
+        finished = batch.where(has_stats)
         served = stage(finished.select(*GAME_KEY).distinct())
 
         def unserved(games: DataFrame) -> DataFrame:
             return lookup(games, served, GAME_KEY, "anti", nulls_match=TEAMS)
 
-        added = finished.unionByName(unserved(batch.where(~F.col("has_stats"))))
-        rows = attach_squad_values(added, values)
+        added = finished.unionByName(unserved(batch.where(~has_stats)))
+        rows = restore_copies(stage(attach_squad_values(added, values)), copies)
         rewritten = part_labels(batch, waiting_part)
         if target.exists(LIVE_MATCH_DATA):
             still_waiting = unserved(target.read(LIVE_MATCH_DATA, rewritten))
             rows = rows.unionByName(still_waiting, allowMissingColumns=True)
-        part = F.when(F.col("has_stats"), f"batch-{batch_id}").otherwise(waiting_part)
-        target.replace_parts(
-            LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=["has_stats"]
-        )
+        part = F.when(has_stats, f"batch-{batch_id}").otherwise(waiting_part)
+        counts = ["result_rows", "stats_rows"]
+        target.replace_parts(LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=counts)
 
-    arrivals = joined.unionByName(placeholders, allowMissingColumns=True)
+    arrivals = joined.unionByName(played, allowMissingColumns=True)
     return keep_table(arrivals, target, LIVE_MATCH_DATA, store, interval)
 
 

@@ -19,7 +19,8 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results
 from touchline.sources.schemas import TEAMS
-from touchline.streaming.changes import latest_version_changes, thin_out
+from touchline.streaming.changes import latest_version_changes
+from touchline.streaming.combining import thin_out
 from touchline.streaming.runner import keep_table
 
 RESULT_VERSIONS = "result_versions"

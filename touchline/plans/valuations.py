@@ -66,23 +66,23 @@ def daily_valuations(valuations: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     dated = valuations.withColumn("valuation_date", once(day_of(F.col("valued_at"))))
     usable = dated.where(~any_of(_defects(F.col("valuation_date"), F.col(VALUE)).values()))
-    # One shuffle by player serves both windows. A hot player's rows must first shrink to one per
-    # day, which takes a shuffle of its own.
+    named = apply_aliases(usable.withColumn("team", F.col(CLUB)), aliases, "valuations", "team")
+    # One shuffle by player serves these windows and any later ones over a career. A hot player's
+    # rows must first shrink to one per day, which takes a shuffle of its own.
     if not has_hot_key(valuations.dropna(subset=["player_id"]), ["player_id"]):
-        usable = usable.repartition("player_id")
+        named = named.repartition("player_id")
     winners = first_per_group(
-        usable, ["player_id", "valuation_date"], [F.desc("fetched_at"), F.desc(VALUE), CLUB]
+        named, ["player_id", "valuation_date"], [F.desc("fetched_at"), F.desc(VALUE), CLUB]
     )
-    series = winners.select(
+    return winners.select(
         "player_id",
         "valuation_date",
         VALUE,
-        F.col(CLUB).alias("team"),
+        "team",
         F.row_number().over(career()).alias("valuation_no"),
         F.lag(VALUE).over(career()).alias("previous_value"),
         F.lead("valuation_date").over(career()).alias("next_date"),
     )
-    return apply_aliases(series, aliases, "valuations", "team")
 
 
 def validate_valuations(raw: DataFrame, aliases: DataFrame, target: Target) -> None:

@@ -21,6 +21,11 @@ GAME_COLUMNS = ("season", "game_datetime", "game_date", "game_time", *TEAMS)
 RESULT_COLUMNS = (*GAME_COLUMNS, *SCORES)
 MATCH_COLUMNS = ("match_id", "league", "season", "game_datetime", *TEAMS, *SCORES)
 
+LEAGUE_SEASON = ("league", "season")
+TEAM_SEASON = (*LEAGUE_SEASON, "team")
+# Two teams meet once per season at each of their grounds.
+PAIRING = ("season", *TEAMS)
+
 
 def with_day_and_time(games: DataFrame) -> DataFrame:
     """Add `game_date` and `game_time`, the two halves of `game_datetime`."""

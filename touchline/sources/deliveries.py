@@ -83,9 +83,9 @@ class LandingFolder:
         valuations/*                                    CSV with a header
         fixtures/league=<competition>/*                 one JSON object per file
 
-    A file's `fetched_at` is its modification time and its `file_id` a hash of its path. Files of
-    no bytes are skipped, and a feed without files is empty. JSON-lines files and large CSV files
-    are read by many tasks at once.
+    A file's `fetched_at` is its modification time, and its `file_id` a hash of that and its path.
+    Files of no bytes are skipped, and a feed without files is empty. JSON-lines files and large
+    CSV files are read by many tasks at once.
     """
 
     _FOLDER_COLUMNS = {
@@ -171,7 +171,7 @@ class LandingFolder:
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return scan.withColumns(
             {
-                "file_id": F.xxhash64("_metadata.file_path"),
+                "file_id": F.xxhash64("_metadata.file_path", modified),
                 "path": F.col("_metadata.file_path"),
                 "fetched_at": F.timestamp_add("MICROSECOND", modified, epoch),
                 "file_size": F.col("_metadata.file_size"),

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.analytics.standings import LEAGUE_SEASON, TEAM_SEASON
 from touchline.functions.calendar import day_of, microseconds_of
 from touchline.plans.results import (
+    LEAGUE_SEASON,
     RESULT_COLUMNS,
+    TEAM_SEASON,
     configured_results,
     is_usable_match,
     with_season,

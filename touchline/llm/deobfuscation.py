@@ -34,8 +34,8 @@ _SYMBOLS, _STATES = 1 << _SYMBOL_BITS, 1 << _SYMBOL_BITS * _HISTORY
 
 # Costs are in tenths of a nat. Whole numbers make every tie fall the same way in every task.
 _UNITS_PER_NAT = 10
-_LOOKALIKE_COST, _REPEAT_COST, _SPACING_COST, _SPLITTING_COST = 20, 40, 5, 40
-_DIGIT_IN_WORD_COST, _NO_ARC = 60, -1
+_LOOKALIKE_COST, _REPEAT_COST, _SPACING_COST, _SPLITTING_COST = 20, 70, 5, 40
+_STRAY_COST, _NO_ARC = 60, -1
 _ITSELF, _NOTHING = 0, 3
 
 _IS_DIGIT = byte_set("0123456789")
@@ -130,7 +130,9 @@ def _lattice(points: np.ndarray, symbols: np.ndarray) -> _Lattice:
         [0, _REPEAT_COST, _SPACING_COST, _SPLITTING_COST],
         _NO_ARC,
     )
-    keeping = (looks_like[places] & _IS_DIGIT[low[places]]) * _DIGIT_IN_WORD_COST
+    # Plain text rarely has a digit inside a word, or anything but a space between single letters.
+    is_stray = looks_like[places] & _IS_DIGIT[low[places]]
+    keeping = (is_stray | spacing[places] & (points[places] != ord(" "))) * _STRAY_COST
     return _Lattice(
         places,
         np.column_stack((points[places], lookalikes, np.full(len(places), -1))),

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,12 +83,12 @@ def with_computed(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def compute_blocks(batches):
+    def compute_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in in_blocks(batches, block_bytes):
             yield _record_batch(compute(block), arrow_schema).to_struct_array()
 
     # The function is deterministic, but saying so would let a later filter evaluate it again.
-    function = F.arrow_udf(compute_blocks, fields, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    function = F.arrow_udf(compute_blocks, fields).asNondeterministic()
     result = unused_name()
     computed = frame.withColumn(result, function(source))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

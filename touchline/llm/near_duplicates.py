@@ -28,7 +28,14 @@ from touchline.llm.arrays import (
     window_hashes,
 )
 from touchline.llm.components import components_of, relabel
-from touchline.llm.frames import broadcast_if_few, document_key, whole_text, with_computed
+from touchline.llm.frames import (
+    broadcast_if_few,
+    document_key,
+    unused_name,
+    whole_text,
+    with_computed,
+    with_findings,
+)
 from touchline.llm.hamming import TILE_MEMBERS, MultiIndex, Screen, close_pairs, shared_buckets
 from touchline.llm.texts import TextBlock
 from touchline.reporting import report
@@ -166,23 +173,10 @@ def _linked_sets(
             return components
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    min_percent: int = MIN_PERCENT,
-    index: MultiIndex = MultiIndex(),
-    tile_members: int = TILE_MEMBERS,
+def _components(
+    docs: DataFrame, min_percent: int, index: MultiIndex, tile_members: int
 ) -> DataFrame:
-    """Every row's `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
-
-    Documents are linked if their shared shingles are `min_percent` or more of all their shingles.
-    `component_id` is the lowest id that links lead to, and the document with that id is kept. With
-    the default index, a pair right at 85% is missed with a chance below one in a million.
-
-    A null or blank text has no shingles and no links, and long texts are compared whole. Repeated
-    rows each get the same result. Rows that share only their id are judged apart. A row without
-    an id still links others, and is kept only if its component has no id at all. Other columns
-    are ignored, and an empty table gives an empty one.
-    """
+    """Every row's `document` key, the `size` of its set, and the label of its `component`."""
     if miss_chance(index, min_percent / 100) > MAX_MISS_CHANCE:
         raise ValueError(f"A radius of {index.radius} would miss pairs at {min_percent}%")
     sketched = with_computed(
@@ -195,18 +189,60 @@ def near_duplicate_groups(
 
     # Of all documents with one set, only the first takes part in the join.
     filled = sketches.where("size > 0")
-    originals = filled.groupBy("digest").agg(F.min("node").alias("original"), F.count("*").alias("n"))
-    copies = filled.join(stage(originals.where("n > 1")), "digest").where("node != original")
+    several = F.when(F.count("*") > 1, F.min("node")).alias("original")
+    originals = stage(filled.groupBy("digest").agg(several).dropna())
+    copies = filled.join(originals, "digest").where("node != original")
     copies, figures = stage_and_measure(copies.select("node", "original"), count=F.count("*"))
     sets = filled.join(broadcast_if_few(copies, figures["count"]), "node", "anti")
 
-    rows = sketches.select("document.doc_id", "size", F.col("node").alias("component"))
+    rows = sketches.select("document", "size", F.col("node").alias("component"))
     linked = _linked_sets(docs, sets, min_percent, index, tile_members)
-    rows = stage(relabel(relabel(rows, "component", copies), "component", linked))
-    lowest = stage(rows.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    return stage(relabel(relabel(rows, "component", copies), "component", linked))
+
+
+def near_duplicate_groups(
+    docs: DataFrame,
+    min_percent: int = MIN_PERCENT,
+    index: MultiIndex = MultiIndex(),
+    tile_members: int = TILE_MEMBERS,
+) -> DataFrame:
+    """Every row's `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
+
+    Documents are linked if their shared shingles are `min_percent` or more of all their shingles.
+    `component_id` is the lowest id that links lead to, and the document with that id is kept. With
+    the default index, a pair right at 85% is missed with a chance below one in a million.
+
+    A null or blank text has no shingles and no links, and long texts are compared whole. Repeated
+    rows each get the same result. Rows that share only their id are judged apart. A row without
+    an id still links others, and is kept only if its component has no id at all. Other columns
+    are ignored, and an empty table gives an empty one.
+    """
+    rows = _components(docs, min_percent, index, tile_members)
+    doc_id = F.col("document.doc_id")
+    lowest = stage(rows.groupBy("component").agg(F.min(doc_id).alias("component_id")))
     return rows.join(lowest, "component").select(
-        "doc_id",
+        doc_id,
         F.col("size").alias("n_shingles"),
         "component_id",
-        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
+        doc_id.eqNullSafe(F.col("component_id")).alias("kept"),
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, min_percent: int = MIN_PERCENT, index: MultiIndex = MultiIndex()
+) -> DataFrame:
+    """Exactly one row of each group that `near_duplicate_groups` finds, with all its columns.
+
+    That is the row with the lowest id, a null id counting lowest. Of repeated rows one stays, and
+    only those are shuffled for it. All rows with a null or blank text stay.
+    """
+    rows = _components(docs, min_percent, index, TILE_MEMBERS)
+    several = F.when(F.count("*") > 1, F.min("document")).alias("first")
+    groups = stage(rows.groupBy("component").agg(several).where(F.col("first").isNotNull()))
+    is_first = (F.col("document") == F.col("first")).alias("is_first")
+    grouped = rows.join(groups, "component").groupBy("document", is_first).count()
+
+    found = unused_name()
+    marked = with_findings(docs, grouped.where("count > 1 OR NOT is_first").drop("count"), found)
+    repeated = marked.where(F.col(found)[0].is_first).dropDuplicates(["doc_id", "text"])
+    return marked.where(F.col(found).isNull()).union(repeated).drop(found)

@@ -15,7 +15,8 @@ def win_and_draw_chances(mean, other_mean):
     def chances(level):
         if level == 0:
             return np.array([score == 0 for score in scores], dtype=float)
-        return np.exp([k * math.log(level) - level - math.lgamma(k + 1) for k in scores])
+        masses = np.exp([k * math.log(level) - level - math.lgamma(k + 1) for k in scores])
+        return masses / masses.sum()
 
     own, other = chances(mean), chances(other_mean)
     return float(own @ (other.cumsum() - other)), float(own @ other)

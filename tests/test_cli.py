@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from touchline.cli import main
 from touchline.definitions import definition
 from touchline.jobs import JOBS
+from touchline.plans import results, squads
 from touchline.sinks import JdbcTarget
 from touchline.workspace import shared_folder
 
@@ -51,6 +53,40 @@ def test_jobs_publish_their_results_and_keep_their_quarantines(run, messy_dir, t
     assert target.read("valid_matches_quarantine").count()
 
 
+def test_jobs_obey_the_settings_and_share_their_inputs(
+    spark, run, data_dir_with, target, embedded_database, monkeypatch
+):
+    tables = data_dir_with(
+        match_results=[rows.result(1), rows.result(2, league="N2")],
+        player_valuations=[rows.valuation(1, 5, "Alders")],
+        league_config=[rows.configured("N1"), rows.configured("N2")],
+        team_aliases=[rows.alias("valuations", "Alders", "Birch")],
+    )
+    settings = {
+        "database": {"url": embedded_database},
+        "leagues": [rows.configured("N1")],
+        "aliases": {"valuations": {"Alders": "Alder"}},
+        "jobs": [
+            "match_data", "league_table", "match_facts", "write_table_modes", "refresh_tables"
+        ],
+    }
+    for module, name in ((results, "usable_matches"), (squads, "value_squads")):
+        monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    assert run("run", tables=tables, **settings) == 0
+    assert results.usable_matches.call_count == squads.value_squads.call_count == 1
+
+    published = JdbcTarget(spark, embedded_database)
+    assert rows_of(published.read("match_data"), *squads.SQUAD_VALUE_COLUMNS) == [(5.0, None)]
+    sizes = [published.read(table).count() for table in (*settings["jobs"], "unplayed_games")]
+    assert sizes == [1, 4, 2, 6, 2, 0] and not target.exists("unplayed_games")
+
+
+def test_a_failed_or_unknown_job_is_named(run, empty_dir, monkeypatch, caplog):
+    monkeypatch.setitem(JOBS, "team_form", lambda spark, data_dir: 1 / 0)
+    assert run("run", "team_form", tables=empty_dir) == run("run", "form", tables=empty_dir) == 1
+    assert "The job team_form failed" in caplog.text and "Unknown jobs: form" in caplog.text
+
+
 def test_a_delivery_that_opens_a_season_is_merged(run, data_dir_with, tmp_path, target):
     tables = data_dir_with(
         match_results=[rows.result(0, kickoff="2023-08-11 19:00:00", league="EPL", year=2023)],

@@ -134,12 +134,12 @@ def test_only_exact_tokens_stand_for_missing_values(apply):
 @pytest.mark.parametrize(
     ("low", "high"),
     [(0, 0), (0, 2.5), (0.01, 0.02), (1.4, 1.4), (0.3, 6), (40, 45), (800, 830)]
-    + [(MAX_SUMMED_MEAN + 1, MAX_SUMMED_MEAN + 300)],
+    + [(MAX_SUMMED_MEAN + step, high) for step in (0, 1e-9) for high in (51, 90, 400, 900)]
+    + [(100_001, 100_300)],
 )
 def test_poisson_chances_equal_a_sum_over_scores(apply, low, high):
     (chances,) = apply(lambda mean: upset_and_draw_chances(mean, F.lit(low)), [high], "double")
-    tolerance = 1e-6 if low > MAX_SUMMED_MEAN else 1e-10
-    assert tuple(chances) == pytest.approx(win_and_draw_chances(low, high), abs=tolerance)
+    assert tuple(chances) == pytest.approx(win_and_draw_chances(low, high), abs=1e-10)
 
 
 def test_folding_brings_spellings_together(apply):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
+from touchline.operators import neighbours
 from touchline.operators.asof import MAX_INLINE_PERIODS, asof_join
 from touchline.operators.graphs import connected_components, pagerank
 from touchline.operators.groups import apply_to_bundles, has_hot_key, split_by_group_size
@@ -24,7 +25,7 @@ from touchline.operators.medians import exact_median, value_band
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.ranking import rank_descending, top_k_mean, top_k_per_group
 from touchline.operators.sequences import with_lookback, with_running_totals
-from touchline.operators.similarity import similar_names
+from touchline.operators.similarity import clear_favourites, similar_names
 
 
 @pytest.fixture
@@ -197,6 +198,38 @@ def test_the_closest_name_is_found_in_a_crowd_of_near_copies(spark, dice):
     assert pairs.count() < len(names) * len(candidates) / 10
 
 
+@pytest.mark.parametrize("max_of_a_kind", [2, 10**9])
+def test_favourites_and_their_leads_are_exact_in_a_crowd(spark, dice, max_of_a_kind):
+    names, candidates = (
+        {f"Alder and District United {dice.randrange(10**4)}" for _ in range(120)} for _ in range(2)
+    )
+    expected = []
+    for name in names:
+        *_, second, best = sorted((brute_force.trigram_similarity(name, c), c) for c in candidates)
+        if best[0] > second[0]:
+            expected.append((name, best[1], best[0] - second[0]))
+    frames = [spark.createDataFrame(sorted(side), "string") for side in (names, candidates)]
+    assert 0 < len(expected) < len(names)
+    assert_same_rows(clear_favourites(*frames, 0.6, max_of_a_kind).collect(), expected)
+
+
+def test_a_group_that_fills_many_cells_does_not_visit_them(spark, dice, monkeypatch):
+    hot = [(i, "hot", [dice.gauss(0, 0.01), dice.gauss(0, 0.01)]) for i in range(3_000)]
+    others = [(-i, f"team{i}", [dice.gauss(0, 1), dice.gauss(0, 1)]) for i in range(1, 1_000)]
+    frame = spark.createDataFrame(hot + others, "id long, group string, vector array<double>")
+    search, visits = neighbours._searched, []
+
+    def counted_search(askers, residents, k):
+        visits.append(askers.where("id >= 0").count() / len(hot))
+        return search(askers, residents, k)
+
+    monkeypatch.setattr(neighbours, "_searched", counted_search)
+    fourth = nearest_neighbours(frame, 4, cell_points=32).where("rank = 4 AND id BETWEEN 0 AND 199")
+    expected = [(i, sorted(math.dist(own, v) for _, _, v in others)[3]) for i, _, own in hot[:200]]
+    assert_same_rows(fourth.select("id", "distance").collect(), expected)
+    assert sum(visits) < 20
+
+
 @pytest.mark.parametrize("count", [3, 400])
 def test_nearest_neighbours_are_exact(spark, dice, count):
     # A third of the points coincide, and another third share one group.

@@ -139,3 +139,21 @@ def test_an_old_snapshot_does_not_bring_back_played_fixtures(after):
     assert games(rows.snapshot(1, [rows.entry(1)], fetch=1)) == 1
     assert games(rows.snapshot(2, [rows.entry(1, status="FINISHED")], fetch=3)) == 0
     assert games(rows.snapshot(3, [rows.entry(1)], fetch=2)) == 0
+
+
+def test_a_snapshot_rewrites_only_the_part_of_its_competition(after, target):
+    table = matches.LIVE_UNPLAYED_GAMES
+    after(table, fixture_snapshots=[rows.snapshot(n, [rows.entry(n)], f"C{n}") for n in range(20)])
+    stored = set(target.paths(table))
+    assert after(table, fixture_snapshots=[rows.snapshot(20, [], "C0", fetch=1)]).count() == 19
+    assert len(stored - set(target.paths(table))) == 1 < len(stored)
+
+
+def test_a_game_with_many_differing_rows_needs_no_state_store(after, target):
+    table, versions = matches.LIVE_MATCH_DATA, [rows.result(n, goals=(n, 0)) for n in range(300)]
+    shots = [rows.stats_row(home_team_shots=n) for n in range(4)]
+    after(table, match_results=versions[:200], match_stats=shots[:1])
+    stored = after(table, match_results=versions[200:], match_stats=shots[1:])
+    expected = [(goals, float(n)) for goals in range(300) for n in range(4)]
+    assert rows_of(stored, "home_team_goals", "home_team_shots") == expected
+    assert not Path(target.path, table, "progress", "state").exists()

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 
 from touchline.config import SettingsError
 from touchline.incremental.delivery import merge_delivery, start_merged_tables
-from touchline.jobs import JOBS, run_job
+from touchline.incremental.facts import start_match_facts, update_match_facts
+from touchline.jobs import JOBS, JobError, run_jobs
 from touchline.plans.refresh import refresh, refresh_from_delivery
 from touchline.reporting import logger
 from touchline.session import build_session
@@ -43,20 +44,39 @@ def _stream(settings: Settings, options: argparse.Namespace) -> None:
 
 def _run(settings: Settings, options: argparse.Namespace) -> None:
     """Run jobs over the feed tables, and publish each result under the job's name."""
-    for name in options.jobs:
-        run_job(name, settings)
+    run_jobs(settings, options.jobs)
+
+
+def _update(settings: Settings, options: argparse.Namespace) -> None:
+    """Apply a delivery to the stored match facts, which start from the feed tables."""
+    if "tables" in settings:
+        start_match_facts(settings.config, settings.tables.feeds, settings.store)
+    update_match_facts(settings.config, settings.delivery, settings.store)
+
+
+def _paths(settings: Settings, options: argparse.Namespace) -> None:
+    """Print the Parquet folders that make up a table of the store now."""
+    print(*settings.store.paths(options.table), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Football match data on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that `run` takes.")
-    actions = {"refresh": _refresh, "merge": _merge, "stream": _stream, "run": _run}
+    actions = {
+        "refresh": _refresh,
+        "merge": _merge,
+        "update": _update,
+        "stream": _stream,
+        "run": _run,
+        "paths": _paths,
+    }
     for name, action in actions.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.add_argument("settings", help="a JSON settings file")
         command.set_defaults(action=action)
-    commands.choices["run"].add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
+    commands.choices["run"].add_argument("jobs", nargs="*", help="by default, the setting jobs")
+    commands.choices["paths"].add_argument("table")
     commands.choices["stream"].add_argument("table", choices=STREAMED_TABLES)
     commands.choices["stream"].add_argument(
         "--interval", help="such as '5 minutes'; without it, stop once all arrivals are read"
@@ -78,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_space(spark):
             options.action(Settings.read(spark, options.settings), options)
-    except (SettingsError, SchemaError, TableWriteError, FileNotFoundError) as error:
+    except (SettingsError, SchemaError, TableWriteError, JobError, FileNotFoundError) as error:
         logger.error("%s", error)
         return 1
     return 0

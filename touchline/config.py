@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.operators.lookups import lookup
 from touchline.sources.presets import ALIAS_PRESETS
@@ -27,6 +29,12 @@ def refuse_unknown(kind: str, given: Iterable[str], known: Iterable[str]) -> Non
         raise SettingsError(f"Unknown {kind}: {', '.join(unknown)}")
 
 
+def _local_table(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """Passed as Arrow, rows have a size that the planner knows, and need no Python in tasks."""
+    schema = SCHEMAS[table]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 @dataclass(frozen=True)
 class Config:
     """The frames `league_config` and `team_aliases`, which both grow with the leagues covered.
@@ -58,13 +66,13 @@ class Config:
         for league in settings["leagues"]:
             refuse_unknown("keys in leagues", league, SCHEMAS["league_config"].names)
         aliases = [
-            (raw_name, feed, team)
+            {"raw_name": raw_name, "feed": feed, "team": team}
             for feed in ALIASED_FEEDS
             for raw_name, team in {**preset.get(feed, {}), **own.get(feed, {})}.items()
         ]
         return cls(
-            spark.createDataFrame(settings["leagues"], SCHEMAS["league_config"]),
-            spark.createDataFrame(aliases, SCHEMAS["team_aliases"]),
+            _local_table(spark, "league_config", settings["leagues"]),
+            _local_table(spark, "team_aliases", aliases),
             settings.get("day_formats", {}),
         )
 

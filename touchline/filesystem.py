@@ -60,10 +60,18 @@ class Folder:
         if self.exists(relative) or not self._system.rename(draft, self._resolve(relative)):
             raise FileExistsError(f"{self.path}/{relative}")
 
+    def move(self, relative: str, destination: str) -> None:
+        """Give a file or folder a new path, at which nothing may exist yet."""
+        new_path = self._hadoop_path(destination)
+        if self._system.exists(new_path) or not self._system.rename(
+            self._resolve(relative), new_path
+        ):
+            raise OSError(f"Could not move {self.path}/{relative} to {destination}")
+
     @contextmanager
-    def temporary_subfolder(self) -> Iterator[str]:
+    def temporary_subfolder(self, name: str | None = None) -> Iterator[str]:
         """Make a folder with a new name for the length of a block, and then remove just that."""
-        name = f"touchline-{uuid.uuid4().hex}"
+        name = name or f"touchline-{uuid.uuid4().hex}"
         made = self._resolve(name)
         if self._system.exists(made) or not self._system.mkdirs(made):
             raise OSError(f"Could not make a new folder in {self.path}")

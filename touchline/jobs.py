@@ -8,19 +8,28 @@ place in the shared folder.
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.analytics import form, market, money, profiles, rosters, scoring, sketches, standings
+from touchline.config import refuse_unknown
+from touchline.incremental.facts import apply_delivery
 from touchline.incremental.fixtures import fixture_history
 from touchline.incremental.results import reload_landed_seasons, result_corrections, upsert_results
 from touchline.incremental.squads import incremental_squad_values
 from touchline.models import backtest, features, goals, outcomes, player_values, styles, xg
 from touchline.names import audit, identities, suggestions
-from touchline.plans import fixtures, matches, refresh, results, squads, stats, valuations
+from touchline.plans import drills, fixtures, matches, refresh, results, squads, stats, valuations
 from touchline.quality import deliveries, feeds, joins, leagues, repairs, schedule
-from touchline.ratings import elo, power, projections, strengths, transfers
+from touchline.ratings import chances, elo, power, projections, strengths, transfers
 from touchline.settings import Settings
+from touchline.sinks import Target
 from touchline.sources import records
-from touchline.workspace import scratch_space
+from touchline.sources.tables import Tables
+from touchline.workspace import fresh_folder, scratch_space
 
 JOBS = {
     job.__name__: job
@@ -48,7 +57,8 @@ JOBS = {
         matches.match_facts,
         refresh.refresh_tables,
         refresh.refresh_from_files,
-        refresh.write_table_modes,
+        drills.write_table_modes,
+        drills.publish_to_database,
         feeds.feed_quality_report,
         feeds.implausible_match_stats,
         feeds.duplicate_matches,
@@ -73,6 +83,7 @@ JOBS = {
         result_corrections,
         incremental_squad_values,
         fixture_history,
+        apply_delivery,
         standings.league_table,
         standings.standings_by_day,
         standings.expected_points,
@@ -99,6 +110,7 @@ JOBS = {
         power.xg_power_ratings,
         strengths.attack_defence_strengths,
         projections.season_projections,
+        chances.final_rank_chances,
         transfers.club_transfer_rank,
         features.match_features,
         outcomes.predict_match_outcomes,
@@ -111,13 +123,65 @@ JOBS = {
 }
 
 
-def run_job(name: str, settings: Settings) -> int:
-    """Run a job, publish its result as the table `name`, and return the number of its rows."""
+# These jobs write to where results are published. All others keep their own tables in the store.
+_PUBLISHING = {
+    matches.match_data,
+    matches.unplayed_games,
+    refresh.refresh_tables,
+    refresh.refresh_from_files,
+    drills.write_table_modes,
+    drills.publish_to_database,
+}
+
+
+class JobError(RuntimeError):
+    """A job of a run failed. `job` names it."""
+
+    def __init__(self, job: str, reason: object):
+        super().__init__(f"The job {job} failed: {reason}")
+        self.job = job
+
+
+def _run_job(name: str, tables: Tables, settings: Settings) -> int:
     job, output = JOBS[name], settings.output
-    own_tables = {"target": settings.store} if "target" in inspect.signature(job).parameters else {}
+    store = settings.store if "store" in settings else None
+    places = {"target": output if job in _PUBLISHING else store, "quarantine": store}
+    accepted = inspect.signature(job).parameters
     output.written.pop(name, None)
-    with scratch_space(settings.spark):
-        rows = job(settings.spark, settings["tables"], **own_tables)
-        if name not in output.written:
-            output.write(name, rows)
+    try:
+        with scratch_space(settings.spark):
+            rows = job(
+                settings.spark, tables, **{key: places[key] for key in places if key in accepted}
+            )
+            if name not in output.written:
+                output.write(name, rows)
+    except Exception as error:
+        raise JobError(name, error) from error
     return output.written[name]
+
+
+def run_jobs(settings: Settings, names: Sequence[str] = ()) -> dict[str, int]:
+    """Run the named jobs, or else the settings' `jobs`, and return the rows written for each.
+
+    Every job obeys the settings' leagues and aliases, and replaces the output's table of its own
+    name. Squad values, usable matches and the valuation history are computed once for all of
+    them. The first job that fails ends the run with JobError.
+    """
+    names = list(dict.fromkeys(names or settings["jobs"]))
+    refuse_unknown("jobs", names, JOBS)
+    spark = settings.spark
+    with scratch_space(spark):
+        shared = fresh_folder(spark, "inputs") if len(names) > 1 else None
+        tables = Tables(spark, settings["tables"], settings.own_config, shared)
+        return {name: _run_job(name, tables, settings) for name in names}
+
+
+def stored_sizes(output: Target, names: Iterable[str]) -> DataFrame:
+    """Read back the table of each `job`, and count its `stored_rows` and `null_cells`."""
+
+    def size(name: str) -> DataFrame:
+        table = output.read(name)
+        nulls = sum(F.count_if(table[column].isNull()) for column in table.columns)
+        return table.select(F.lit(name), F.count("*"), nulls)
+
+    return reduce(DataFrame.union, map(size, names)).toDF("job", "stored_rows", "null_cells")

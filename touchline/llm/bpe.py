@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import bytes_of, expand, offsets_of, ranges, starts_run
+from touchline.llm.arrays import bytes_of, expand, ranges, starts_run
 from touchline.llm.frames import whole_text, with_computed
 from touchline.llm.pieces import character_classes, piece_offsets
 
@@ -174,7 +174,9 @@ def _concatenated(ids: pa.Array, vocabulary: Vocabulary) -> bytes:
     return _concatenated(ids[:half], vocabulary) + _concatenated(ids[half:], vocabulary)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES
+) -> DataFrame:
     """Add the `token_ids` of every `text`, and their number `n_tokens`, without a shuffle.
 
     There are no special tokens. A null or empty text has no tokens, and a text or a single word

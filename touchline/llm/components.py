@@ -64,5 +64,7 @@ def components_of(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
         leaders = _leaders(remaining, -(-count // edges_per_task), step)
         merged = relabel(components, "component", leaders) if step else leaders
         components, step = merged.toDF("node", "component"), step + 1
-        remaining, count = linking(relabel(relabel(remaining, "source", leaders), "target", leaders))
+        remaining, count = linking(
+            relabel(relabel(remaining, "source", leaders), "target", leaders)
+        )
     return components

@@ -41,7 +41,10 @@ _ITSELF, _NOTHING = 0, 3
 _IS_DIGIT = byte_set("0123456789")
 _IS_SEPARATOR = byte_set(" .-_*~")
 _READINGS = np.array(
-    [[ord(letter) for letter in LOOKALIKES.get(chr(point), "").ljust(2, "\0")] for point in range(256)]
+    [
+        [ord(letter) for letter in LOOKALIKES.get(chr(point), "").ljust(2, "\0")]
+        for point in range(256)
+    ]
 )
 
 
@@ -84,7 +87,7 @@ def _ngrams(symbols: np.ndarray, length: int) -> np.ndarray:
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
-    """The cost of each symbol after each three, by Witten-Bell smoothing of counts over all texts."""
+    """The cost of each symbol after each three, from all texts, with Witten-Bell smoothing."""
 
     def cells_of(texts: pa.Array) -> np.ndarray:
         ngrams = _ngrams(_SYMBOL_OF.take(_code_points(texts)[0], mode="clip"), _HISTORY + 1)

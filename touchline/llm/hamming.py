@@ -32,7 +32,7 @@ Screen = Callable[[pa.StructArray], Callable[[np.ndarray, np.ndarray], np.ndarra
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Signatures of `chunks` times `width` symbols of `bits` bits, with `errors` allowed a chunk."""
+    """Signatures of `chunks` times `width` symbols of `bits` bits, and a chunk's `errors`."""
 
     chunks: int = 20
     width: int = 6
@@ -174,7 +174,9 @@ def close_pairs(
     placed = _tiles(members, tile_members, diagonal).join(signatures, "node")
     member = F.struct("group", "asks", "answers", *signatures.columns)
     tiles = placed.groupBy("bucket", "tile").agg(F.collect_list(member).alias("members"))
-    pairs = map_partitions(tiles.select("members"), compare, "node long, partner long, distance int")
+    pairs = map_partitions(
+        tiles.select("members"), compare, "node long, partner long, distance int"
+    )
     closest = Window.partitionBy("node").orderBy("distance", "partner")
     ranked = pairs.distinct().withColumn("rank", F.row_number().over(closest))
     return ranked.where(F.col("rank") <= limit)

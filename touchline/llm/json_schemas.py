@@ -27,7 +27,9 @@ def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
         listed = F.try_variant_get(node.schema, "$.properties", _OBJECT)[entry.key]
         others = F.try_variant_get(node.schema, "$.additionalProperties", "variant")
-        return _node(F.concat(node.path, F.lit("."), entry.key), entry.value, F.coalesce(listed, others))
+        return _node(
+            F.concat(node.path, F.lit("."), entry.key), entry.value, F.coalesce(listed, others)
+        )
 
     def element(value: Column, index: Column) -> Column:
         schema = F.try_variant_get(node.schema, "$.items", "variant")
@@ -43,7 +45,9 @@ def _own_violations(node: Column) -> Column:
         return F.try_variant_get(node.schema, f"$.{name}", kind)
 
     text = F.to_json(node.value)
-    types = F.create_map(*[F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair])
+    types = F.create_map(
+        *[F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair]
+    )
     kind = F.coalesce(types[F.substring(text, 1, 1)], F.lit("number"))
     number = F.when(kind == "number", text.try_cast("double"))
     length = F.when(kind == "string", F.length(node.value.cast("string")))
@@ -53,7 +57,9 @@ def _own_violations(node: Column) -> Column:
     broken = {
         "is not allowed": F.to_json(node.schema) == "false",
         "has the wrong type": ~F.arrays_overlap(wanted, actual),
-        "is not among the choices": ~F.exists(keyword("enum", _ARRAY), lambda c: F.to_json(c) == text),
+        "is not among the choices": ~F.exists(
+            keyword("enum", _ARRAY), lambda c: F.to_json(c) == text
+        ),
         "is too small": number < keyword("minimum", "double"),
         "is too large": number > keyword("maximum", "double"),
         "is too short": length < keyword("minLength", "long"),
@@ -62,7 +68,9 @@ def _own_violations(node: Column) -> Column:
     present = F.map_keys(F.try_variant_get(node.value, "$", _OBJECT))
     missing = F.coalesce(F.array_except(keyword("required", "array<string>"), present), F.array())
     return F.concat(
-        F.array(*[F.when(is_so, F.concat(node.path, F.lit(f" {n}"))) for n, is_so in broken.items()]),
+        F.array(
+            *[F.when(is_so, F.concat(node.path, F.lit(f" {n}"))) for n, is_so in broken.items()]
+        ),
         F.transform(missing, lambda name: F.format_string("%s.%s is missing", node.path, name)),
     )
 

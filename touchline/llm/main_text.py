@@ -62,7 +62,7 @@ def _tallies(nodes: list[Node]) -> dict[Node, Tally]:
 
 
 def composite_density(own: Tally, body: Tally) -> float:
-    """Characters per tag, weighted by how few of both belong to links. A count of 0 divides as 1."""
+    """Characters per tag, weighted by how few of both belong to links. 0 divides like 1."""
     if not own.chars:
         return 0.0
     tags = max(own.tags, 1)

@@ -47,7 +47,7 @@ _RANDOM_BYTES, _MAX_PARTS = 20, 4
 
 
 class Mentions(NamedTuple):
-    """A graph, with the text that owns each node, its code points, and whether it joins the last."""
+    """A graph, with each node's text and code points, and whether it joins the one before."""
 
     graph: Graph
     owners: np.ndarray

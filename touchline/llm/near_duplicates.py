@@ -73,7 +73,9 @@ def miss_chance(index: MultiIndex, similarity: float) -> float:
     """The chance that two sets this similar get signatures further apart than the radius."""
     length = index.symbols
     return sum(
-        math.comb(length, distance) * (1 - similarity) ** distance * similarity ** (length - distance)
+        math.comb(length, distance) * (1 - similarity) ** distance * similarity ** (
+            length - distance
+        )
         for distance in range(index.radius + 1, length + 1)
     )
 
@@ -86,10 +88,14 @@ def _sketch(texts: pa.Array, index: MultiIndex) -> tuple:
     starts = offsets[filled]
 
     digests = np.zeros((len(sizes), 2), np.uint64)
-    digests[filled] = np.column_stack([np.add.reduceat(h, starts) for h in (hashes, scramble(hashes))])
+    digests[filled] = np.column_stack(
+        [np.add.reduceat(h, starts) for h in (hashes, scramble(hashes))]
+    )
     # Multiplying by an odd number permutes the 32-bit integers.
     short, factors = hashes.astype(np.uint32), scramble(np.arange(index.symbols)).astype(np.uint32)
-    minima = np.column_stack([np.minimum.reduceat(short * factor, starts) for factor in factors | 1])
+    minima = np.column_stack(
+        [np.minimum.reduceat(short * factor, starts) for factor in factors | 1]
+    )
     signatures = np.zeros((len(sizes), index.symbols), index.dtype)
     signatures[filled] = scramble(minima)
 
@@ -124,7 +130,9 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
     """The pairs whose full sets are similar enough."""
 
     def are_similar(rows: pa.StructArray):
-        ours, theirs = (np.split(h, offsets[1:-1]) for h, offsets in map(shingle_sets, rows.flatten()))
+        ours, theirs = (
+            np.split(h, offsets[1:-1]) for h, offsets in map(shingle_sets, rows.flatten())
+        )
         merged = [np.sort(np.concatenate(both)) for both in zip(ours, theirs)]
         unions = np.array([np.count_nonzero(starts_run(hashes)) for hashes in merged])
         shared = np.array([len(hashes) for hashes in merged]) - unions

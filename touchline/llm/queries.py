@@ -60,9 +60,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text's probability by context mixing and by unigrams, learnt without a held-out tenth."""
+    """Every text's probability by context mixing and by unigrams. A tenth is held out."""
     docs, held_out = _texts(spark, data_dir), in_fold(0, folds=10)
-    mixer, unigrams = fit_mixing_model(docs.where(~held_out)), fit_unigram_model(docs.where(~held_out))
+    mixer, unigrams = fit_mixing_model(docs.where(~held_out)), fit_unigram_model(
+        docs.where(~held_out)
+    )
     return unigram_scores(score_texts(docs, mixer), unigrams).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -87,7 +89,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
+        )
 
     docs = _texts(spark, data_dir)
     return find_personal_data(docs, fit_pii_model(docs)).select(
@@ -105,7 +109,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "contaminated",
         F.size("overlaps").cast("long").alias("n_items"),
-        F.aggregate("overlaps.matched_words", F.lit(0).cast("long"), lambda a, b: a + b).alias("matched_words"),
+        F.aggregate("overlaps.matched_words", F.lit(0).cast("long"), lambda a, b: a + b).alias(
+            "matched_words"
+        ),
         F.to_json("overlaps").alias("overlaps"),
     )
 

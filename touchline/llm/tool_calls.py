@@ -78,7 +78,7 @@ def _topological_places(places: DataFrame, needs: DataFrame) -> DataFrame:
 
 
 def _call_index(messages: DataFrame) -> DataFrame:
-    """One row per call id, with its tool, its `place`, and how many `calls` and `results` use it."""
+    """One row per call id, with its tool, its `place`, and its `calls` and `results`."""
     is_call = F.col("kind") == _CALL
     uses = messages.where((F.col("kind") != _SPEECH) & F.col("call_id").isNotNull())
     counted = uses.groupBy(*_CALL_KEY).agg(
@@ -93,7 +93,9 @@ def _call_index(messages: DataFrame) -> DataFrame:
 
     logged = _place(F.lit(False), F.col("called_in"), F.array().cast("array<string>"))
     places = _topological_places(calls.select(*_CALL_KEY, logged.alias("place")), needs)
-    unmet = needs.where(F.col("calls").isNull()).groupBy(*_CALL_KEY).agg(F.count("*").alias("unmet"))
+    unmet = needs.where(F.col("calls").isNull()).groupBy(*_CALL_KEY).agg(
+        F.count("*").alias("unmet")
+    )
     return stage(_by_call(_by_call(calls, places), unmet))
 
 
@@ -188,9 +190,13 @@ def _in_parts(entries: DataFrame, part_messages: int) -> DataFrame:
     """
     ordered = entries.distinct().orderBy("conv_id", "entry")
     numbered = stage(
-        ordered.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
+        ordered.withColumns(
+            {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+        )
+    )
+    shares = numbered.groupBy("conv_id", "task").agg(
+        F.min("row").alias("first"), F.count("*").alias("n")
     )
-    shares = numbered.groupBy("conv_id", "task").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     earlier = F.sum("n").over(Window.partitionBy("conv_id").orderBy("task")) - F.col("n")
     origins = shares.select("conv_id", "task", (F.col("first") - earlier).alias("origin"))
     placed = lookup(numbered, origins, ["conv_id", "task"], "inner", nulls_match=["conv_id"])

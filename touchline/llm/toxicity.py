@@ -31,7 +31,7 @@ THRESHOLD = 0.7
 _STEM_BYTES = (4, 5, 7)
 # The G statistic that a feature unrelated to the label exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
-# Every cue is taken to explain this many documents less than it seems to, which removes chance ones.
+# Every cue is credited with this many documents less than it explains, which removes chance ones.
 _DISCOUNT = 0.5
 _ITERATIONS = 100
 
@@ -98,7 +98,7 @@ def _noisy_or(owners: np.ndarray, strengths: np.ndarray, leak: float, count: int
 
 
 def _fit_strengths(labels: np.ndarray, found: pa.ListArray, count: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation, in which a strong cue explains away those that merely go with it."""
+    """Expectation maximisation, in which a strong cue explains away its companions."""
     owners, numbers = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
     texts = np.bincount(numbers, minlength=count)
     owners, numbers = owners[labels[owners]], numbers[labels[owners]]
@@ -125,7 +125,9 @@ def fit_toxicity_model(
     """
     characters = fit_character_model(docs)
     sample = bounded_sample(agreed_labels(labels, "toxic"), max_training_rows, "doc_id")
-    texts = docs.select("doc_id", "text").join(broadcast_if_few(sample, max_training_rows), "doc_id")
+    texts = docs.select("doc_id", "text").join(
+        broadcast_if_few(sample, max_training_rows), "doc_id"
+    )
     examples, figures = stage_and_measure(
         restore_texts(texts.select("text", "label").distinct(), characters).drop("text"),
         toxic=F.count_if("label"),
@@ -145,7 +147,9 @@ def fit_toxicity_model(
     return ToxicityModel(characters, cues[strengths > 0], strengths[strengths > 0], leak)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add every `text`'s `score` from 0 to 1, its `n_cues`, and `predicted`, without a shuffle.
 
     `predicted` is 1 from `threshold` up. Only the text counts, and all of it; a null or empty one

@@ -15,10 +15,16 @@ from touchline.functions.parsing import parse_utc_time
 from touchline.operators.ranking import first_per_group
 from touchline.plans.results import GAME_COLUMNS, with_day_and_time
 from touchline.sources.schemas import TEAMS
-from touchline.sources.tables import Tables
+from touchline.sources.tables import DataDir, open_tables
 
 SCHEDULED = "SCHEDULED"
 SNAPSHOT_COLUMNS = ("snapshot_id", "competition", "fetched_at")
+COMPETITION_BUCKETS = 16
+
+
+def competition_bucket() -> Column:
+    """The part of a stored table that holds a competition, so that a change spares the others."""
+    return F.pmod(F.xxhash64("competition"), F.lit(COMPETITION_BUCKETS))
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -118,9 +124,9 @@ def lowest_round(
     )
 
 
-def fixture_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixture_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every entry of every snapshot, old and current, as one cleaned row."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return list_entries(tables.snapshots, tables.aliases).select(
         "snapshot_id",
         "entry_no",
@@ -136,13 +142,13 @@ def fixture_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def next_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_fixtures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The next round of every competition."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return next_round(tables.snapshots, tables.aliases).select(*GAME_COLUMNS)
 
 
-def lowest_round_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_round_fixtures(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every competition's lowest open round, which brings up its rescheduled games."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return lowest_round(tables.snapshots, tables.aliases)

@@ -14,7 +14,7 @@ from touchline.operators.ranking import first_per_group
 from touchline.reporting import report
 from touchline.sinks import Target, scratch_target
 from touchline.sources.schemas import SCORES, TEAMS
-from touchline.sources.tables import Tables
+from touchline.sources.tables import DataDir, Tables, open_tables, shared_input
 from touchline.workspace import stage, stage_and_measure
 
 GAME_COLUMNS = ("season", "game_datetime", "game_date", "game_time", *TEAMS)
@@ -80,6 +80,12 @@ def usable_matches(results: DataFrame) -> DataFrame:
     return with_season(latest_versions(results)).where(is_usable_match()).select(*MATCH_COLUMNS)
 
 
+@shared_input()
+def matches_of(tables: Tables) -> DataFrame:
+    """The usable matches of the results table."""
+    return usable_matches(tables.results)
+
+
 def validate_results(results: DataFrame, target: Target) -> None:
     """Write the usable matches to `valid_matches`, and the others to a quarantine with reasons."""
     current = stage(with_season(latest_versions(results)).select(*MATCH_COLUMNS))
@@ -92,9 +98,9 @@ def validate_results(results: DataFrame, target: Target) -> None:
     )
 
 
-def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_results(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The configured results as one flat table. Reports how many cells were unreadable."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cleaned, unreadable = stage_and_measure(
         configured_results(tables.results, tables.leagues).select(*RESULT_COLUMNS),
         **{name: F.count_if(F.col(name).isNull()) for name in ("game_datetime", *SCORES)},
@@ -103,14 +109,16 @@ def clean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned
 
 
-def season_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_bounds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The season calendar, by which valuations are assigned to seasons."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return season_calendar(tables.results, tables.leagues)
 
 
-def valid_matches(spark: SparkSession, data_dir: str, *, target: Target | None = None) -> DataFrame:
+def valid_matches(
+    spark: SparkSession, data_dir: DataDir, *, target: Target | None = None
+) -> DataFrame:
     """Validate the whole results feed, and return the stored table of usable matches."""
     target = target or scratch_target(spark)
-    validate_results(Tables(spark, data_dir).results, target)
+    validate_results(open_tables(spark, data_dir).results, target)
     return target.read("valid_matches")

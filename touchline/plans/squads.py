@@ -13,18 +13,18 @@ from touchline.functions.parsing import parse_day_or_time
 from touchline.operators.groups import split_by_group_size
 from touchline.operators.lookups import lookup
 from touchline.operators.ranking import top_k_mean, top_k_per_group
-from touchline.plans.results import usable_matches
+from touchline.plans.results import matches_of
 from touchline.plans.valuations import (
     CLUB,
     SQUAD_KEY,
     VALUE,
-    daily_valuations,
+    history_of,
     player_peaks,
     seasonal_valuations,
 )
 from touchline.reporting import report
 from touchline.sources.schemas import TEAMS
-from touchline.sources.tables import Tables
+from touchline.sources.tables import DataDir, Tables, open_tables, shared_input
 from touchline.workspace import stage
 
 SQUAD_SIZE = 23
@@ -67,19 +67,35 @@ def _count_and_value(peaks: DataFrame, keys: Sequence[str], squad_size: int) ->
     return counted.select(*keys, "valued_players", "avg_squad_value")
 
 
+def team_peaks(seasonal: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The season peaks of the players who have a value, with each club under its team's name."""
+    valued = seasonal.where(F.col(VALUE).isNotNull())
+    return player_peaks(apply_aliases(valued, aliases, "valuations", CLUB))
+
+
+def value_teams(peaks: DataFrame, squad_size: int = SQUAD_SIZE) -> DataFrame:
+    """One value per season and team, from `team_peaks`."""
+    return _count_and_value(peaks, SQUAD_KEY, squad_size).withColumnRenamed(CLUB, "team")
+
+
 def value_merged_squads(
     seasonal: DataFrame, aliases: DataFrame, squad_size: int = SQUAD_SIZE
 ) -> DataFrame:
     """One value per season and team: spellings merge first, and the unvalued are skipped."""
-    valued = apply_aliases(seasonal.where(F.col(VALUE).isNotNull()), aliases, "valuations", CLUB)
-    merged = _count_and_value(player_peaks(valued), SQUAD_KEY, squad_size)
-    return merged.withColumnRenamed(CLUB, "team")
+    return value_teams(team_peaks(seasonal, aliases), squad_size)
 
 
+@shared_input(always_staged=True)
 def team_values(tables: Tables) -> DataFrame:
     """The merged `avg_squad_value` per season and team, computed once for repeated lookups."""
     merged = value_merged_squads(seasonal_valuations(tables), tables.aliases)
-    return stage(merged.select("season", "team", "avg_squad_value"))
+    return merged.select("season", "team", "avg_squad_value")
+
+
+@shared_input(always_staged=True)
+def club_values(tables: Tables) -> DataFrame:
+    """The same with one row for each spelling of a team, as the published tables look it up."""
+    return value_squads(player_peaks(seasonal_valuations(tables)), tables.aliases).drop(CLUB)
 
 
 def _within(dated: DataFrame, spans: DataFrame) -> DataFrame:
@@ -151,26 +167,26 @@ def count_unreadable_dates(raw: DataFrame) -> int:
     return raw.groupBy("date").count().agg(F.sum(unreadable)).first()[0] or 0
 
 
-def squad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def squad_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each club's squad value per season. Reports the valuations with an unreadable date."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     report("squad_values", unreadable_dates=count_unreadable_dates(tables.raw("player_valuations")))
     return value_squads(player_peaks(seasonal_valuations(tables)), tables.aliases).drop(CLUB)
 
 
-def top_squad_players(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_squad_players(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The players behind every squad value, most valuable first."""
-    return top_players(player_peaks(seasonal_valuations(Tables(spark, data_dir))))
+    return top_players(player_peaks(seasonal_valuations(open_tables(spark, data_dir))))
 
 
-def squad_values_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+def squad_values_merged(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One squad value per season and team, with the number of valued players."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     return value_merged_squads(seasonal_valuations(tables), tables.aliases)
 
 
-def in_season_squad_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_season_squad_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Squad values by each league's own calendar, without the summer's valuations."""
-    tables = Tables(spark, data_dir)
-    history = daily_valuations(tables.valuations, tables.aliases)
-    return value_squads_in_season(usable_matches(tables.results), history)
+    tables = open_tables(spark, data_dir)
+    history = history_of(tables)
+    return value_squads_in_season(matches_of(tables), history)

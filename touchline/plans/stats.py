@@ -10,7 +10,7 @@ from touchline.functions.calendar import day_of
 from touchline.operators.lookups import lookup
 from touchline.reporting import report
 from touchline.sources.schemas import MEASURES, TEAMS
-from touchline.sources.tables import Tables
+from touchline.sources.tables import DataDir, open_tables
 from touchline.workspace import stage_and_measure
 
 # The feeds share no id, so statistics meet their match on its day and teams.
@@ -44,16 +44,20 @@ def latest_measures(stats: DataFrame) -> DataFrame:
 
 def with_current_stats(matches: DataFrame, stats: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add `has_stats` and the latest measures to each match, without ever multiplying it."""
-    current = latest_measures(under_both_spellings(stats, aliases))
+    return with_measures(matches, latest_measures(under_both_spellings(stats, aliases)))
+
+
+def with_measures(matches: DataFrame, current: DataFrame) -> DataFrame:
+    """Add `has_stats` and the measures of each match, given one `current` row per game."""
     dated = matches.withColumn("game_date", day_of(F.col("game_datetime")))
     return lookup(dated, current, GAME_KEY).select(
         *matches.columns, F.col("fetched_at").isNotNull().alias("has_stats"), *MEASURES
     )
 
 
-def clean_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_match_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The configured leagues' statistics. Reports how many dates were unreadable."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, data_dir)
     cleaned, figures = stage_and_measure(
         configured_stats(tables.stats, tables.config),
         unreadable_dates=F.count_if(F.col("game_date").isNull()),

@@ -16,7 +16,7 @@ from touchline.operators.ranking import first_per_group
 from touchline.plans.results import season_calendar
 from touchline.sinks import Target, scratch_target
 from touchline.sources.feeds import typed_valuations
-from touchline.sources.tables import Tables
+from touchline.sources.tables import DataDir, Tables, open_tables, shared_input
 
 VALUE = "market_value_in_eur"
 CLUB = "current_club_name"
@@ -85,6 +85,12 @@ def daily_valuations(valuations: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+@shared_input()
+def history_of(tables: Tables) -> DataFrame:
+    """The daily valuations of the valuations table."""
+    return daily_valuations(tables.valuations, tables.aliases)
+
+
 def validate_valuations(raw: DataFrame, aliases: DataFrame, target: Target) -> None:
     """Write `valuation_history`, and quarantine the unusable rows as delivered, with reasons."""
     defects = _defects(parse_day_or_time(F.col("date")), finite(F.col(VALUE)))
@@ -94,20 +100,20 @@ def validate_valuations(raw: DataFrame, aliases: DataFrame, target: Target) -> N
     target.write("valuation_history_quarantine", rejected)
 
 
-def valuation_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def valuation_seasons(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every valuation with its season; null if it is undated or precedes the first season."""
-    return seasonal_valuations(Tables(spark, data_dir)).drop("fetched_at")
+    return seasonal_valuations(open_tables(spark, data_dir)).drop("fetched_at")
 
 
-def player_peak_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_peak_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The season peak of every player under every club name."""
-    return player_peaks(seasonal_valuations(Tables(spark, data_dir)))
+    return player_peaks(seasonal_valuations(open_tables(spark, data_dir)))
 
 
 def valuation_history(
-    spark: SparkSession, data_dir: str, *, target: Target | None = None
+    spark: SparkSession, data_dir: DataDir, *, target: Target | None = None
 ) -> DataFrame:
     """Validate the whole valuations feed, and return the stored time series."""
-    tables, target = Tables(spark, data_dir), target or scratch_target(spark)
+    tables, target = open_tables(spark, data_dir), target or scratch_target(spark)
     validate_valuations(tables.raw("player_valuations"), tables.aliases, target)
     return target.read("valuation_history")

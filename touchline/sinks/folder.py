@@ -3,7 +3,8 @@
 Spark's overwrite deletes before it writes, so a stop in between loses the table, and a job cannot
 overwrite what it is reading. Here every write goes to a new folder under `<table>/data`, and takes
 effect when a small numbered file in `<table>/versions` lists it. Until then readers see the
-previous rows. Nothing is ever deleted: `superseded` lists what a retention job may clear.
+previous rows. Nothing is ever deleted: `superseded` lists the data folders that a retention job
+may clear, and the version files must all stay.
 
 A table may be kept in labelled parts, such as seasons, so that a change rewrites only the parts
 that it touches. Each table takes one writer at a time.
@@ -13,7 +14,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
 from urllib.parse import unquote
@@ -24,22 +27,29 @@ from pyspark.sql.types import StructType
 
 from touchline.filesystem import Folder
 from touchline.operators.lookups import lookup
-from touchline.sinks.target import TableExistsError, Target
+from touchline.sinks.target import TableExistsError, Target, new_table_name
 from touchline.sources.schemas import empty_frame
 from touchline.workspace import fresh_folder
 
 _PART_COLUMN = "_part"
 _UNLABELLED = "unlabelled"
+# Appended folders are merged this many at a time, and so are the merged ones in their turn.
+_MERGED_FOLDERS = 8
 
 
 @dataclass
 class _Version:
-    """A table's state after one write: its schema, and the data folders of each part."""
+    """A table's state after one write: its schema, and each part's folders and appends."""
 
     number: int = 0
     schema: dict | None = None
     batch_id: int = -1
     parts: dict[str, list[str]] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
+
+
+def _version_file(table: str, number: int) -> str:
+    return f"{table}/versions/{number:012d}.json"
 
 
 def _label(part: Column) -> Column:
@@ -72,6 +82,17 @@ class FolderTarget(Target):
         folders = [folder for label in labels for folder in version.parts.get(label, [])]
         return self._scan(table, folders, StructType.fromJson(version.schema))
 
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders that make up the table now, for tools that read it on their own."""
+        parts = self._current(table).parts.values()
+        return [self._data_path(table, folder) for folders in parts for folder in folders]
+
+    @contextmanager
+    def temporary_table(self) -> Iterator[str]:
+        table = new_table_name()
+        with self._folder.temporary_subfolder(table):
+            yield table
+
     def publish(self, table: str, frame: DataFrame, check: Callable[[DataFrame], None]) -> int:
         """Replace the table, but only if `check` raises nothing on the rows as written."""
 
@@ -90,24 +111,65 @@ class FolderTarget(Target):
         part: Column,
         cleared: Collection[str] = (),
         batch_id: int | None = None,
-        unstored: Sequence[str] = (),
     ) -> int:
         """Replace the parts that `frame` has rows for, and empty the other `cleared` ones.
 
         A stream passes its `batch_id`, which is recorded in the same step; see `has_batch`.
-        `unstored` names columns that only serve to work out `part`.
         """
 
         def save(rows: DataFrame) -> None:
             current = self._current(table)
-            labelled = rows.withColumn(_PART_COLUMN, _label(part)).drop(*unstored)
-            schema = self._shared_schema(rows.drop(*unstored), current)
+            labelled = rows.withColumn(_PART_COLUMN, _label(part))
+            schema = self._shared_schema(rows, current)
             kept = {label: held for label, held in current.parts.items() if label not in cleared}
             parts = kept | self._write_parts(table, labelled)
             self._switch(table, current, schema, parts, batch_id)
 
         return self._counted(table, frame, save)
 
+    def append_parts(
+        self,
+        table: str,
+        frame: DataFrame,
+        part: Column | str,
+        batch_id: int | None = None,
+        cleared: Collection[str] = (),
+    ) -> None:
+        """Add rows to their parts, unless the table has the batch `batch_id`. Reads `frame` twice.
+
+        `part` may name a column that is not stored. The `cleared` parts are emptied first.
+
+        A part's folders are merged as the digits of a counter carry over. After n appends it has
+        about log n folders, and each row has been rewritten about log n times.
+        """
+        if batch_id is not None and self.has_batch(table, batch_id):
+            return
+        current = self._current(table)
+        parts, appends = (
+            {label: value for label, value in known.items() if label not in cleared}
+            for known in (current.parts, current.appends)
+        )
+        if isinstance(part, str):
+            frame, part = frame.withColumnRenamed(part, _PART_COLUMN), F.col(_PART_COLUMN)
+        absorbed = []
+        for label in part_labels(frame, part):
+            appends[label] = count = appends.get(label, 0) + 1
+            while count % _MERGED_FOLDERS == 0:
+                absorbed.append((label, parts[label][1 - _MERGED_FOLDERS :]))
+                parts[label], count = parts[label][: 1 - _MERGED_FOLDERS], count // _MERGED_FOLDERS
+
+        def save(rows: DataFrame) -> None:
+            schema = self._shared_schema(rows.drop(_PART_COLUMN), current)
+            rows = rows.withColumn(_PART_COLUMN, _label(part))
+            for label, folders in absorbed:
+                older = self._scan(table, folders, schema)
+                rows = rows.unionByName(older.withColumn(_PART_COLUMN, F.lit(label)))
+            written = self._write_parts(table, rows)
+            grown = {label: parts.get(label, []) + folders for label, folders in written.items()}
+            self._switch(table, current, schema, parts | grown, batch_id, appends)
+
+        self._counted(table, frame, save)
+
     def upsert(
         self,
         table: str,
@@ -193,10 +255,18 @@ class FolderTarget(Target):
         }
 
     def _current(self, table: str) -> _Version:
-        names = [name for name in self._folder.names(f"{table}/versions") if name.endswith(".json")]
-        if not names:
+        """The last version. They are numbered without gaps, so bisection finds it unlisted."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.exists(_version_file(table, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"{table}/versions/{names[-1]}")))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        return _Version(**json.loads(self._folder.read_text(_version_file(table, last))))
 
     def _switch(
         self,
@@ -205,11 +275,11 @@ class FolderTarget(Target):
         schema: StructType,
         parts: dict[str, list[str]],
         batch_id: int | None = None,
+        appends: dict[str, int] | None = None,
     ) -> None:
         batch_id = current.batch_id if batch_id is None else batch_id
-        version = _Version(current.number + 1, schema.jsonValue(), batch_id, parts)
-        name = f"{table}/versions/{version.number:012d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        version = _Version(current.number + 1, schema.jsonValue(), batch_id, parts, appends or {})
+        self._folder.create_text(_version_file(table, version.number), json.dumps(asdict(version)))
 
 
 def scratch_target(spark: SparkSession) -> FolderTarget:

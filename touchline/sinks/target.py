@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import re
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.reporting import report
 
-# What a write does if its table exists, and the Spark save mode that does it.
-WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+# What a write does if its table exists.
+WRITE_MODES = ("replace", "append", "fail")
+
+
+def new_table_name() -> str:
+    """A name that no table has, and that is short enough for any database."""
+    return f"touchline_{uuid.uuid4().hex[:20]}"
 
 
 class TableWriteError(RuntimeError):
@@ -47,9 +54,13 @@ class Target(ABC):
     def read(self, table: str) -> DataFrame:
         """The rows that the table holds."""
 
+    @abstractmethod
+    def temporary_table(self) -> AbstractContextManager[str]:
+        """A new table name for the length of a block, after which that table is dropped."""
+
     @abstractmethod
     def _save(self, table: str, frame: DataFrame, mode: str) -> None:
-        """Store the rows in one Spark action, or raise TableExistsError."""
+        """Store all rows or none, computing them once. May raise TableExistsError."""
 
     def _counted(self, table: str, frame: DataFrame, save: Callable[[DataFrame], None]) -> int:
         """Run `save`, counting the rows as they pass instead of in a job of their own."""

@@ -14,6 +14,7 @@ from touchline.config import league_seasons
 from touchline.filesystem import Folder
 from touchline.operators.lookups import lookup
 from touchline.sources.schemas import SCHEMAS, empty_frame
+from touchline.workspace import stage
 
 FILE_COLUMNS = ("file_id", "path", "league", "season_year", "fetched_at")
 
@@ -137,22 +138,27 @@ class LandingFolder:
             return self._no_files.headed_lines(feed)
         is_small = F.col("file_size") <= self._max_whole_file_bytes
         small_files = _split_off_header(self._scan_whole(feed).where(is_small))
+        if self._scan(feed, "binaryFile").where(~is_small).isEmpty():
+            return small_files
         return small_files.unionByName(self._join_headers(self._scan_lines(feed).where(~is_small)))
 
     @staticmethod
     def _join_headers(lines: DataFrame) -> DataFrame:
-        """Give the lines of files that are read in blocks the first line of the first block."""
-        headers = (
-            lines.where(F.col("file_block_start") == 0)
-            .withColumn("position", F.monotonically_increasing_id())
-            .groupBy("path")
-            .agg(F.min_by("line", "position").alias("header"))
+        """Give the lines of files that are read in blocks the first line of the first block.
+
+        Spark cannot read just the first blocks of files. So the text is scanned once and staged,
+        and the headers are taken from the only row groups that have a `position`.
+        """
+        position = F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id())
+        lines = stage(lines.select(*FILE_COLUMNS, "line", position.alias("position")))
+        headers = stage(
+            lines.where(F.col("position").isNotNull())
+            .groupBy("file_id")
+            .agg(F.min_by("line", "position").alias("header"), F.min("position").alias("first"))
         )
-        headed = lookup(lines.select(*FILE_COLUMNS, "line"), headers, ["path"], "inner")
-        like_header = headed.where(F.col("line") == F.col("header"))
-        repeats_of_header = like_header.exceptAll(like_header.distinct())
-        body = headed.where(F.col("line") != F.col("header")).unionByName(repeats_of_header)
-        return body.select(*FILE_COLUMNS, "header", F.array("line").alias("lines"))
+        body = F.when(~F.col("position").eqNullSafe(F.col("first")), F.array("line"))
+        headed = lookup(lines, headers, ["file_id"], "inner")
+        return headed.select(*FILE_COLUMNS, "header", body.alias("lines"))
 
     def _scan_whole(self, feed: str) -> DataFrame:
         documents = self._scan(feed, "text", wholetext="true")

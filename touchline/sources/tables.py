@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from touchline.config import Config
 from touchline.sources.deliveries import LandedTable
 from touchline.sources.feeds import Feeds, typed_results, typed_stats, typed_valuations
 from touchline.sources.schemas import SCHEMAS, check_schema
+from touchline.workspace import stage
 
 
 def stream_files(
@@ -23,12 +25,35 @@ def stream_files(
 
 
 class Tables:
-    """Opens each table on first use, and checks it against its declared schema."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Opens each table on first use, and checks it against its declared schema.
+
+    A `config` takes the place of the tables `league_config` and `team_aliases`. Given a
+    `shared_folder`, the inputs that several jobs build on are computed into it once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        config: Config | None = None,
+        shared_folder: str | None = None,
+    ):
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
+        self._config = config
+        self._shared_folder = shared_folder
         self._opened: dict[str, DataFrame] = {}
+        if config is not None:
+            self._opened.update(league_config=config.leagues, team_aliases=config.aliases)
+
+    def derived(self, build: Callable[[Tables], DataFrame], always_staged: bool) -> DataFrame:
+        """What `build` makes of these tables, staged if it is shared. See `shared_input`."""
+        name = build.__name__
+        if name not in self._opened:
+            folder = self._shared_folder and f"{self._shared_folder}/{name}"
+            frame = build(self)
+            self._opened[name] = stage(frame, folder=folder) if folder or always_staged else frame
+        return self._opened[name]
 
     def raw(self, table: str) -> DataFrame:
         """The declared columns of a table, as delivered."""
@@ -76,7 +101,7 @@ class Tables:
     @property
     def config(self) -> Config:
         """The leagues and the aliases together."""
-        return Config(self.leagues, self.aliases)
+        return self._config or Config(self.leagues, self.aliases)
 
     @property
     def feeds(self) -> Feeds:
@@ -87,3 +112,21 @@ class Tables:
     def delivery(self) -> LandedTable:
         """The raw files that landed after the feed tables were last loaded."""
         return LandedTable(self.raw("landed_files"))
+
+
+# Every job takes the folder of the tables, or tables that a run has opened for several jobs.
+DataDir = str | Tables
+
+
+def open_tables(spark: SparkSession, data_dir: DataDir) -> Tables:
+    """The tables that a job was given, or those in the folder that it was given."""
+    return data_dir if isinstance(data_dir, Tables) else Tables(spark, data_dir)
+
+
+def shared_input(always_staged: bool = False) -> Callable:
+    """Mark a function of the tables whose rows a run of several jobs computes only once."""
+
+    def decorate(build: Callable[[Tables], DataFrame]) -> Callable[[Tables], DataFrame]:
+        return wraps(build)(lambda tables: tables.derived(build, always_staged))
+
+    return decorate

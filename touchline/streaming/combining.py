@@ -1,7 +1,7 @@
 """Combine a stream's rows before they are shuffled.
 
 Stateful steps other than aggregations do no work before their shuffle, so a key that holds much of
-a batch would flood one of their tasks. These functions reduce each block of rows as it is read.
+a batch would flood one of their tasks. So each block of rows is reduced as it is read.
 """
 
 from __future__ import annotations
@@ -9,10 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from touchline.operators.groups import shuffle_partitions
+from pyspark.sql import DataFrame
 
 
 def thin_out(stream: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -25,23 +22,3 @@ def thin_out(stream: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
             yield block.take(in_order.drop_duplicates(keys, keep="last").index.to_numpy())
 
     return stream.mapInArrow(newest, stream.schema)
-
-
-def count_copies(stream: DataFrame, name: str) -> DataFrame:
-    """Make one row of equal rows that are read together, with their number in the column `name`."""
-    columns = stream.columns
-
-    def counted(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            groups = pa.table(block).group_by(columns, use_threads=False)
-            sizes = groups.aggregate([([], "count_all")]).select([*columns, "count_all"])
-            yield from sizes.rename_columns([*columns, name]).to_batches()
-
-    return stream.mapInArrow(counted, stream.withColumn(name, F.lit(None).cast("bigint")).schema)
-
-
-def restore_copies(frame: DataFrame, copies: Column) -> DataFrame:
-    """Each row as often as `copies` says. Repeated rows are dealt out to all tasks beforehand."""
-    repeated = frame.where(copies > 1).repartition(shuffle_partitions(frame))
-    restored = repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
-    return frame.where(copies == 1).unionByName(restored)

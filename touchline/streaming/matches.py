@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import Config
 from touchline.operators.lookups import lookup
-from touchline.plans.fixtures import first_listed_rounds, round_fixtures
+from touchline.plans.fixtures import competition_bucket, first_listed_rounds, round_fixtures
 from touchline.plans.results import GAME_COLUMNS, RESULT_COLUMNS, configured_results
 from touchline.plans.squads import attach_squad_values
 from touchline.plans.stats import GAME_KEY, configured_stats
@@ -16,11 +16,11 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results, typed_stats
 from touchline.sources.schemas import TEAMS
-from touchline.streaming.combining import count_copies, restore_copies
-from touchline.streaming.runner import keep_table
+from touchline.streaming.runner import add_to_log, keep_table, logged_before
 from touchline.workspace import stage
 
 LIVE_MATCH_DATA = "live_match_data"
+MATCH_ARRIVALS = "live_match_data_arrivals"
 LIVE_UNPLAYED_GAMES = "live_unplayed_games"
 
 
@@ -34,38 +34,54 @@ def keep_match_data(
 ) -> StreamingQuery:
     """Keep LIVE_MATCH_DATA equal to `match_data` while raw results and statistics stream in.
 
-    A streaming outer join would hold a lone result back until a watermark ruled out late partners.
-    So an inner join gives the finished rows, which are only ever appended, and every result also
-    passes by as a placeholder. Placeholders are kept by year, until statistics finish their game.
+    A streaming join would bring all rows of one game to one task, and could emit a lone result
+    only once a watermark ruled out late partners. So both feeds are logged in MATCH_ARRIVALS, and
+    each batch is joined with the log's rows of its days, where adaptive execution splits a hot
+    game. Rows with statistics are final. Those without are placeholders, kept apart by year.
     """
     cleaned = configured_results(typed_results(results), config.leagues).select(*RESULT_COLUMNS)
-    played = count_copies(cleaned, "result_rows")
-    measured = count_copies(configured_stats(typed_stats(stats), config), "stats_rows")
-    joined = lookup(played, measured, GAME_KEY, "inner", nulls_match=TEAMS)
-    has_stats = F.col("stats_rows").isNotNull()
-    copies = F.col("result_rows") * F.coalesce("stats_rows", F.lit(1))
+    measured = configured_stats(typed_stats(stats), config)
+    arrivals = cleaned.withColumn("is_stats", F.lit(False)).unionByName(
+        measured.withColumn("is_stats", F.lit(True)), allowMissingColumns=True
+    )
     waiting_part = F.concat_ws("-", F.lit("waiting"), F.year("game_date"))
 
+    def games_in(rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col("is_stats")).select(*RESULT_COLUMNS)
+
+    def joined(games: DataFrame, rows: DataFrame) -> DataFrame:
+        offered = rows.where("is_stats").select(*measured.columns)
+        return lookup(games, offered, GAME_KEY, "inner", nulls_match=TEAMS)
+
+    def unserved(games: DataFrame, rows: DataFrame) -> DataFrame:
+        served = rows.where("is_stats").select(*GAME_KEY).distinct()
+        return lookup(games, served, GAME_KEY, "anti", nulls_match=TEAMS)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         if target.has_batch(LIVE_MATCH_DATA, batch_id):
             return
-        finished = batch.where(has_stats)
-        served = stage(finished.select(*GAME_KEY).distinct())
-
-        def unserved(games: DataFrame) -> DataFrame:
-            return lookup(games, served, GAME_KEY, "anti", nulls_match=TEAMS)
-
-        added = finished.unionByName(unserved(batch.where(~has_stats)))
-        rows = restore_copies(stage(attach_squad_values(added, values)), copies)
+        dated = batch.dropna(subset=["game_date"])
+        first_day, last_day = dated.agg(
+            *[end("game_date").cast("string") for end in (F.min, F.max)]
+        ).first()
+        logged = logged_before(target, MATCH_ARRIVALS, batch, batch_id)
+        recent = logged.where(F.col("game_date").between(first_day, last_day))
+        games = dated.select(*GAME_KEY).distinct()
+        earlier = stage(lookup(recent, games, GAME_KEY, "semi", nulls_match=TEAMS))
+        add_to_log(target, MATCH_ARRIVALS, dated, batch_id)
+
+        known = earlier.union(batch)
+        finished = joined(games_in(batch), known).union(joined(games_in(earlier), batch))
+        waiting = attach_squad_values(unserved(games_in(batch), known), values)
         rewritten = part_labels(batch, waiting_part)
         if target.exists(LIVE_MATCH_DATA):
-            still_waiting = unserved(target.read(LIVE_MATCH_DATA, rewritten))
-            rows = rows.unionByName(still_waiting, allowMissingColumns=True)
-        part = F.when(has_stats, f"batch-{batch_id}").otherwise(waiting_part)
-        counts = ["result_rows", "stats_rows"]
-        target.replace_parts(LIVE_MATCH_DATA, rows, part, rewritten, batch_id, unstored=counts)
+            waiting = waiting.unionByName(
+                unserved(target.read(LIVE_MATCH_DATA, rewritten), batch), allowMissingColumns=True
+            )
+        rows = attach_squad_values(finished, values).withColumn("part", F.lit("finished"))
+        rows = rows.unionByName(waiting.withColumn("part", waiting_part), allowMissingColumns=True)
+        target.append_parts(LIVE_MATCH_DATA, stage(rows), "part", batch_id, rewritten)
 
-    arrivals = joined.unionByName(played, allowMissingColumns=True)
     return keep_table(arrivals, target, LIVE_MATCH_DATA, store, interval)
 
 
@@ -91,8 +107,8 @@ def keep_unplayed_games(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         games = round_fixtures(batch, aliases).select("competition", "snapshot_id", *GAME_COLUMNS)
-        rows = attach_squad_values(games, values)
-        competitions = batch.select("competition")
-        target.upsert(LIVE_UNPLAYED_GAMES, rows, ["competition"], F.lit("all"), competitions)
+        rows = stage(attach_squad_values(games, values))
+        replaced = batch.select("competition")
+        target.upsert(LIVE_UNPLAYED_GAMES, rows, ["competition"], competition_bucket(), replaced)
 
     return keep_table(newest, target, LIVE_UNPLAYED_GAMES, store, interval, "update")

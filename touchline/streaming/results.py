@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.calendar import day_of, microseconds_of
+from touchline.functions.calendar import day_of
+from touchline.functions.flags import is_true
+from touchline.operators.lookups import lookup
 from touchline.plans.results import (
     LEAGUE_SEASON,
     RESULT_COLUMNS,
     TEAM_SEASON,
     configured_results,
     is_usable_match,
+    latest_versions,
     with_season,
 )
 from touchline.plans.sides import by_side, points_won
@@ -20,12 +23,13 @@ from touchline.sinks import FolderTarget
 from touchline.sinks.folder import part_labels
 from touchline.sources.feeds import typed_results
 from touchline.sources.schemas import TEAMS
-from touchline.streaming.changes import latest_version_changes
 from touchline.streaming.combining import thin_out
-from touchline.streaming.runner import keep_table
+from touchline.streaming.runner import add_to_log, keep_table, logged_before
+from touchline.workspace import stage
 
 RESULT_VERSIONS = "result_versions"
 LIVE_STANDINGS = "live_standings"
+COUNTED_VERSIONS = "live_standings_versions"
 FEED_LATENESS = "feed_lateness"
 LATE_AFTER_DAYS = 2
 
@@ -40,45 +44,58 @@ def ingest_results(
     versions = thin_out(fetched, key, "fetched_at").dropDuplicates(key)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        target.replace_parts(RESULT_VERSIONS, batch, F.lit(batch_id))
+        target.append_parts(RESULT_VERSIONS, batch, F.lit(None), batch_id)
 
     return keep_table(versions, target, RESULT_VERSIONS, store, interval)
 
 
-def keep_standings(
-    results: DataFrame, target: FolderTarget, interval: str | None = None
-) -> StreamingQuery:
-    """Keep LIVE_STANDINGS current. A correction takes back all that its match had added."""
-    counted = F.struct(*LEAGUE_SEASON, *TEAMS, "home_team_goals", "away_team_goals")
-    changes = latest_version_changes(
-        with_season(typed_results(results)),
-        key="match_id",
-        version=microseconds_of(F.col("fetched_at")),
-        payload=F.when(is_usable_match(), counted),
-    )
-    season = F.col("season")
+def _add_to_standings(changes: DataFrame, target: FolderTarget, batch_id: int) -> None:
+    """Add the matches with `sign` 1 to the stored standings, and take out those with -1."""
     amounts = {
         "played": F.lit(1),
         "goals_for": F.col("goals_for"),
         "goals_against": F.col("goals_against"),
         "points": points_won(),
     }
-    sign = F.col("sign").cast("bigint")
-    deltas = by_side(changes, [*LEAGUE_SEASON, "sign"], ["goals"]).select(
+    season, sign = F.col("season"), F.col("sign").cast("bigint")
+    rows = by_side(changes, [*LEAGUE_SEASON, "sign"], ["goals"]).select(
         *TEAM_SEASON, *[(sign * amount).alias(name) for name, amount in amounts.items()]
     )
+    seasons = part_labels(changes, season)
+    if target.exists(LIVE_STANDINGS):
+        rows = target.read(LIVE_STANDINGS, seasons).unionByName(rows)
+    totals = rows.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in amounts])
+    target.replace_parts(LIVE_STANDINGS, totals.where("played > 0"), season, seasons, batch_id)
+
+
+def keep_standings(
+    results: DataFrame, target: FolderTarget, interval: str | None = None
+) -> StreamingQuery:
+    """Keep LIVE_STANDINGS current. A correction takes back all that its match had added.
+
+    Every version that has ever counted is appended to COUNTED_VERSIONS. A batch looks there for
+    what its matches counted as before, and leaves out its own entries if it is being replayed.
+    """
+    counted = F.struct(*LEAGUE_SEASON, *TEAMS, "home_team_goals", "away_team_goals")
+    versions = with_season(typed_results(results)).select(
+        "match_id", "fetched_at", F.when(is_usable_match(), counted).alias("counted")
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        if target.has_batch(LIVE_STANDINGS, batch_id):
-            return
-        seasons = part_labels(batch, season)
-        if target.exists(LIVE_STANDINGS):
-            batch = target.read(LIVE_STANDINGS, seasons).unionByName(batch)
-        totals = batch.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in amounts])
-        standings = totals.where(F.col("played") > 0)
-        target.replace_parts(LIVE_STANDINGS, standings, season, seasons, batch_id)
-
-    return keep_table(deltas, target, LIVE_STANDINGS, store, interval)
+        logged = logged_before(target, COUNTED_VERSIONS, batch, batch_id)
+        earlier = lookup(logged, batch.select("match_id").distinct(), ["match_id"], "semi")
+        before = latest_versions(earlier).toDF("match_id", "counted_at", "taken_back")
+        compared = lookup(latest_versions(batch), before, ["match_id"])
+        newer = stage(compared.where(~is_true(F.col("fetched_at") <= F.col("counted_at"))))
+        add_to_log(target, COUNTED_VERSIONS, newer.select(*batch.columns), batch_id)
+        if not target.has_batch(LIVE_STANDINGS, batch_id):
+            added, taken_back = (
+                newer.where(F.col(name).isNotNull()).select(f"{name}.*", F.lit(sign).alias("sign"))
+                for name, sign in (("counted", 1), ("taken_back", -1))
+            )
+            _add_to_standings(added.union(taken_back), target, batch_id)
+
+    return keep_table(versions, target, LIVE_STANDINGS, store, interval)
 
 
 def watch_lateness(

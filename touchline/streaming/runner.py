@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.sinks import FolderTarget
@@ -38,6 +39,22 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def add_to_log(target: FolderTarget, log: str, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, once, to a table in which a stream remembers what it has seen.
+
+    Unlike a state store, a table can be joined in a way that spreads one key over many tasks.
+    """
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    target.append_parts(log, numbered, F.lit(None), batch_id)
+
+
+def logged_before(target: FolderTarget, log: str, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that earlier batches have added to a log, which has the columns of `batch`."""
+    if not target.exists(log):
+        return batch.limit(0)
+    return target.read(log).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def keep_table(
     stream: DataFrame,
     target: FolderTarget,

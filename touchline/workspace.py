@@ -54,15 +54,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
-def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(
+    frame: DataFrame, reader: SparkSession | None = None, folder: str | None = None
+) -> DataFrame:
     """Compute `frame` once into the shared folder and continue from the written copy.
 
     This cuts the lineage like a checkpoint. Being Parquet, the copy also lets each use prune
     columns, and tells the planner its true size, on which the choice to broadcast it depends.
-    It is read by the frame's own session unless another `reader` is given.
+    It is read by the frame's own session unless another `reader` is given. A copy that must
+    outlive the current scratch space is given a new `folder` of its own.
     """
     spark = reader or frame.sparkSession
-    folder = fresh_folder(spark, "stage")
+    folder = folder or fresh_folder(spark, "stage")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 

@@ -95,6 +95,20 @@ def test_disguised_and_buried_insults_count_and_odd_rows_do_not(spark, model):
     assert all(0 < row.score < 1 and row.predicted == (row.text in toxic) for row in rows)
 
 
+def test_words_that_clean_texts_have_too_count_only_together(spark):
+    family = [f"grumb{ending}" for ending in "a e i o u al el il ol ul ax ex ix ox ux".split()]
+
+    def with_some(seed, count):
+        return " ".join([prose(seed, 60), *random.Random(seed).sample(family, count)])
+
+    counts = [4 if toxic else doc_id % 10 == 1 for doc_id, _, toxic in LABELS]
+    docs = documents(spark, list(itertools.starmap(with_some, enumerate(counts))))
+    labels = spark.createDataFrame(LABELS, "doc_id long, quality int, toxic int")
+    unseen = documents(spark, [with_some(1_000 + count, count) for count in (0, 1, 3, 5)])
+    rows = by_id(score_toxicity(unseen, fit_toxicity_model(docs, labels)))
+    assert [rows[n].predicted for n in range(4)] == [0, 0, 1, 1]
+
+
 def test_held_out_labels_change_nothing(spark, tmp_path_factory):
     flipped = [(n, 1, toxic ^ (remainder(n, 3) == 1)) for n, _, toxic in LABELS]
     folders = [

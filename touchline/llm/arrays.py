@@ -39,6 +39,11 @@ def window_hashes(
     return starts, scramble(combined[starts])
 
 
+def within_owner(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only where both the given hash and its owner are."""
+    return hashes.view(np.uint64) + owners.astype(np.uint64) * _MULTIPLIERS[0]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where groups of the given sizes start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

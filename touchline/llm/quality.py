@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import GOLDEN, find, starts_run, window_hashes
+from touchline.llm.arrays import find, starts_run, window_hashes, within_owner
 from touchline.llm.counting import count_cells
 from touchline.llm.frames import whole_text, with_computed
 from touchline.llm.texts import Spans, TextBlock, byte_set
@@ -59,20 +59,16 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     return np.log1p(in_trusted) - np.log1p(expected) if in_raw.any() else np.zeros(buckets)
 
 
-def _within_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    return hashes + owners.astype(np.uint64) * GOLDEN
-
-
 def _duplicate_lines(block: TextBlock, words: Spans) -> np.ndarray:
     lines = block.lines()
     lines = lines.take(lines.count_inside(words) > 0)
-    _, firsts = np.unique(_within_text(block.hashes(lines), lines.owners), return_index=True)
+    _, firsts = np.unique(within_owner(block.hashes(lines), lines.owners), return_index=True)
     return block.per_text(lines.owners) - block.per_text(lines.owners[firsts])
 
 
 def _repeated_words(block: TextBlock, words: Spans) -> np.ndarray:
     starts, windows = window_hashes(block.hashes(words), words.owners, range(REPEAT_WINDOW))
-    windows = _within_text(windows, words.owners[starts])
+    windows = within_owner(windows, words.owners[starts])
     ordered = np.sort(windows)
     is_repeated, _ = find(np.unique(ordered[~starts_run(ordered)]), windows)
     covered = np.zeros(len(words.starts), bool)
@@ -94,7 +90,7 @@ def judge_quality(
     - `kept`: not `base_failed`, and `log_ratio` is at least `min_log_ratio`, so a tie is kept
 
     A null or empty text counts 0 everywhere and fails. Long texts are measured whole. Repeated
-    rows each get the same result, and columns with these names are replaced.
+    rows each get the same result, columns with these names are replaced, and no rows give no rows.
     """
 
     def measure(texts: pa.Array):

@@ -45,7 +45,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _texts(spark, data_dir), in_fold(1, folds=3)
     model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     scored = score_toxicity(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_cues")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "cue_weight")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

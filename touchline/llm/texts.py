@@ -78,6 +78,10 @@ class TextBlock:
             inside[np.flatnonzero(self.data == lead)[:, None] + np.arange(length)] = False
         return inside
 
+    def texts(self) -> Spans:
+        """The whole texts."""
+        return Spans(self.offsets[:-1], self.offsets[1:] - 1, np.arange(self.count))
+
     def words(self) -> Spans:
         """The runs of anything but ASCII white space."""
         return self.runs(self.is_visible())

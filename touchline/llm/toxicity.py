@@ -1,12 +1,14 @@
 """Score texts for toxicity after undoing their disguises.
 
-The restored text is scored by a noisy-OR of cues, which are words and word stems learnt from
-labelled documents. Each cue alone makes a text toxic with some probability. So a few insults weigh
-as much in a long text as in a short one, and harmless words, however many, weigh nothing.
+A toxic text is taken to be ordinary text with a few abusive words added. Those cues, which are
+words and word stems, are learnt from labelled documents. A cue weighs the logarithm of how much
+likelier it is in a toxic text than in a clean one of the same length, and a logistic curve turns
+a text's weights into a probability. Harmless words, however many, weigh nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,100 +17,179 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import GOLDEN, list_array
+from touchline.llm.arrays import GOLDEN, window_hashes, within_owner
 from touchline.llm.corpus import agreed_labels
 from touchline.llm.counting import count_keys
-from touchline.llm.deobfuscation import fit_character_model, restore, restore_texts
+from touchline.llm.deobfuscation import fit_character_model, restore
 from touchline.llm.frames import bounded_sample, broadcast_if_few, whole_text, with_computed
 from touchline.llm.texts import TextBlock
 from touchline.reporting import report
 from touchline.workspace import stage_and_measure
 
 MAX_TRAINING_ROWS = 50_000
-MAX_CUES = 2_000
+MAX_CUES = 20_000
 THRESHOLD = 0.7
 
 _STEM_BYTES = (4, 5, 7)
-# The G statistic that a feature unrelated to the label exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
-# Every cue is credited with this many documents less than it explains, which removes chance ones.
-_DISCOUNT = 0.5
-_ITERATIONS = 100
+# The log odds against any one word or stem being abusive, and the least evidence worth keeping.
+_SCEPTICISM, _MIN_EVIDENCE = 8.0, 3.3
+# A cue that no clean example has is taken to be in this many of them.
+_UNSEEN_COUNT = 0.5
+# A toxic example counts this much once more with only its surest cue, so that one insult can do.
+_SINGLE_CUE_SHARE = 0.1
+# What the logistic curve's intercept and slope are without examples, and how firmly.
+_PRIOR_CURVE, _PRIOR_PRECISION = np.array([0.0, 0.5]), np.array([0.05, 1.0])
+
+
+class Totals(NamedTuple):
+    """How many toxic examples there are, and the sums of the examples' distinct words."""
+
+    toxic_texts: int
+    toxic_words: int
+    clean_words: int
 
 
 class ToxicityModel(NamedTuple):
-    """The character model, each cue's hash and probability, and that of a text without cues."""
+    """The character model, the `toxic` and `clean` examples with each cue, and the curve."""
 
     characters: np.ndarray
-    cues: pd.Index
-    strengths: np.ndarray
-    leak: float
+    cues: pd.DataFrame
+    totals: Totals
+    curve: np.ndarray = _PRIOR_CURVE
+
 
+def _is_first_in_text(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return ~pd.Index(within_owner(hashes, owners)).duplicated()
 
-def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the owner of every word and stem. The hashes leave their lowest bit free."""
+
+def _features(restored: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word and stem, the number of its word, and the owner of each word.
+
+    A word counts once per text. The hashes leave their lowest bit free.
+    """
     block = TextBlock(restored)
     words = block.runs(block.is_alphanumeric())
-    hashes, owners = [block.hashes(words) * GOLDEN], [words.owners]
+    whole = block.hashes(words)
+    distinct = np.flatnonzero(_is_first_in_text(whole, words.owners))
+    words = words.take(distinct)
+    hashes, numbers = [whole[distinct] * GOLDEN], [np.arange(len(distinct))]
     for length in _STEM_BYTES:
-        words = words.take(np.flatnonzero(words.ends - words.starts >= length))
-        hashes.append(block.hashes(words._replace(ends=words.starts + length)))
-        owners.append(words.owners)
-    return np.concatenate(hashes).view(np.int64) & ~1, np.concatenate(owners)
+        numbers.append(np.flatnonzero(words.ends - words.starts >= length))
+        long_enough = words.take(numbers[-1])
+        hashes.append(block.hashes(long_enough._replace(ends=long_enough.starts + length)))
+    return np.concatenate(hashes).view(np.int64) & ~1, np.concatenate(numbers), words.owners
 
 
-def _cues_in(restored: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a cue in it, once."""
-    hashes, owners = _features(restored)
-    numbers = cues.get_indexer(hashes)
-    return np.divmod(np.unique((owners * len(cues) + numbers)[numbers >= 0]), max(len(cues), 1))
+def _evidence(toxic, clean, totals: Totals, log: Callable):
+    """The log likelihood ratio against a feature being unrelated to the label.
 
+    The counts are arrays or columns, and `log` the logarithm that suits them.
+    """
+    rate = (toxic + clean + 1e-9) / (totals.toxic_words + totals.clean_words)
+    sides = (toxic, totals.toxic_words), (clean, totals.clean_words)
+    return sum(count * log((count + 1e-9) / (rate * words)) for count, words in sides)
+
+
+def _weights(
+    restored: pa.Array, model: ToxicityModel, labels: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's combined weight, and that of its surest cue. A word weighs as its best cue.
 
-def _labelled_features(rows: pa.StructArray) -> np.ndarray:
-    hashes, owners = _features(rows.field("restored"))
-    first_in_text = ~pd.Index(hashes + owners * GOLDEN.view(np.int64)).duplicated()
-    return (hashes | rows.field("label").to_numpy(False)[owners])[first_in_text]
+    Examples pass their `labels`, and are weighed as if they had been left out of the counts.
+    """
+    hashes, words, owners = _features(restored)
+    places = model.cues.index.get_indexer(hashes)
+    words, (toxic, clean) = words[places >= 0], model.cues.to_numpy()[places[places >= 0]].T
+    if labels is not None:
+        toxic, clean = toxic - labels[owners[words]], clean - ~labels[owners[words]]
+    texts, toxic_words, clean_words = model.totals
+    length = np.bincount(owners, minlength=len(restored))[owners[words]]
+    is_abusive = _logistic(_evidence(toxic, clean, model.totals, np.log) - _SCEPTICISM)
+    added = np.maximum(toxic - clean * toxic_words / clean_words, 0) / texts
+    by_chance = (clean * length + _UNSEEN_COUNT * toxic_words / texts) / clean_words
+
+    by_word, surest = np.zeros(len(owners)), np.zeros(len(restored))
+    np.maximum.at(by_word, words, np.log1p(is_abusive * added / by_chance))
+    np.maximum.at(surest, owners, by_word)
+    # Adding squares keeps many doubtful cues in a long text from outweighing a few sure ones.
+    return np.sqrt(np.bincount(owners, by_word**2, len(restored))), surest
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _examples(labelled: DataFrame, characters: np.ndarray) -> tuple[DataFrame, Totals]:
+    """The `restored` texts with their `label`. Of near copies one stays, or all words were cues."""
+
+    def describe(texts: pa.Array):
+        restored = restore(texts, characters)
+        block = TextBlock(restored)
+        words = block.runs(block.is_alphanumeric())
+        hashes = block.hashes(words)
+        starts, shingles = window_hashes(hashes, words.owners, range(5))
+        family = block.hashes(block.texts())
+        np.minimum.at(family, words.owners[starts], shingles)
+        distinct = block.per_text(words.owners[_is_first_in_text(hashes, words.owners)])
+        return restored, distinct, family.view(np.int64)
+
+    schema = "restored string, words long, family long"
+    families = with_computed(labelled, whole_text(), describe, schema).groupBy("family", "label")
+    first = families.agg(F.min(F.struct("restored", "words")).alias("first"))
+    label, words = F.col("label"), F.col("words")
+    examples, figures = stage_and_measure(
+        first.select(label, "first.*"),
+        toxic_texts=F.count_if(label),
+        toxic_words=F.sum(F.when(label, words)),
+        clean_words=F.sum(F.when(~label, words)),
+    )
+    return examples, Totals(**{name: total or 1 for name, total in figures.items()})
 
 
-def _candidate_cues(examples: DataFrame, toxic: int, total: int, max_cues: int) -> pd.Index:
-    """The features that toxic examples have significantly more often, by the G-test."""
-    if not 0 < toxic < total:
-        return pd.Index([], dtype=np.int64)
-    key, count = F.col("key"), F.col("count")
+def _cues(examples: DataFrame, totals: Totals, max_cues: int) -> pd.DataFrame:
+    """The features that toxic examples have most surely more often, with their counts."""
+
+    def labelled_features(rows: pa.StructArray) -> np.ndarray:
+        hashes, words, owners = _features(rows.field("restored"))
+        labels = rows.field("label").to_numpy(False)
+        return (hashes | labels[owners[words]])[_is_first_in_text(hashes, owners[words])]
+
+    key, count, toxic, clean = map(F.col, ("key", "count", "toxic", "clean"))
+    in_toxic = count * key.bitwiseAND(1)
     features = (
-        count_keys(examples, _labelled_features)
+        count_keys(examples, labelled_features)
         .groupBy(key.bitwiseAND(~1).alias("feature"))
-        .agg(F.sum(count * key.bitwiseAND(1)).alias("hits"), F.sum(count).alias("texts"))
+        .agg(F.sum(in_toxic).alias("toxic"), F.sum(count - in_toxic).alias("clean"))
     )
-    hits, texts, share = F.col("hits"), F.col("texts"), toxic / total
-    cells = [
-        (hits, texts * share),
-        (texts - hits, texts * (1 - share)),
-        (toxic - hits, (total - texts) * share),
-        (total - texts - toxic + hits, (total - texts) * (1 - share)),
-    ]
-    evidence = 2 * sum(F.when(n > 0, n * F.ln(n / expected)).otherwise(0) for n, expected in cells)
-    rated = features.where(hits > texts * share).select("feature", evidence.alias("evidence"))
-    best = rated.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return pd.Index([row.feature for row in best.limit(max_cues).collect()], dtype=np.int64)
-
-
-def _noisy_or(owners: np.ndarray, strengths: np.ndarray, leak: float, count: int) -> np.ndarray:
-    return -np.expm1(np.bincount(owners, np.log1p(-strengths), count) + np.log1p(-leak))
-
-
-def _fit_strengths(labels: np.ndarray, found: pa.ListArray, count: int) -> tuple[np.ndarray, float]:
-    """Expectation maximisation, in which a strong cue explains away its companions."""
-    owners, numbers = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
-    texts = np.bincount(numbers, minlength=count)
-    owners, numbers = owners[labels[owners]], numbers[labels[owners]]
-    strengths, leak = np.bincount(numbers, minlength=count) / (texts + 1), 0.01
-    for _ in range(_ITERATIONS):
-        chances = _noisy_or(owners, strengths[numbers], leak, len(labels))
-        explained = strengths * np.bincount(numbers, 1 / chances[owners], count)
-        strengths = np.maximum(explained - _DISCOUNT, 0) / texts
-        leak = (leak * (1 / chances[labels]).sum() + 0.5) / (len(labels) + 1)
-    return strengths, float(leak)
+    # A clean example has to meet the cues that there would be without it.
+    others = F.greatest(clean - 1, F.lit(0))
+    evidence = _evidence(toxic, others, totals, F.ln)
+    is_commoner = toxic / totals.toxic_words > others / totals.clean_words
+    best = features.where(is_commoner & (evidence >= _MIN_EVIDENCE)).orderBy(-evidence, "feature")
+    return best.limit(max_cues).toArrow().to_pandas().set_index("feature")
+
+
+def _fit_curve(examples: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """The intercept and slope of the labels' log odds by the texts' weights, by Newton's method."""
+
+    def weigh(rows: pa.StructArray):
+        return _weights(rows.field("restored"), model, rows.field("label").to_numpy(False))
+
+    schema = "combined double, surest double"
+    weighed = with_computed(examples, F.struct("restored", "label"), weigh, schema)
+    rows = weighed.select("combined", "surest", "label").toArrow().to_pandas()
+    rows = rows.sort_values(list(rows)).assign(share=1.0)
+    single = rows[rows["label"]].assign(combined=lambda r: r["surest"], share=_SINGLE_CUE_SHARE)
+    weights, _, labels, shares = pd.concat([rows, single]).to_numpy(float).T
+
+    inputs, curve = np.stack((np.ones(len(weights)), weights)), _PRIOR_CURVE
+    for _ in range(50):
+        chances = _logistic(curve @ inputs)
+        pull = inputs @ (shares * (labels - chances)) - _PRIOR_PRECISION * (curve - _PRIOR_CURVE)
+        bend = (inputs * shares * chances * (1 - chances)) @ inputs.T + np.diag(_PRIOR_PRECISION)
+        step = np.linalg.solve(bend, pull)
+        curve = curve + step / max(np.abs(step).max(), 1)
+    return curve
 
 
 def fit_toxicity_model(
@@ -120,47 +201,31 @@ def fit_toxicity_model(
     """Learn spelling from all texts, and up to `max_cues` cues from the `toxic` labels.
 
     The cues come from at most `max_training_rows` labelled documents, chosen by a hash of their
-    ids; copies of a text count once. Null labels and those that contradict each other are left
-    out. Without any label, every text scores 0.5.
+    ids. Null labels and those that contradict each other are left out. Without any label, every
+    text scores 0.5.
     """
     characters = fit_character_model(docs)
     sample = bounded_sample(agreed_labels(labels, "toxic"), max_training_rows, "doc_id")
-    texts = docs.select("doc_id", "text").join(
-        broadcast_if_few(sample, max_training_rows), "doc_id"
-    )
-    examples, figures = stage_and_measure(
-        restore_texts(texts.select("text", "label").distinct(), characters).drop("text"),
-        toxic=F.count_if("label"),
-        total=F.count("*"),
-    )
-    cues = _candidate_cues(examples, figures["toxic"], figures["total"], max_cues)
-
-    def list_cues(restored: pa.Array):
-        owners, numbers = _cues_in(restored, cues)
-        return (list_array(owners, len(restored), numbers),)
-
-    listed = with_computed(examples, F.col("restored"), list_cues, "found array<int>")
-    rows = listed.select("label", "found").toArrow()
-    found = rows["found"].combine_chunks()
-    strengths, leak = _fit_strengths(rows["label"].to_numpy(), found, len(cues))
-    report("toxicity model", **figures, cues=np.count_nonzero(strengths))
-    return ToxicityModel(characters, cues[strengths > 0], strengths[strengths > 0], leak)
+    sample = broadcast_if_few(sample, max_training_rows)
+    examples, totals = _examples(docs.select("doc_id", "text").join(sample, "doc_id"), characters)
+    model = ToxicityModel(characters, _cues(examples, totals, max_cues), totals)
+    report("toxicity model", **totals._asdict(), cues=len(model.cues))
+    return model._replace(curve=_fit_curve(examples, model))
 
 
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Add every `text`'s `score` from 0 to 1, its `n_cues`, and `predicted`, without a shuffle.
+    """Add every `text`'s `score` from 0 to 1, its `cue_weight` and `predicted`, without a shuffle.
 
     `predicted` is 1 from `threshold` up. Only the text counts, and all of it; a null or empty one
-    scores like any other without cues. Repeated rows each get the same result, and columns with
-    these names are replaced.
+    scores like any other without cues. Repeated rows each get the same result, columns with these
+    names are replaced, and an empty table gives an empty one.
     """
 
     def score(texts: pa.Array):
-        owners, numbers = _cues_in(restore(texts, model.characters), model.cues)
-        scores = _noisy_or(owners, model.strengths[numbers], model.leak, len(texts))
-        return scores, np.bincount(owners, minlength=len(texts))
+        weights, _ = _weights(restore(texts, model.characters), model)
+        return _logistic(model.curve[0] + model.curve[1] * weights), weights
 
-    scored = with_computed(docs, whole_text(), score, "score double, n_cues long")
+    scored = with_computed(docs, whole_text(), score, "score double, cue_weight double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

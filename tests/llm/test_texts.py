@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split_words
-from touchline.llm import frames
+from touchline.llm import counting, frames
 from touchline.llm.arrays import bytes_of
 from touchline.llm.counting import count_cells
 from touchline.llm.texts import TextBlock
@@ -41,8 +41,10 @@ def test_blocks_are_bounded_but_never_cut_a_text():
     assert pa.concat_arrays(blocks) == texts and len(blocks[0]) == 1 and max(map(len, blocks)) <= 4
 
 
-def test_counts_cover_all_texts_of_all_tasks(spark):
-    texts = [*ODD_TEXTS, *(prose(seed) for seed in range(30)), "z" * 70_000]
+@pytest.mark.parametrize("max_task_count", [1_000, 2**32 - 1])
+def test_counts_cover_all_texts_of_all_tasks(spark, monkeypatch, max_task_count):
+    monkeypatch.setattr(counting, "_MAX_TASK_COUNT", max_task_count)
+    texts = [*ODD_TEXTS, *(prose(seed) for seed in range(30)), *["z" * 700_000] * 2]
     counts = count_cells(
         documents(spark, texts), lambda block: bytes_of(block)[0] * np.int64(9), 2_300
     )

@@ -14,7 +14,9 @@ from touchline.llm.frames import map_partitions, whole_text
 
 _PAGE_CELLS = 1_024
 _PAGE_SCHEMA = "page int, counts binary"
-_PENDING_KEYS = 4_000_000
+_PENDING_KEYS = 2_000_000
+# A task hands its table over before any of its 32-bit counts could overflow.
+_MAX_TASK_COUNT = 2**32 - 1
 
 
 def _packed(pages: dict[int, np.ndarray]) -> tuple[list[int], list[bytes]]:
@@ -46,11 +48,19 @@ def count_cells(
     """
     shape = (-(-size // _PAGE_CELLS), _PAGE_CELLS)
 
+    def used_pages(table: np.ndarray):
+        return _packed({int(page): table[page] for page in np.flatnonzero(table.any(axis=1))})
+
     def count(blocks):
-        table = np.zeros(shape, np.int64)
+        table, total = np.zeros(shape, np.uint32), 0
         for block in blocks:
-            np.add.at(table.ravel(), cells_of(block.field("text")).ravel(), 1)
-        yield _packed({int(page): table[page] for page in np.flatnonzero(table.any(axis=1))})
+            cells = cells_of(block.field("text")).ravel()
+            if total + len(cells) > _MAX_TASK_COUNT:
+                yield used_pages(table)
+                table, total = np.zeros_like(table), 0
+            np.add.at(table.ravel(), cells, np.uint32(1))
+            total += len(cells)
+        yield used_pages(table)
 
     partial = map_partitions(docs.select(whole_text().alias("text")), count, _PAGE_SCHEMA)
     summed = map_partitions(partial.repartition("page"), _sum_pages, _PAGE_SCHEMA).toArrow()

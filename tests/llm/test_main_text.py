@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import html
 import math
+import re
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, read_rows
 from touchline.llm.main_text import Tally, composite_density, extract_main_text, main_text
 
 BLOCKS = [prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
@@ -37,13 +39,32 @@ CHATTER = "".join(f"<div><p>{prose(n, 150)}</p></div>" for n in range(10, 16))
         f"{'<br><br>'.join(BLOCKS)}<td>Buy</table>",
         f"<title>Tab</title><h1>Title</h1>{''.join(f'<P><b>{block}<br>' for block in BLOCKS)}",
         f'<article class="post has-comments tag-social"><h2>Title</h2>{STORY}</article>',
+        f"<ul>{LINKS * 3}</ul><div>{prose(7, 30)}</div><div><h1>Title</h1>{STORY}</div>"
+        f"<div>{prose(8, 30)}</div>",
     ],
-    ids="elements classes links density talk wrapper table unclosed states".split(),
+    ids="elements classes links density talk wrapper table unclosed states notices".split(),
 )
 def test_only_the_article_is_left(page):
     assert main_text(page) == TITLED
 
 
+def test_a_lead_between_the_headline_and_the_densest_part_stays():
+    page = f"<ul>{LINKS}</ul><h1>Title</h1><p>{prose(9, 50)}</p><div>{STORY}</div>"
+    assert main_text(page) == "\n".join(["Title", prose(9, 50), *BLOCKS])
+
+
+def test_density_alone_finds_the_sample_articles(small_sample_dir):
+    pages, exact = [row["html"] for row in read_rows(small_sample_dir, "pages")], 0
+    for page in pages:
+        blocks = re.split("</?(?:p|h1|br)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        article = "\n".join(filter(None, texts))
+        assert main_text(page) == article
+        unmarked = re.sub(r'(?:nav|article|footer|div class="\w+")>', "div>", page)
+        exact += main_text(unmarked) == article
+    assert exact >= 0.9 * len(pages)
+
+
 def test_a_second_dense_part_reaches_the_threshold():
     more = [prose(20, 80), prose(21, 70)]
     page = f"<div>{STORY}</div><div><ul>{LINKS}</ul></div>"

@@ -29,6 +29,8 @@ _FURNITURE_WORDS = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-comments" or "tag-social" tells what an element has, not what it is.
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
 @dataclass
@@ -103,10 +105,11 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
         if not node.attributes and node.tag not in _FURNITURE_TAGS:
             return False
         names = " ".join(node.attributes.get(key, "") for key in ("class", "id", "role"))
-        marks = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_PART.findall(names)))
+        parts = _NAME_PART.findall(_STATE_NAME.sub("", names))
+        marks = _FURNITURE_WORDS.intersection(map(str.lower, parts))
         marks |= _FURNITURE_TAGS & {node.tag}
         own = tallies[node]
-        # A wrapper such as <div class="with-sidebar"> is marked too, but has the article inside.
+        # A wrapper such as <div class="sidebar-left"> is marked too, but has the article inside.
         wraps_story = own.has_main or own.has_title and 2 * own.chars > tallies[nodes[0]].chars
         if marks == {"header"}:
             return not (own.has_main or own.has_title and node in in_story)
@@ -139,28 +142,41 @@ def _dense_subtrees(nodes: list[Node], tallies: dict[Node, Tally]) -> tuple[Node
 
 
 def _story(nodes: list[Node], tallies: dict[Node, Tally], densest: Node) -> Node | None:
-    """The article or main element around the densest node, or the one that fills most of it."""
-    around = (node for node in _path_to_body(densest) if node.tag == "article")
-    filling = (
-        node
-        for node in nodes
-        if node.tag in ("article", "main")
-        and node.parent is densest
-        and (tallies[node].has_title or 2 * tallies[node].chars > tallies[densest].chars)
-    )
-    return next(around, None) or max(filling, key=lambda node: tallies[node].chars, default=None)
+    """The article around the densest node, or else the part of the page that has its headline."""
+
+    def prose(node: Node) -> int:
+        return tallies[node].chars - tallies[node].link_chars
+
+    def is_story(node: Node) -> bool:
+        fills_densest = node.parent is densest and 2 * prose(node) > prose(densest)
+        signs = node.tag in ("article", "main"), tallies[node].has_title, fills_densest
+        return sum(signs) > 1 and node.tag != "h1"
+
+    around = dict.fromkeys(_path_to_body(densest))
+    article = next((node for node in around if node.tag == "article"), None)
+    others = (node for node in nodes if node not in around and is_story(node))
+    return article or max(others, key=prose, default=None)
+
+
+def _content_roots(nodes: list[Node], tallies: dict[Node, Tally]) -> tuple[Node, set[Node]]:
+    """The densest node, and the roots of the subtrees that make up the article."""
+    densest, dense = _dense_subtrees(nodes, tallies)
+    if story := _story(nodes, tallies, densest):
+        return densest, {story}
+    # A headline is short, and so never dense: the last one before the content belongs to it.
+    before = [] if tallies[densest].has_title else nodes[: nodes.index(densest)]
+    headlines = [place for place, node in enumerate(before) if node.tag == "h1"]
+    lead = before[headlines[-1] :] if headlines else []
+    # Anywhere else, a dense block that stands alone is a notice or an advert.
+    several = {node for node in dense if tallies[node].tags - tallies[node].links > 1}
+    return densest, {densest, *lead[:1], *dense.intersection(lead), *several}
 
 
 def main_text(page: str) -> str:
     """The blocks of a page's article in page order, one to a line."""
     nodes = _without_furniture(parse(page))
     tallies = _tallies(nodes)
-    densest, roots = _dense_subtrees(nodes, tallies)
-    if story := _story(nodes, tallies, densest):
-        roots = {story}
-    # A headline is short, and so never dense: the last one before the content belongs to it.
-    if not any(tallies[root].has_title for root in roots):
-        roots.update([node for node in nodes[: nodes.index(densest)] if node.tag == "h1"][-1:])
+    densest, roots = _content_roots(nodes, tallies)
     content, holders = _with_descendants(nodes, roots), set(_path_to_body(densest))
 
     def is_link_list(node: Node) -> bool:
@@ -176,7 +192,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is empty if the page is null, empty or has no article. Pages of any length and depth
     are read whole, and of equally dense parts the first leads. Repeated rows each get the same
-    result, and columns with these names are replaced.
+    result, columns with these names are replaced, and an empty table gives an empty one.
     """
 
     def extract(block: pa.Array):

@@ -42,11 +42,11 @@ from touchline.reporting import report
 from touchline.workspace import stage, stage_and_measure
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85
-# An index is refused if a pair right at the threshold is likelier than this to exceed its radius.
+MIN_PERCENT = 80
+# How likely a pair right at the threshold may be to get signatures beyond the index's radius.
 MAX_MISS_CHANCE = 1e-4
 
-_PARITY_BITS = 2_048
+_MAX_CHUNKS, _PARITY_BITS = 40, 2_048
 _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 16
 
 
@@ -73,13 +73,19 @@ def miss_chance(index: MultiIndex, similarity: float) -> float:
     """The chance that two sets this similar get signatures further apart than the radius."""
     length = index.symbols
     return sum(
-        math.comb(length, distance) * (1 - similarity) ** distance * similarity ** (
-            length - distance
-        )
-        for distance in range(index.radius + 1, length + 1)
+        math.comb(length, equal) * similarity**equal * (1 - similarity) ** (length - equal)
+        for equal in range(length - index.radius)
     )
 
 
+def index_for(min_percent: int, max_miss_chance: float = MAX_MISS_CHANCE) -> MultiIndex:
+    """The smallest index that is sure enough at a threshold. Wider chunks have emptier buckets."""
+    for width, chunks in itertools.product(range(6, 1, -1), range(1, _MAX_CHUNKS + 1)):
+        if miss_chance(MultiIndex(chunks, width), min_percent / 100) <= max_miss_chance:
+            return MultiIndex(chunks, width)
+    raise ValueError(f"Any index of up to {_MAX_CHUNKS} chunks would miss pairs at {min_percent}%")
+
+
 def _sketch(texts: pa.Array, index: MultiIndex) -> tuple:
     """Each set's size, a 128-bit digest, its signature, and the parities of its hash buckets."""
     hashes, offsets = shingle_sets(texts)
@@ -158,8 +164,8 @@ def _linked_sets(
 ) -> DataFrame:
     """The `node` and `component` of each of the distinct `sets` that is linked to another."""
     members = shared_buckets(sets, index)
-    suspects = sets.join(members.select("node").distinct(), "node", "semi")
-    suspects, figures = stage_and_measure(suspects, count=F.count("*"))
+    nodes, figures = stage_and_measure(members.select("node").distinct(), count=F.count("*"))
+    suspects = stage(sets.join(broadcast_if_few(nodes, figures["count"]), "node", "semi"))
     texts = _texts_of(docs, suspects, figures["count"])
     signatures = suspects.select("node", "signature", "parity", "size")
     screen = _parity_screen(min_percent)
@@ -182,9 +188,10 @@ def _linked_sets(
 
 
 def _components(
-    docs: DataFrame, min_percent: int, index: MultiIndex, tile_members: int
+    docs: DataFrame, min_percent: int, index: MultiIndex | None, tile_members: int
 ) -> DataFrame:
     """Every row's `document` key, the `size` of its set, and the label of its `component`."""
+    index = index or index_for(min_percent)
     if miss_chance(index, min_percent / 100) > MAX_MISS_CHANCE:
         raise ValueError(f"A radius of {index.radius} would miss pairs at {min_percent}%")
     sketched = with_computed(
@@ -211,14 +218,14 @@ def _components(
 def near_duplicate_groups(
     docs: DataFrame,
     min_percent: int = MIN_PERCENT,
-    index: MultiIndex = MultiIndex(),
+    index: MultiIndex | None = None,
     tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
     """Every row's `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
 
     Documents are linked if their shared shingles are `min_percent` or more of all their shingles.
-    `component_id` is the lowest id that links lead to, and the document with that id is kept. With
-    the default index, a pair right at 85% is missed with a chance below one in a million.
+    `component_id` is the lowest id that links lead to, and the document with that id is kept.
+    The default `index` is `index_for` the threshold; `miss_chance` tells what it can overlook.
 
     A null or blank text has no shingles and no links, and long texts are compared whole. Repeated
     rows each get the same result. Rows that share only their id are judged apart. A row without
@@ -237,7 +244,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, min_percent: int = MIN_PERCENT, index: MultiIndex = MultiIndex()
+    docs: DataFrame, min_percent: int = MIN_PERCENT, index: MultiIndex | None = None
 ) -> DataFrame:
     """Exactly one row of each group that `near_duplicate_groups` finds, with all its columns.
 

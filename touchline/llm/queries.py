@@ -21,7 +21,7 @@ from touchline.llm.decontamination import flag_contaminated
 from touchline.llm.frames import with_computed
 from touchline.llm.line_dedup import remove_repeated_chunks
 from touchline.llm.main_text import extract_main_text
-from touchline.llm.near_duplicates import near_duplicate_groups
+from touchline.llm.near_duplicates import index_for, near_duplicate_groups
 from touchline.llm.pii import find_personal_data, fit_pii_model
 from touchline.llm.pii_patterns import KINDS
 from touchline.llm.quality import fit_log_ratios, judge_quality
@@ -55,16 +55,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near copies, and whether it is the one to keep."""
-    return near_duplicate_groups(_texts(spark, data_dir))
+    """Every document's group of copies that are 85% alike, and whether it is the one to keep."""
+    return near_duplicate_groups(_texts(spark, data_dir), 85, index_for(85, max_miss_chance=1e-6))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text's probability by context mixing and by unigrams. A tenth is held out."""
     docs, held_out = _texts(spark, data_dir), in_fold(0, folds=10)
-    mixer, unigrams = fit_mixing_model(docs.where(~held_out)), fit_unigram_model(
-        docs.where(~held_out)
-    )
+    training = docs.where(~held_out)
+    mixer, unigrams = fit_mixing_model(training), fit_unigram_model(training)
     return unigram_scores(score_texts(docs, mixer), unigrams).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -89,9 +88,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ","
-        )
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     docs = _texts(spark, data_dir)
     return find_personal_data(docs, fit_pii_model(docs)).select(
@@ -105,13 +103,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, with which items, and in how many words."""
     flagged = flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    matched = F.aggregate("overlaps.matched_words", F.lit(0).cast("long"), lambda a, b: a + b)
     return flagged.select(
         "doc_id",
         "contaminated",
         F.size("overlaps").cast("long").alias("n_items"),
-        F.aggregate("overlaps.matched_words", F.lit(0).cast("long"), lambda a, b: a + b).alias(
-            "matched_words"
-        ),
+        matched.alias("matched_words"),
         F.to_json("overlaps").alias("overlaps"),
     )
 

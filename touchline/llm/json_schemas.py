@@ -6,6 +6,8 @@ additionalProperties and items, and the schemas true and false. Others are ignor
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,21 +47,18 @@ def _own_violations(node: Column) -> Column:
         return F.try_variant_get(node.schema, f"$.{name}", kind)
 
     text = F.to_json(node.value)
-    types = F.create_map(
-        *[F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair]
-    )
+    types = F.create_map(*map(F.lit, chain.from_iterable(_TYPE_BY_FIRST_CHARACTER.items())))
     kind = F.coalesce(types[F.substring(text, 1, 1)], F.lit("number"))
     number = F.when(kind == "number", text.try_cast("double"))
     length = F.when(kind == "string", F.length(node.value.cast("string")))
     one_type = F.when(keyword("type", "string").isNotNull(), F.array(keyword("type", "string")))
     wanted = F.coalesce(keyword("type", "array<string>"), one_type)
     actual = F.array(kind, F.when(number % 1 == 0, "integer").otherwise(kind))
+    is_listed = F.exists(keyword("enum", _ARRAY), lambda choice: F.to_json(choice) == text)
     broken = {
         "is not allowed": F.to_json(node.schema) == "false",
         "has the wrong type": ~F.arrays_overlap(wanted, actual),
-        "is not among the choices": ~F.exists(
-            keyword("enum", _ARRAY), lambda c: F.to_json(c) == text
-        ),
+        "is not among the choices": ~is_listed,
         "is too small": number < keyword("minimum", "double"),
         "is too large": number > keyword("maximum", "double"),
         "is too short": length < keyword("minLength", "long"),
@@ -67,10 +66,9 @@ def _own_violations(node: Column) -> Column:
     }
     present = F.map_keys(F.try_variant_get(node.value, "$", _OBJECT))
     missing = F.coalesce(F.array_except(keyword("required", "array<string>"), present), F.array())
+    named = [F.when(is_so, F.concat(node.path, F.lit(f" {how}"))) for how, is_so in broken.items()]
     return F.concat(
-        F.array(
-            *[F.when(is_so, F.concat(node.path, F.lit(f" {n}"))) for n, is_so in broken.items()]
-        ),
+        F.array(*named),
         F.transform(missing, lambda name: F.format_string("%s.%s is missing", node.path, name)),
     )
 

@@ -93,9 +93,8 @@ def _call_index(messages: DataFrame) -> DataFrame:
 
     logged = _place(F.lit(False), F.col("called_in"), F.array().cast("array<string>"))
     places = _topological_places(calls.select(*_CALL_KEY, logged.alias("place")), needs)
-    unmet = needs.where(F.col("calls").isNull()).groupBy(*_CALL_KEY).agg(
-        F.count("*").alias("unmet")
-    )
+    dangling = needs.where(F.col("calls").isNull())
+    unmet = dangling.groupBy(*_CALL_KEY).agg(F.count("*").alias("unmet"))
     return stage(_by_call(_by_call(calls, places), unmet))
 
 
@@ -167,6 +166,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, max_depth: int = MAX_
         step=F.zeroifnull(place.step),
         kind=F.col("kind"),
         call_id=F.col("call_id"),
+        logged_in=F.col("turn"),
         json=F.to_json(fields),
         problems=F.transform(problems, lambda problem: F.concat_ws(": ", "call_id", problem)),
     ).union(
@@ -176,6 +176,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame, max_depth: int = MAX_
             step=F.lit(0),
             kind=F.col("kind"),
             call_id=F.lit(None).cast("string"),
+            logged_in=F.col("turn"),
             json=F.to_json(F.struct(content, "role")),
             problems=F.array().cast("array<string>"),
         )
@@ -215,7 +216,7 @@ def format_conversations(
     `n_messages` and `n_calls` count the part's messages. Its `problems` name every call or result
     that does not link up or meet its schema, and it is `valid` without any. Such messages stay.
 
-    Repeated rows count once, and messages that tie are ordered by call id and then by their JSON.
+    Repeated rows count once, and messages that tie go by call id, logged turn and then their JSON.
     Null fields are left out, null arguments are `{}`, a null turn comes last, and all rows with a
     null `conv_id` are one conversation. A call or result without an id links to nothing. Texts are
     never cut. Absent columns count as null, others are ignored, and no rows give no rows.

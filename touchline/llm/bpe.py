@@ -180,8 +180,8 @@ def encode_texts(
     """Add the `token_ids` of every `text`, and their number `n_tokens`, without a shuffle.
 
     There are no special tokens. A null or empty text has no tokens, and a text or a single word
-    of any length is encoded whole. Repeated rows each get the same result, and columns with these
-    names are replaced.
+    of any length is encoded whole. Repeated rows each get the same result, columns with these
+    names are replaced, and an empty table gives an empty one.
     """
     classes = character_classes()
 

@@ -185,7 +185,7 @@ def flag_contaminated(
     every mask, like a null or empty one, is no evidence and matches nothing; nor does a null or
     empty document. An item's null id is reported as null. Long texts are searched whole. Repeated
     items count once, and repeated documents each get the same result. With an empty benchmark all
-    documents are clean. Columns with these names are replaced.
+    documents are clean, and no documents give no rows. Columns with these names are replaced.
     """
     found = unused_name()
     flagged = with_findings(docs, benchmark_overlaps(docs, benchmark, family), found)

@@ -128,7 +128,7 @@ def find_personal_data(docs: DataFrame, weights: crf.Weights) -> DataFrame:
     name, number and secret outside of those; a tie between its labels goes to "none".
 
     A null or empty text has no spans, and a long one is searched whole. Repeated rows each get
-    the same result. Nothing is shuffled.
+    the same result, and an empty table gives an empty one. Nothing is shuffled.
     """
     return with_computed(
         docs, whole_text(), lambda texts: (personal_spans(texts, weights),), f"spans {SPANS_TYPE}"

@@ -24,9 +24,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop what is null, empty, too short, too repetitive, or unlike good text."""
     docs = docs.select(*DOCUMENT_COLUMNS)
     trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(docs, fit_log_ratios(docs, trusted)).where("kept").select(
-        *DOCUMENT_COLUMNS
-    )
+    judged = judge_quality(docs, fit_log_ratios(docs, trusted))
+    return judged.where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,24 +33,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     `n_chars` follows the shortened text. A text that is null or empty to begin with stays so.
     """
-    cut, untouched = remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS)), F.col(
-        "removed_lines"
-    ) == 0
+    cut = remove_repeated_chunks(docs.select(*DOCUMENT_COLUMNS))
+    untouched = F.col("removed_lines") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     left = cut.where(untouched | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates. Null and empty texts are in no group."""
+    """Keep one row of each group of texts that are 80% alike. Null and empty ones all stay."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none."""
-    flagged = flag_contaminated(
-        docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark")
-    )
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    flagged = flag_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
     return flagged.where(~F.col("contaminated")).select(*DOCUMENT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ BLOCK_BYTES = 1 << 19
 # A table of fixed-width keys is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 # What a row weighs beside its text, and an element of a list, so that every block is bounded.
 _ROW_BYTES, _ELEMENT_BYTES = 256, 8
 
@@ -61,6 +62,15 @@ def in_blocks(batches: Iterable[pa.Array], block_bytes: int = BLOCK_BYTES) -> It
             yield batch[rows]
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes that go to Python at once, unless the session has a limit of its own.
+
+    A batch is held several times over outside the heap, and 10,000 texts make a very large one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
@@ -80,6 +90,7 @@ def with_computed(
 
     Only `source` goes to Python; the other columns stay in the JVM, and are pruned as usual.
     """
+    _use_small_batches(frame.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -101,6 +112,7 @@ def map_partitions(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows that `produce` yields, column by column, for the blocks of each partition."""
+    _use_small_batches(frame.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def produce_batches(batches):

@@ -62,10 +62,8 @@ class Folder:
 
     def move(self, relative: str, destination: str) -> None:
         """Give a file or folder a new path, at which nothing may exist yet."""
-        new_path = self._hadoop_path(destination)
-        if self._system.exists(new_path) or not self._system.rename(
-            self._resolve(relative), new_path
-        ):
+        old_path, new_path = self._resolve(relative), self._hadoop_path(destination)
+        if self._system.exists(new_path) or not self._system.rename(old_path, new_path):
             raise OSError(f"Could not move {self.path}/{relative} to {destination}")
 
     @contextmanager

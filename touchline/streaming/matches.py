@@ -61,9 +61,8 @@ def keep_match_data(
         if target.has_batch(LIVE_MATCH_DATA, batch_id):
             return
         dated = batch.dropna(subset=["game_date"])
-        first_day, last_day = dated.agg(
-            *[end("game_date").cast("string") for end in (F.min, F.max)]
-        ).first()
+        ends = [end("game_date").cast("string") for end in (F.min, F.max)]
+        first_day, last_day = dated.agg(*ends).first()
         logged = logged_before(target, MATCH_ARRIVALS, batch, batch_id)
         recent = logged.where(F.col("game_date").between(first_day, last_day))
         games = dated.select(*GAME_KEY).distinct()

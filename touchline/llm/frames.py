@@ -123,6 +123,12 @@ def map_partitions(
     return frame.mapInArrow(produce_batches, schema)
 
 
+def stage_and_count(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Stage `frame`, and count its rows in the same pass."""
+    staged, figures = stage_and_measure(frame, count=F.count("*"))
+    return staged, figures["count"]
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Let a join with `count` narrow rows leave the texts where they are, if the rows are few."""
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import expand, to_matrix
-from touchline.llm.frames import broadcast_if_few, map_partitions
-from touchline.workspace import stage, stage_and_measure
+from touchline.llm.frames import broadcast_if_few, map_partitions, stage_and_count
+from touchline.workspace import stage
 
 # A bucket is compared in tiles of about this many members a side, which go to different tasks.
 TILE_MEMBERS = 2_048
@@ -58,8 +58,12 @@ class MultiIndex:
         """The type of a symbol."""
         return np.dtype(f"<u{self.bits // 8}")
 
+    def coarse(self) -> MultiIndex:
+        """A few short, exact chunks of the same signatures, of which near copies share some."""
+        return MultiIndex(min(self.chunks, 8), min(self.width, 4), 0, self.bits)
 
-def _bucket_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
+
+def _bucket_keys(signatures: DataFrame, index: MultiIndex, *kept: str) -> DataFrame:
     size = index.dtype.itemsize
     chunks = [
         F.substring("signature", chunk * index.width * size + 1, index.width * size)
@@ -73,44 +77,72 @@ def _bucket_keys(signatures: DataFrame, index: MultiIndex) -> DataFrame:
         return F.xxhash64("number", *map(F.lit, errors), blanked)
 
     keys = F.array(*map(key, combinations(range(index.width), index.errors)))
-    chunked = signatures.select("node", F.posexplode(F.array(*chunks)).alias("number", "chunk"))
-    return chunked.select(F.explode(keys).alias("bucket"), "node")
+    chunked = signatures.select(*kept, F.posexplode(F.array(*chunks)).alias("number", "chunk"))
+    return chunked.select(F.explode(keys).alias("bucket"), *kept)
+
+
+def crowded_buckets(signatures: DataFrame, index: MultiIndex, min_members: int) -> DataFrame | None:
+    """The members of the buckets with `min_members` or more, as in `shared_buckets`, if any."""
+    keys = _bucket_keys(signatures, index, "node")
+    crowded = keys.groupBy("bucket").count().where(F.col("count") >= min_members)
+    crowded, count = stage_and_count(crowded.select("bucket"))
+    members = keys.join(broadcast_if_few(crowded, count), "bucket", "semi")
+    return stage(members.withColumn("visits", F.lit(False))) if count else None
 
 
 def shared_buckets(signatures: DataFrame, index: MultiIndex) -> DataFrame:
-    """Each `bucket` of several members, with a row for each `node` in it.
+    """Each `bucket` of several members, with a row for each `node` that is in it or `visits` it.
 
-    `signatures` has a distinct `node` and a binary `signature`, and is read twice. Close
+    `signatures` has a distinct `node` and a binary `signature`, and is read several times. Close
     signatures share many buckets; of those with the very same members, one is kept.
+
+    Close nodes of one group may be given the same number in a column `pool`, higher for larger
+    pools. A pool is a bucket too. Its members leave every bucket that has no higher pool, and the
+    others there visit the pool instead. So a crowd meets a stranger once, and not once per bucket.
     """
-    keys = _bucket_keys(signatures, index)
-    crowded = keys.groupBy("bucket").count().where("count > 1").select("bucket")
-    crowded, figures = stage_and_measure(crowded, count=F.count("*"))
-    members = stage(keys.join(broadcast_if_few(crowded, figures["count"]), "bucket", "semi"))
+    pool, host = F.col("pool"), F.col("host")
+    if "pool" not in signatures.columns:
+        signatures = signatures.withColumn("pool", F.lit(None).cast("long"))
+    keys = _bucket_keys(signatures, index, "node", "pool")
+    sizes = keys.groupBy("bucket").agg(F.max(pool).alias("host"), F.count("*").alias("count"))
+    shared, count = stage_and_count(sizes.where("count > 1").drop("count"))
+    members = keys.join(broadcast_if_few(shared, count), "bucket")
+    members = stage(members.where(pool.isNull() | (pool != host)).drop("pool"))
+
     rosters = members.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("roster"))
-    distinct = rosters.groupBy("roster").agg(F.min("bucket").alias("bucket")).select("bucket")
-    return stage(members.join(stage(distinct), "bucket", "semi"))
+    distinct = stage(rosters.groupBy("roster").agg(F.min("bucket").alias("bucket")).drop("roster"))
+    staying = members.join(distinct, "bucket", "semi").select("bucket", "node", F.lit(False))
+    pooled = signatures.where(pool.isNotNull()).select(pool, "node", F.lit(False))
+    visiting = members.where(host.isNotNull()).select(host, "node", F.lit(True)).distinct()
+    return stage(staying.union(pooled).union(visiting).toDF("bucket", "node", "visits"))
 
 
 def _tiles(members: DataFrame, tile_members: int, diagonal: bool) -> DataFrame:
     """Send every member of a bucket with several groups to the tiles that it is compared in.
 
-    A tile compares one block of the members that ask with one block of all members. Nobody in a
-    bucket's largest group needs to ask, so a huge group and a few strangers cost linear work.
+    A tile compares one block of the members that ask with one block of those that answer, as all
+    but visitors do. Nobody in the largest group that answers needs to ask, so a huge group and a
+    few strangers cost linear work.
     """
-    sizes = members.groupBy("bucket", "group").count()
-    largest = F.max(F.struct("count", "group")).alias("largest")
-    buckets = sizes.groupBy("bucket").agg(F.sum("count").alias("total"), largest)
-    strangers = F.col("total") - F.col("largest.count")
-    mixed = members.join(stage(buckets.where(strangers > 0)), "bucket")
-
-    columns = F.ceil(F.col("total") / tile_members)
-    rows = columns if diagonal else F.ceil(strangers / tile_members)
+    answers = ~F.col("visits")
+    sizes = members.groupBy("bucket", "group").agg(
+        F.count_if(answers).alias("answering"), F.count("*").alias("count")
+    )
+    largest = F.max(F.struct("answering", "count", "group"))
+    buckets = sizes.groupBy("bucket").agg(
+        F.sum("answering").alias("answering"),
+        (F.sum("count") - largest["count"]).alias("asking"),
+        largest["group"].alias("largest"),
+    )
+    mixed = members.join(stage(buckets.where("asking > 0")), "bucket")
+
+    columns = F.ceil(F.col("answering") / tile_members)
+    rows = columns if diagonal else F.ceil(F.col("asking") / tile_members)
     row, column = (F.pmod(F.xxhash64("bucket", "node"), blocks) for blocks in (rows, columns))
-    asks = F.col("group") != F.col("largest.group")
-    down = F.sequence(column, rows * columns - 1, columns)
-    across = F.sequence(row * columns, row * columns + columns - 1)
-    everywhere = F.when(asks, F.array_union(down, across)).otherwise(down)
+    asks = F.col("group") != F.col("largest")
+    down = F.when(answers, F.sequence(column, rows * columns - 1, columns))
+    across = F.when(asks, F.sequence(row * columns, row * columns + columns - 1))
+    everywhere = F.coalesce(F.array_union(down, across), down, across)
     own = F.array(row * columns + column)
     return mixed.withColumn("tile", F.explode(own if diagonal else everywhere)).select(
         "bucket",
@@ -118,7 +150,7 @@ def _tiles(members: DataFrame, tile_members: int, diagonal: bool) -> DataFrame:
         "node",
         "group",
         (asks & (F.floor(F.col("tile") / columns) == row)).alias("asks"),
-        (F.col("tile") % columns == column).alias("answers"),
+        (answers & (F.col("tile") % columns == column)).alias("answers"),
     )
 
 

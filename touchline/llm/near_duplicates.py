@@ -4,9 +4,10 @@ Each set gets a b-bit MinHash signature (Li and König, 2010), whose symbols dif
 another set with probability 1 - Jaccard. A Hamming join of the signatures proposes pairs, and only
 a comparison of the two full sets links them.
 
-A group of n near copies has about n² links, of which n - 1 suffice. So the join runs in rounds that
-ask only for pairs not yet connected, a few per document at first and then more, until a round has
-listed them all. No number of copies or candidates is ever cut off.
+A group of n near copies has about n² links, of which n - 1 suffice. So a coarse join first links
+each member of a crowd to a few others. The full join then runs in rounds that ask only for pairs
+not yet connected, more per document each time, until a round has listed them all. No number of
+copies or candidates is ever cut off.
 """
 
 from __future__ import annotations
@@ -31,12 +32,20 @@ from touchline.llm.components import components_of, relabel
 from touchline.llm.frames import (
     broadcast_if_few,
     document_key,
+    stage_and_count,
     unused_name,
     whole_text,
     with_computed,
     with_findings,
 )
-from touchline.llm.hamming import TILE_MEMBERS, MultiIndex, Screen, close_pairs, shared_buckets
+from touchline.llm.hamming import (
+    TILE_MEMBERS,
+    MultiIndex,
+    Screen,
+    close_pairs,
+    crowded_buckets,
+    shared_buckets,
+)
 from touchline.llm.texts import TextBlock
 from touchline.reporting import report
 from touchline.workspace import stage, stage_and_measure
@@ -48,6 +57,7 @@ MAX_MISS_CHANCE = 1e-4
 
 _MAX_CHUNKS, _PARITY_BITS = 40, 2_048
 _FIRST_PARTNERS, _PARTNER_GROWTH = 4, 16
+_CROWD_MEMBERS, _CROWD_TILE = 12, 128
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -153,29 +163,47 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, min_percent: int) -> DataFram
     return stage(judged.where("similar").select("node", "partner"))
 
 
-def _texts_of(docs: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+def _suspects(docs: DataFrame, sets: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sketches and the texts of the sets that are members of some bucket."""
+    nodes, count = stage_and_count(members.select("node").distinct())
+    suspects = stage(sets.join(broadcast_if_few(nodes, count), "node", "semi"))
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    wanted = texts.join(broadcast_if_few(nodes.select("document", "node"), count), "document")
-    return stage(wanted.select("node", "text").distinct())
+    wanted = texts.join(broadcast_if_few(suspects.select("document", "node"), count), "document")
+    sketches = suspects.select("node", "signature", "parity", "size")
+    return sketches, stage(wanted.select("node", "text").distinct())
+
+
+def _with_pools(sets: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """Give a `pool` to sets that are linked and share a symbol, which keeps long chains apart."""
+    label = F.xxhash64("component", F.substring("signature", 1, 2)).alias("label")
+    labelled = stage(sketches.join(components, "node").select("node", label))
+    pool = F.shiftleft(F.log2(F.count("*")).cast("long"), 56) + F.shiftrightunsigned("label", 8)
+    pools = stage(labelled.groupBy("label").agg(pool.alias("pool")))
+    pooled, count = stage_and_count(labelled.join(pools, "label").drop("label"))
+    return sets.join(broadcast_if_few(pooled, count), "node", "left")
 
 
 def _linked_sets(
     docs: DataFrame, sets: DataFrame, min_percent: int, index: MultiIndex, tile_members: int
 ) -> DataFrame:
     """The `node` and `component` of each of the distinct `sets` that is linked to another."""
-    members = shared_buckets(sets, index)
-    nodes, figures = stage_and_measure(members.select("node").distinct(), count=F.count("*"))
-    suspects = stage(sets.join(broadcast_if_few(nodes, figures["count"]), "node", "semi"))
-    texts = _texts_of(docs, suspects, figures["count"])
-    signatures = suspects.select("node", "signature", "parity", "size")
     screen = _parity_screen(min_percent)
-
-    components = links = sets.sparkSession.createDataFrame([], "node long, partner long")
-    for number in itertools.count():
+    components = links = sets.select("node", F.col("node").alias("partner")).limit(0)
+    if (crowds := crowded_buckets(sets, index.coarse(), _CROWD_MEMBERS)) is not None:
+        sketches, texts = _suspects(docs, sets, crowds)
+        alone, tile = crowds.withColumn("group", F.col("node")), min(tile_members, _CROWD_TILE)
+        pairs = close_pairs(alone, sketches, index, _FIRST_PARTNERS, screen, tile, diagonal=True)
+        links = _confirmed(stage(pairs), texts, min_percent)
+        components = components_of(links)
+        sets = _with_pools(sets, sketches, components)
+
+    members = shared_buckets(sets, index).withColumn("group", F.col("node"))
+    sketches, texts = _suspects(docs, sets, members)
+    for number in itertools.count(1):
         limit = _FIRST_PARTNERS * _PARTNER_GROWTH**number
-        grouped = relabel(members.withColumn("group", F.col("node")), "group", components)
+        grouped = relabel(members, "group", components)
         pairs, figures = stage_and_measure(
-            close_pairs(grouped, signatures, index, limit, screen, tile_members, number == 0),
+            close_pairs(grouped, sketches, index, limit, screen, tile_members),
             pairs=F.count("*"),
             most_partners=F.zeroifnull(F.max("rank")),
         )
@@ -183,7 +211,7 @@ def _linked_sets(
         if figures["pairs"]:
             links = links.union(_confirmed(pairs, texts, min_percent))
             components = components_of(links)
-        if number and figures["most_partners"] < limit:
+        if figures["most_partners"] < limit:
             return components
 
 
@@ -207,8 +235,8 @@ def _components(
     several = F.when(F.count("*") > 1, F.min("node")).alias("original")
     originals = stage(filled.groupBy("digest").agg(several).dropna())
     copies = filled.join(originals, "digest").where("node != original")
-    copies, figures = stage_and_measure(copies.select("node", "original"), count=F.count("*"))
-    sets = filled.join(broadcast_if_few(copies, figures["count"]), "node", "anti")
+    copies, count = stage_and_count(copies.select("node", "original"))
+    sets = filled.join(broadcast_if_few(copies, count), "node", "anti")
 
     rows = sketches.select("document", "size", F.col("node").alias("component"))
     linked = _linked_sets(docs, sets, min_percent, index, tile_members)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import graphlib
+import itertools
 import json
 import random
 
@@ -167,6 +168,20 @@ def test_a_long_conversation_is_split_into_parts_in_topological_order(spark, too
     assert not sorter.is_active() and all(row.valid for row in rows)
 
 
+def test_long_chains_and_circles_take_few_rounds(spark, tools, reported):
+    ids = random.Random(3).sample([f"c{n}" for n in range(200)], 200)
+    links = list(enumerate(itertools.pairwise(ids)))
+    log = [call(1, 0, ids[0]), call(2, 999, ids[0]), call(3, 0, ids[0], [ids[-1]])]
+    log += [call(1, 0, name, [needed]) for _, (needed, name) in links]
+    log += [call(c, turn, name, [needed]) for c in (2, 3) for turn, (needed, name) in links]
+    in_one_turn, with_late_start, circle = formatted(spark, tools, log)
+    for row in (in_one_turn, with_late_start):
+        assert [message["call_id"] for message in json.loads(row.json)["messages"]] == ids
+        assert not any("circular" in problem for problem in row.problems)
+    assert {f"{name}: circular dependency" for name in ids} <= set(circle.problems)
+    assert reported("tool calls")["rounds"] <= 11
+
+
 def test_a_table_without_rows_or_tool_columns(spark, tools):
     plain = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert format_conversations(plain, tools.limit(0)).collect() == []

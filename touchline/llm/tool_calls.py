@@ -7,12 +7,15 @@ result of the call `call_id`. Any other row that names a `tool` is a call, and t
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.json_schemas import MAX_DEPTH, schema_violations
 from touchline.operators.groups import split_by_group_size
 from touchline.operators.lookups import lookup
+from touchline.reporting import report
 from touchline.workspace import stage, stage_and_measure
 
 MESSAGE_TYPES = {
@@ -43,44 +46,59 @@ def _by_call(frame: DataFrame, calls: DataFrame, call_id: str = "call_id", how:
     return lookup(frame, calls.hint("shuffle_hash"), keys, how, nulls_match=["conv_id"])
 
 
-def _place(circular: Column, turn: Column, chain: Column) -> Column:
-    """Where a call goes: in `turn`, after the `chain` of calls there that it waits for."""
-    step = F.size(chain).alias("step")
-    return F.struct(circular.alias("circular"), turn.alias("turn"), step, chain.alias("chain"))
+def _place(circular: Column, turn: Column, step: Column) -> Column:
+    """Where a call goes: in `turn`, behind a chain of `step` calls there that it waits for."""
+    return F.struct(circular.alias("circular"), turn.alias("turn"), step.alias("step"))
+
 
+def _path(links: Column, needed: Column) -> Column:
+    """A chain of so many `links` that leads from a call back to a `needed` one."""
+    return F.struct(links.cast("long").alias("links"), needed.alias("needed"))
 
-def _topological_places(places: DataFrame, needs: DataFrame) -> DataFrame:
+
+def _topological_places(calls: DataFrame, needs: DataFrame) -> DataFrame:
     """Move every call behind all that it needs, by relaxing longest paths.
 
-    Each round follows only the calls that have just moved, and calls in later turns need not move
-    at all, so the rounds are as many as the longest chain of calls that were logged out of order.
-    A call that turns up in its own chain is on a circle, and so are all that wait for it.
+    Each call also jumps along the longest chain that it knows, which doubles that chain in every
+    round. So a log that is in order takes one round, and a chain of n calls about log2(n). A chain
+    that returns to its start, or has more links than any conversation, goes round a circle.
     """
-    moved, count = places, None
-    while count != 0:
-        before = F.col("place")
-        chain = F.array_append(before.chain, F.col("needed"))
-        behind = F.when(
-            before.circular | F.array_contains(chain, F.col("call_id")),
-            _place(F.lit(True), F.lit(_LAST_TURN), F.array().cast("array<string>")),
-        ).otherwise(_place(F.lit(False), before.turn, chain))
-        offers = _by_call(needs, moved.select(*_CALL_KEY, "place"), "needed", "inner")
-        both = places.select(*_CALL_KEY, "place").unionByName(
-            offers.select(*_CALL_KEY, behind.alias("offer")), allowMissingColumns=True
+    most_links = needs.groupBy("conv_id").count().agg(F.max("count")).first()[0]
+    theirs, further = F.col("place"), F.col("chain")
+    links = F.col("links") + further.links
+    is_circular = theirs.circular | (further.needed == F.col("call_id")) | (links > most_links)
+    nowhere = _place(F.lit(True), F.lit(_LAST_TURN), F.lit(0))
+    behind = _place(F.lit(False), theirs.turn, theirs.step + F.col("links"))
+    logged = _place(F.lit(False), F.col("called_in"), F.lit(0).cast("long"))
+    places = calls.select(*_CALL_KEY, logged, _path(F.lit(0), F.col("call_id")))
+    places = places.toDF(*_CALL_KEY, "place", "chain")
+
+    for rounds in itertools.count(1):
+        jumps = places.where("chain.links > 1").select(*_CALL_KEY, "chain.*")
+        steps = jumps.union(needs.select(*_CALL_KEY, F.lit(1), "needed"))
+        offers = _by_call(steps, places, "needed", "inner").select(
+            *_CALL_KEY,
+            F.when(is_circular, nowhere).otherwise(behind).alias("offer"),
+            F.when(~is_circular, _path(links, further.needed)).alias("chain"),
         )
+        both = places.unionByName(offers, allowMissingColumns=True)
         old, new = F.max("place"), F.max("offer")
         relaxed = both.groupBy(*_CALL_KEY).agg(
-            F.greatest(old, new).alias("place"), (new > old).alias("moved")
+            F.greatest(old, new).alias("place"),
+            F.max("chain").alias("chain"),
+            (new > old).alias("moved"),
         )
-        places, figures = stage_and_measure(relaxed, moved=F.count_if("moved"))
-        moved, count = places.where("moved"), figures["moved"]
-    return places.drop("moved")
+        relaxed, figures = stage_and_measure(relaxed, moved=F.count_if("moved"))
+        places = relaxed.drop("moved")
+        if not figures["moved"]:
+            report("tool calls", rounds=rounds)
+            return places.drop("chain")
 
 
-def _call_index(messages: DataFrame) -> DataFrame:
+def _call_index(uses: DataFrame) -> DataFrame:
     """One row per call id, with its tool, its `place`, and its `calls` and `results`."""
     is_call = F.col("kind") == _CALL
-    uses = messages.where((F.col("kind") != _SPEECH) & F.col("call_id").isNotNull())
+    uses = uses.where(F.col("call_id").isNotNull())
     counted = uses.groupBy(*_CALL_KEY).agg(
         F.count_if(is_call).alias("calls"),
         F.count_if(~is_call).alias("results"),
@@ -89,13 +107,9 @@ def _call_index(messages: DataFrame) -> DataFrame:
     )
     calls = stage(counted.where("calls > 0"))
     needs = uses.where(is_call).select(*_CALL_KEY, F.explode("depends_on").alias("needed"))
-    needs = stage(_by_call(needs, calls.select(*_CALL_KEY, "calls"), "needed"))
-
-    logged = _place(F.lit(False), F.col("called_in"), F.array().cast("array<string>"))
-    places = _topological_places(calls.select(*_CALL_KEY, logged.alias("place")), needs)
-    dangling = needs.where(F.col("calls").isNull())
+    dangling = _by_call(needs, calls.select(*_CALL_KEY), "needed", "anti")
     unmet = dangling.groupBy(*_CALL_KEY).agg(F.count("*").alias("unmet"))
-    return stage(_by_call(_by_call(calls, places), unmet))
+    return stage(_by_call(_by_call(calls, _topological_places(calls, needs)), unmet))
 
 
 def _normalised(messages: DataFrame) -> DataFrame:

@@ -18,30 +18,41 @@ def lines(seed, count):
     return [prose((seed, n), 8) for n in range(count)]
 
 
-def test_a_passage_is_cut_out_wherever_it_is_shifted_to(spark):
-    texts = ["\n".join([*lines(n, n), *PASSAGE, *lines(-n - 1, 3)]) for n in range(8)]
+def test_a_passage_of_seven_lines_or_more_goes_whole_wherever_it_stands(spark):
+    texts, expected = [], []
+    for number, size in enumerate([7] * 30 + [8, 11, 40]):
+        passage = lines(("shared", number), size)
+        for shift in range(8):
+            before, after = lines((number, shift), shift), lines((number, -shift - 1), shift % 5)
+            texts.append("\n".join(before + passage + after))
+            expected.append(("\n".join(before + after), size) if shift else (texts[-1], 0))
     rows = by_id(remove_repeated_chunks(documents(spark, texts)))
-    assert rows[0].text == texts[0] and rows[0].removed_lines == 0
-    for n in range(1, 8):
-        left = rows[n].text.split("\n")
-        assert [line for line in left if line not in PASSAGE] == [*lines(n, n), *lines(-n - 1, 3)]
-        assert not set(left) & set(PASSAGE[6:-6])
-        assert rows[n].removed_lines == n + 43 - len(left)
+    assert [rows[n][1:] for n in range(len(texts))] == expected
+
+
+def removed_by_a_walk(texts, chunks):
+    split = [dict(enumerate((text or "").split("\n"))) for text in texts]
+    originals, gone = {}, set()
+    for (doc_id, _), first, last, before, after, _ in sorted(chunks):
+        own = split[doc_id]
+        content = tuple(own[n] for n in range(first, last + 1))
+        source, start = originals.setdefault(content, (doc_id, first))
+        if (source, start) != (doc_id, first):
+            for outwards in (range(first, last + after + 1), range(first, first - before - 1, -1)):
+                for n in outwards:
+                    if own[n] != split[source].get(n - first + start):
+                        break
+                    gone.add((doc_id, n))
+    return gone
 
 
 def test_removal_equals_a_walk_over_all_chunks_even_if_all_hashes_collide(spark, monkeypatch):
     dice = random.Random(5)
     stock = [*PASSAGE[:4], "é🙂", "", " ", prose("paragraph", 60)]
-    texts = [
-        *ODD_TEXTS, *("\n".join(dice.choices(stock, k=dice.randrange(12))) for _ in range(150))
-    ]
+    mixed = ("\n".join(dice.choices(stock, k=dice.randrange(12))) for _ in range(150))
+    texts = [*ODD_TEXTS, *mixed]
     docs = documents(spark, texts)
-    seen, gone = set(), set()
-    for chunk in sorted(line_chunks(docs).collect()):
-        numbers, doc_id = range(chunk.first_line, chunk.last_line + 1), chunk.document.doc_id
-        content = tuple(texts[doc_id].split("\n")[n] for n in numbers)
-        gone.update((doc_id, n) for n in numbers if content in seen)
-        seen.add(content)
+    gone = removed_by_a_walk(texts, line_chunks(docs).collect())
 
     monkeypatch.setattr(
         line_dedup, "line_chunks", lambda *a: line_chunks(*a).withColumn("hash", F.lit(0))
@@ -50,9 +61,8 @@ def test_removal_equals_a_walk_over_all_chunks_even_if_all_hashes_collide(spark,
     for doc_id, text in enumerate(texts):
         left = [line for n, line in enumerate((text or "").split("\n")) if (doc_id, n) not in gone]
         assert rows[doc_id].text == (text and "\n".join(left))
-    assert gone and set(stock) <= {
-        line for row in rows.values() for line in (row.text or "").split("\n")
-    }
+    surviving = {line for row in rows.values() for line in (row.text or "").split("\n")}
+    assert gone and set(stock) <= surviving
 
 
 def test_a_lone_line_goes_only_if_it_is_a_paragraph(spark):

@@ -1,18 +1,19 @@
 """Remove the runs of lines that a corpus repeats, keeping the first copy of each.
 
-Texts are cut into chunks where a rolling hash over their lines' hashes has a local minimum
-(Bjørner, Blass and Gurevich, 2010). A cut depends only on the four lines around it, so a passage is
-cut at the same places wherever it stands. Hashes only nominate chunks; equal bytes remove them.
+A hash rolls over the hashes of a text's lines, and of any three lines in a row, the one where it is
+lowest is a boundary (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A chunk runs from one
+boundary line to the next. So a passage has the same chunks wherever it stands, and seven lines are
+sure to hold one. Hashes only nominate chunks; equal bytes remove them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import expand, starts_run, window_hashes
+from touchline.llm.arrays import expand, offsets_of, starts_run, window_hashes
 from touchline.llm.frames import (
     document_key,
     map_partitions,
@@ -22,23 +23,26 @@ from touchline.llm.frames import (
     with_findings,
 )
 from touchline.llm.texts import TextBlock
+from touchline.operators.lookups import lookup
 from touchline.workspace import stage
 
 # A line with more words than this is a paragraph that was not wrapped, and a chunk in itself.
 PARAGRAPH_WORDS = 50
 
-_ROLLING_LINES = 2
+# No passage reaches further than _WINDOW_LINES beyond its outermost chunks.
+_ROLLING_LINES, _WINDOW_LINES = 2, 3
+_SPAN = ("document", "first_line", "last_line")
 
 
-def _chunk_starts(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The lines that open a chunk. Chunks have three lines on average, and two at least."""
-    starts, rolling = window_hashes(hashes, owners, range(_ROLLING_LINES))
-    # Between texts the hash is 0, so that no cut falls right after a first line or before a last.
-    before_line = np.zeros(len(hashes) + 1, np.uint64)
-    before_line[starts + 1] = rolling
-    opens = starts_run(owners)
-    opens[1:] |= (before_line[1:-1] < before_line[:-2]) & (before_line[1:-1] < before_line[2:])
-    return np.flatnonzero(opens)
+def _boundaries(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The lines where a window's rolling hash is lowest, and the first and last of each text."""
+    lines, rolling = window_hashes(hashes, owners, range(_ROLLING_LINES))
+    windows, _ = window_hashes(rolling, owners[lines], range(_WINDOW_LINES))
+    lowest = windows + rolling[windows[:, None] + np.arange(_WINDOW_LINES)].argmin(axis=1)
+    opens_text = starts_run(owners)
+    is_boundary = opens_text | np.roll(opens_text, -1)
+    is_boundary[lines[lowest]] = True
+    return np.flatnonzero(is_boundary)
 
 
 def _chunks(rows: pa.StructArray, paragraph_words: int) -> tuple:
@@ -50,66 +54,124 @@ def _chunks(rows: pa.StructArray, paragraph_words: int) -> tuple:
     lines, numbers, word_counts = lines.take(filled), numbers[filled], word_counts[filled]
 
     hashes = block.hashes(lines)
-    firsts = _chunk_starts(hashes, lines.owners)
-    lasts = np.append(firsts, len(hashes))[1:] - 1
-    several, paragraphs = lasts > firsts, np.flatnonzero(word_counts > paragraph_words)
-    sums = np.concatenate((np.add.reduceat(hashes, firsts)[several], hashes[paragraphs]))
-    firsts, lasts = (np.concatenate((ends[several], paragraphs)) for ends in (firsts, lasts))
-    owners, starts = lines.owners[firsts], lines.starts[firsts]
+    boundaries = _boundaries(hashes, lines.owners)
+    closing = np.flatnonzero(~starts_run(lines.owners[boundaries]))
+    paragraphs = np.flatnonzero(word_counts > paragraph_words)
+    firsts, lasts = (np.append(boundaries[ends], paragraphs) for ends in (closing - 1, closing))
+    owners, bounds = lines.owners[firsts], offsets_of(block.per_text(lines.owners))
+    sums = np.cumsum(hashes)
     return (
         rows.field("document").take(owners),
         numbers[firsts],
         numbers[lasts],
-        starts - block.offsets[owners],
-        lines.ends[lasts] - starts,
-        sums.view(np.int64),
+        numbers[firsts] - numbers[np.maximum(firsts - _WINDOW_LINES, bounds[owners])],
+        numbers[np.minimum(lasts + _WINDOW_LINES, bounds[owners + 1] - 1)] - numbers[lasts],
+        (sums[lasts] - sums[firsts] + hashes[firsts]).view(np.int64),
     )
 
 
 def line_chunks(docs: DataFrame, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """Every chunk of several lines, and every paragraph, with its place and a `hash`.
+    """Every chunk and paragraph, with its lines, its margins `before` and `after`, and a `hash`.
 
-    Lines are numbered from 0, and `start` and `length` are in bytes. Lines without a word play no
-    part in cutting or hashing, but belong to the chunk that surrounds them.
+    Lines are numbered from 0. Those without a word play no part in cutting or hashing, but belong
+    to the chunk or margin that surrounds them.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     return map_partitions(
         texts,
         lambda blocks: (_chunks(rows, paragraph_words) for rows in blocks),
         f"document {dict(texts.dtypes)['document']}, "
-        "first_line int, last_line int, start int, length int, hash long",
+        "first_line int, last_line int, before int, after int, hash long",
+    )
+
+
+def _contents(rows: pa.StructArray) -> tuple:
+    documents, texts, spans = rows.flatten()
+    contents = []
+    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+        lines = text.split("\n")
+        parts = (lines[span["first_line"] : span["last_line"] + 1] for span in own)
+        contents += ["\n".join(part) if part else None for part in parts]
+    owners, _ = expand(spans.value_lengths().to_numpy())
+    return documents.take(owners), *spans.flatten().flatten(), contents
+
+
+def _with_content(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the `content` of each span of lines, or null if it lies beyond the end of its text."""
+    marked = with_findings(docs.select("doc_id", "text"), spans, "spans").dropna(subset="spans")
+    return map_partitions(
+        marked.select(document_key(), whole_text(), "spans"),
+        lambda blocks: map(_contents, blocks),
+        ", ".join(map(" ".join, [*spans.dtypes, ("content", "string")])),
     )
 
 
 def repeated_chunks(docs: DataFrame, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """The `document`, `first_line` and `last_line` of each chunk whose bytes came earlier.
+    """The chunks whose bytes came earlier, each with the first of them as its `original`.
 
     Earlier is by `doc_id` and then by line. Only chunks whose hash is repeated have their bytes
-    shuffled. Both aggregates are staged, so that adaptive execution can split the joins with them
-    at a chunk that very many documents share.
+    shuffled, and adaptive execution can split the joins at one that very many documents share.
     """
     chunks = stage(line_chunks(docs, paragraph_words))
-    repeated = stage(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    suspects = chunks.join(repeated, "hash", "semi").drop("hash")
-    contents = (
-        with_findings(docs.select("doc_id", "text"), suspects, "suspects")
-        .where(F.col("suspects").isNotNull())
-        .select(document_key(), whole_text().cast("binary"), "suspects")
-        .toDF("document", "bytes", "suspects")
-        .select("document", "bytes", F.inline("suspects"))
-        .select(
-            F.struct("document", "first_line", "last_line").alias("place"),
-            F.substring("bytes", F.col("start") + 1, F.col("length")).alias("content"),
-        )
+    repeated = chunks.groupBy("hash").count().where("count > 1")
+    suspects = lookup(chunks, repeated, ["hash"], "semi").drop("hash")
+    place = F.struct(*suspects.columns).alias("place")
+    contents = _with_content(docs, suspects).select(place, "content")
+    originals = contents.groupBy("content").agg(F.min("place").alias("original"))
+    copies = lookup(contents, originals, ["content"], "inner").where("place != original")
+    return stage(copies.select("place.*", "original").distinct())
+
+
+def _span(document: Column, first_line: Column, size: Column) -> Column:
+    parts = document, first_line, first_line + size - 1
+    return F.struct(*[part.alias(name) for part, name in zip(parts, _SPAN)])
+
+
+def _open_margins(copies: DataFrame) -> DataFrame:
+    """The margins that stick out of a run of repeated chunks, beside those of the originals."""
+    first, last, leads, original = map(F.col, ("first_line", "last_line", "leads", "original"))
+    in_text = Window.partitionBy("document").orderBy(first, last)
+    covered = F.max(last).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.when(covered.isNull() | (first > covered + 1), first)
+    sides = (
+        copies.withColumn("run_start", opens_run)
+        .withColumn("run_start", F.max("run_start").over(in_text))
+        .withColumn("run_end", F.max(last).over(Window.partitionBy("document", "run_start")))
+        .withColumn("leads", F.explode(F.lit([True, False])))
     )
-    originals = stage(contents.groupBy("content").agg(F.min("place").alias("original")))
-    return contents.join(originals, "content").where("place != original").select("place.*")
+    size = F.when(leads, F.least("before", original.first_line)).otherwise(F.col("after"))
+
+    def margin(chunk: Column) -> Column:
+        start = F.when(leads, chunk.first_line - size).otherwise(chunk.last_line + 1)
+        return _span(chunk.document, start, size)
+
+    margins = sides.withColumns({"ours": margin(F.struct(*_SPAN)), "theirs": margin(original)})
+    sticking_out = margins.where("ours.first_line < run_start OR ours.last_line > run_end")
+    return stage(sticking_out.select("leads", "ours", "theirs"))
+
+
+def _repeated_margins(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The lines beside repeated chunks, as far as they equal those beside the originals."""
+    margins = _open_margins(copies)
+    excerpts = _with_content(docs, margins.select(F.inline(F.array("ours", "theirs"))))
+    excerpts = stage(excerpts.select(F.struct(*_SPAN).alias("span"), "content").distinct())
+    for side in ("ours", "theirs"):
+        margins = lookup(margins, excerpts.toDF(side, f"content_{side}"), [side], "inner")
+
+    leads, ours, size = map(F.col, ("leads", "ours", "size"))
+    lines = (F.split(f"content_{side}", "\n") for side in ("ours", "theirs"))
+    outwards = (F.when(leads, F.reverse(some)).otherwise(some) for some in lines)
+    equal = F.zip_with(*outwards, lambda one, other: one.eqNullSafe(other))
+    shared = F.array_position(F.array_append(equal, False), False).cast("int") - 1
+    start = F.when(leads, ours.last_line + 1 - size).otherwise(ours.first_line)
+    measured = margins.withColumn("size", shared).where(size > 0)
+    return measured.select(_span(ours.document, start, size).alias("span")).select("span.*")
 
 
 def _without_lines(rows: pa.StructArray) -> tuple[list, list]:
     texts, removed = [], []
-    for text, chunks in zip(*(column.to_pylist() for column in rows.flatten())):
-        gone = {n for c in chunks or () for n in range(c["first_line"], c["last_line"] + 1)}
+    for text, spans in zip(*(column.to_pylist() for column in rows.flatten())):
+        gone = {n for s in spans or () for n in range(s["first_line"], s["last_line"] + 1)}
         texts.append("\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone))
         removed.append(len(gone))
     return texts, removed
@@ -118,18 +180,21 @@ def _without_lines(rows: pa.StructArray) -> tuple[list, list]:
 def remove_repeated_chunks(docs: DataFrame, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
     """Every row, with repeated chunks cut from its `text` and the number of `removed_lines`.
 
+    A chunk takes along the lines beside it that its first copy has too, so a passage goes whole.
     The copy in the lowest `doc_id` stays, a null id counting lowest, and within a text the first.
-    So every distinct line with a word survives somewhere. A short line that is repeated on its own
-    stays, as does a passage inside a line. An exact copy of a text of several lines is left blank.
+    So every distinct line survives somewhere. A short line that is repeated on its own stays, as
+    does a passage inside a line. An exact copy of a text of several lines is left blank.
 
     Null and empty texts stay as they are, and long ones are chunked whole. Repeated rows are one
     document: they do not remove each other. Other columns are kept, `removed_lines` is replaced,
     and an empty table gives an empty one.
     """
-    chunks, shortened = unused_name(), unused_name()
-    marked = with_findings(docs, repeated_chunks(docs, paragraph_words), chunks)
-    is_cut = F.col(chunks).isNotNull()
-    source = F.struct(F.when(is_cut, whole_text()).otherwise("").alias("text"), chunks)
+    copies = repeated_chunks(docs, paragraph_words)
+    spans, shortened = unused_name(), unused_name()
+    repeated = copies.select(*_SPAN).union(_repeated_margins(docs, copies))
+    marked = with_findings(docs, repeated, spans)
+    is_cut = F.col(spans).isNotNull()
+    source = F.struct(F.when(is_cut, whole_text()).otherwise("").alias("text"), spans)
     cut = with_computed(marked, source, _without_lines, f"{shortened} string, removed_lines long")
     text = F.when(is_cut, F.col(shortened)).otherwise(F.col("text"))
-    return cut.withColumn("text", text).drop(chunks, shortened)
+    return cut.withColumn("text", text).drop(spans, shortened)

@@ -48,6 +48,29 @@ def test_only_the_article_is_left(page):
     assert main_text(page) == TITLED
 
 
+SIGNED = "".join(f"<div><div>reader {n} says</div><p>{prose(n, 150)}</p></div>" for n in range(6))
+TEASERS = "".join(f'<div><a href="/{n}">Read on</a><p>{prose(n, 40)}</p></div>' for n in range(6))
+NOTICE = f"<div><p>{prose(7, 20)}</p><p>{prose(8, 20)}</p></div>"
+HALVES = ["".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[:2], BLOCKS[2:])]
+
+
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<div><div><h1>Title</h1>{STORY}</div><div>{SIGNED}</div></div>",
+        f"<div><h1>Title</h1>{STORY}<div><h3>More</h3>{TEASERS}</div></div>",
+        f"<article><h1>Title</h1>{STORY}<div><h3>6 comments</h3>{CHATTER}</div></article>",
+        f"<div><h1>Site</h1><ul>{LINKS}</ul></div>{NOTICE}<div><h2>Title</h2>{STORY}</div>{NOTICE}",
+        f'<ul>{LINKS}</ul><div class="a"><h1>Title</h1>{HALVES[0]}</div><div class="b">Buy</div>'
+        f'<div class="a">{HALVES[1]}</div>{NOTICE}',
+        f"<div><h1>Title</h1>{''.join(f'<div><p>{block}</p></div>' for block in BLOCKS)}</div>",
+    ],
+    ids="comments teasers inside masthead split wrapped".split(),
+)
+def test_unmarked_parts_are_left_out_however_dense(body):
+    assert main_text(f"<title>Title - Site</title>{body}") == TITLED
+
+
 def test_a_lead_between_the_headline_and_the_densest_part_stays():
     page = f"<ul>{LINKS}</ul><h1>Title</h1><p>{prose(9, 50)}</p><div>{STORY}</div>"
     assert main_text(page) == "\n".join(["Title", prose(9, 50), *BLOCKS])

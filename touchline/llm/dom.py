@@ -140,7 +140,7 @@ def parse(page: str) -> list[Node]:
     """The visible nodes of a page in document order, the body first, in time linear in its size.
 
     A run of text ends at a block's edge or a line break. Its character references are decoded,
-    its white space is single spaces, and it is trimmed.
+    its white space is single spaces, and it is trimmed. The page's title is the body's attribute.
     """
     builder, position = _TreeBuilder(), 0
     while markup := _MARKUP.search(page, position):
@@ -154,6 +154,9 @@ def parse(page: str) -> list[Node]:
             builder.start(tag, markup[3])
         elif not markup[3].endswith("/"):
             position = _RAW_TEXT_END[tag].search(page, position).start()
+            if tag == "title":
+                title = " ".join(_decoded(page[markup.end() : position]).split())
+                builder.nodes[0].attributes.setdefault("title", title)
     builder.text(page[position:])
     builder.finish()
     return builder.nodes

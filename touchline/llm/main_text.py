@@ -1,9 +1,10 @@
 """Extract a web page's article by composite text density.
 
 The method is that of Sun, Song and Liao, "DOM Based Content Extraction via Text Density" (2011):
-prose has many characters per tag and few of them in links. It differs in trusting what a page says
-of itself: parts marked as menus, adverts or comments are pruned first, and an `article` element
-around the densest part bounds the result.
+prose has many characters per tag and few of them in links. So the article is the subtree whose
+children's densities have the highest sum, and the lowest density on its path to the body is the
+threshold for the parts around it. Comments and notices can be just as dense. They are told apart by
+what a page says of itself: its marked parts, its headline, and its lists of signed entries.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import dropwhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,15 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-comments" or "tag-social" tells what an element has, not what it is.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
+# Elements that lay a page out, and say nothing about their text.
+_BOXES = frozenset("article center div main section td tr".split())
+_HEADINGS = ("h1", "h2", "h3", "h4")
+_THREAD_HEADING = re.compile(r"(?i)[\d ]*(reader )?(comments?|replies)[\d ():]*")
+# The name and date over a comment, or the title of a teaser, have at most this many characters.
+_BYLINE_CHARS = 60
+# What the density sum of a thread or a mere wrapper counts for.
+_DISCOUNT = 0.05
+
 
 @dataclass
 class Tally:
@@ -43,23 +54,33 @@ class Tally:
     links: int = 0
     has_title: bool = False
     has_main: bool = False
+    runs: int = 0
+    first_run: Node | None = None
+    children: list[Node] = field(default_factory=list)
     density: float = 0.0
     density_sum: float = 0.0
 
 
-def _tallies(nodes: list[Node]) -> dict[Node, Tally]:
+Tallies = dict[Node, Tally]
+
+
+def _tallies(nodes: list[Node]) -> Tallies:
     tallies = {
         n: Tally(len(n.text), n.link_chars, n.links, n.links, n.tag == "h1", n.tag == "main")
         for n in nodes
     }
     for node in reversed(nodes[1:]):
         own, above = tallies[node], tallies[node.parent]
+        if node.text:
+            own.runs, own.first_run = 1, node
         above.chars += own.chars
         above.link_chars += own.link_chars
         above.tags += own.tags + bool(node.tag)
         above.links += own.links
         above.has_title |= own.has_title
         above.has_main |= own.has_main
+        above.runs += own.runs
+        above.first_run = own.first_run or above.first_run
     return tallies
 
 
@@ -118,66 +139,134 @@ def _without_furniture(nodes: list[Node]) -> list[Node]:
     return _without(nodes, is_furniture)
 
 
-def _dense_subtrees(nodes: list[Node], tallies: dict[Node, Tally]) -> tuple[Node, set[Node]]:
-    """The node whose children's densities have the highest sum, and the roots of all content.
+def _densities(nodes: list[Node]) -> Tallies:
+    """The tallies with every node's density, its children that have text, and their sum."""
+    tallies = _tallies(nodes)
+    for node, own in tallies.items():
+        own.density = composite_density(own, tallies[nodes[0]])
+        if node.parent and own.chars:
+            tallies[node.parent].density_sum += own.density
+            tallies[node.parent].children.append(node)
+    return tallies
+
+
+def _look(node: Node) -> tuple[str, str | None]:
+    return node.tag, node.attributes.get("class")
+
+
+def _is_thread(node: Node, tallies: Tallies) -> bool:
+    """Whether a node is a list of comments or teasers: entries that each open with a byline."""
+
+    def is_entry(child: Node) -> bool:
+        opening = tallies[child].first_run
+        is_byline = opening.parent.tag in ("div", "li") or opening.links > 0
+        return tallies[child].runs > 1 and is_byline and len(opening.text) <= _BYLINE_CHARS
+
+    children = tallies[node].children
+    if len(children) < 2:
+        return False
+    if children[0].tag in _HEADINGS[1:]:
+        if _THREAD_HEADING.fullmatch(tallies[node].first_run.text):
+            return True
+        children = children[1:]
+    return len(children) > 1 and all(map(is_entry, children))
+
+
+def _headline(nodes: list[Node], tallies: Tallies) -> Node | None:
+    """The longest heading that the page's title quotes, or else the `h1` amid the most prose."""
+    title = nodes[0].attributes.get("title", "")
+
+    def merit(heading: Node) -> tuple[int, float]:
+        text = tallies[heading].first_run.text
+        is_quoted = 3 * len(text) > len(title) and text in title
+        return len(text) * is_quoted, tallies[heading.parent].density_sum
 
-    The threshold is the lowest density between that node and the body. Going down from the body,
-    every node that reaches it contributes the highest-sum node of its subtree.
+    headings = (n for n in nodes if n.tag in _HEADINGS and tallies[n].chars)
+    return max((n for n in headings if n.tag == "h1" or merit(n)[0]), key=merit, default=None)
+
+
+def _densest(nodes: list[Node], tallies: Tallies, headline: Node | None) -> Node:
+    """The node whose children's densities have the highest sum, or the block that it fills.
+
+    It lies in the headline's `article`, or at least does not end before the headline. The sum is
+    discounted inside a thread, and for a mere wrapper, which owes little of it to paragraphs.
     """
-    best = {node: node for node in nodes}
-    for node in reversed(nodes):
+    around = list(_path_to_body(headline))
+    article = [n for n in around if n.tag == "article" and tallies[n].runs > 1][:1]
+    later = {*around[1:], *nodes[nodes.index(headline) + 1 :]} if headline else set(nodes)
+    scope = _with_descendants(nodes, set(article)) or later
+    threads = _with_descendants(nodes, {n for n in nodes if _is_thread(n, tallies)} - set(around))
+
+    def merit(node: Node) -> float:
         own = tallies[node]
-        own.density = composite_density(own, tallies[nodes[0]])
-        if own.density_sum > tallies[best[node]].density_sum:
-            best[node] = node
-        if parent := node.parent:
-            tallies[parent].density_sum += own.density
-            rival = best[parent]
-            if rival is parent or tallies[best[node]].density_sum >= tallies[rival].density_sum:
-                best[parent] = best[node]
-    densest = best[nodes[0]]
-    threshold = min(tallies[node].density for node in _path_to_body(densest))
-    reached = _without(nodes, lambda node: tallies[node].density < threshold)
-    return densest, {best[node] for node in reached}
-
-
-def _story(nodes: list[Node], tallies: dict[Node, Tally], densest: Node) -> Node | None:
-    """The article around the densest node, or else the part of the page that has its headline."""
-
-    def prose(node: Node) -> int:
-        return tallies[node].chars - tallies[node].link_chars
-
-    def is_story(node: Node) -> bool:
-        fills_densest = node.parent is densest and 2 * prose(node) > prose(densest)
-        signs = node.tag in ("article", "main"), tallies[node].has_title, fills_densest
-        return sum(signs) > 1 and node.tag != "h1"
-
-    around = dict.fromkeys(_path_to_body(densest))
-    article = next((node for node in around if node.tag == "article"), None)
-    others = (node for node in nodes if node not in around and is_story(node))
-    return article or max(others, key=prose, default=None)
-
-
-def _content_roots(nodes: list[Node], tallies: dict[Node, Tally]) -> tuple[Node, set[Node]]:
-    """The densest node, and the roots of the subtrees that make up the article."""
-    densest, dense = _dense_subtrees(nodes, tallies)
-    if story := _story(nodes, tallies, densest):
-        return densest, {story}
-    # A headline is short, and so never dense: the last one before the content belongs to it.
-    before = [] if tallies[densest].has_title else nodes[: nodes.index(densest)]
-    headlines = [place for place, node in enumerate(before) if node.tag == "h1"]
-    lead = before[headlines[-1] :] if headlines else []
-    # Anywhere else, a dense block that stands alone is a notice or an advert.
-    several = {node for node in dense if tallies[node].tags - tallies[node].links > 1}
-    return densest, {densest, *lead[:1], *dense.intersection(lead), *several}
+        paragraphs = sum(tallies[n].density for n in own.children if tallies[n].runs == 1)
+        is_prose = node not in threads and 2 * paragraphs > own.density_sum
+        return own.density_sum * (1 if is_prose else _DISCOUNT)
+
+    densest = max((node for node in nodes if node in scope), key=merit)
+    while densest.parent and tallies[densest].runs < 2 and densest.tag not in _BOXES:
+        densest = densest.parent
+    return densest
+
+
+def _is_sequel(part: Node, of: Node, threshold: float, tallies: Tallies) -> bool:
+    """Whether a part looks like another and reaches the threshold.
+
+    Boxes without a class all look alike, so they need several blocks and a third of its sum too.
+    """
+    own, is_bare = tallies[part], _look(part) in (("div", None), ("td", None))
+    is_peer = own.runs > 1 and 3 * own.density_sum >= tallies[of].density_sum
+    return _look(part) == _look(of) and own.density >= threshold and (is_peer or not is_bare)
+
+
+def _content_roots(densest: Node, headline: Node | None, tallies: Tallies) -> list[Node]:
+    """The subtrees that make up the article, among which there may still be threads.
+
+    Unless an `article` element bounds it, it is framed by the smallest node around the headline and
+    the densest one. Some parts of that frame surely belong; those between them stay if they reach
+    the threshold, and so do sequels to the frame.
+    """
+    path, titled = dict.fromkeys(_path_to_body(densest)), set(_path_to_body(headline))
+    if article := next((node for node in path if node.tag == "article"), None):
+        is_near = headline and headline.parent in path
+        return tallies[article].children + ([headline] if is_near else [])
+    threshold = min(tallies[node].density for node in path)
+    frame = next((node for node in path if node in titled), densest.parent or densest)
+    parts = tallies[frame].children
+    is_uniform = len(set(map(_look, parts))) == 1 and not tallies[frame].links
+    is_enclosed = frame.tag == "main" or bool(frame.parent and (headline or is_uniform))
+    if headline and not is_enclosed:
+        parts = list(dropwhile(lambda part: part not in titled, parts))
+    main = max(parts, key=lambda n: (n in path, n not in titled, tallies[n].density), default=None)
+
+    def is_sure(part: Node) -> bool:
+        if part in path or part in titled:
+            return True
+        if part.tag not in _BOXES:
+            return bool(headline) or is_enclosed or frame is densest
+        fits = not tallies[part].links and (tallies[part].runs > 1 or _look(part) == _look(main))
+        return is_enclosed and fits or _is_sequel(part, main, threshold, tallies)
+
+    sure = {part: place for place, part in enumerate(parts) if is_sure(part)}
+    between = parts[min(sure.values()) : max(sure.values())] if sure else parts
+    beside = tallies[frame.parent].children if headline and frame.parent else [frame]
+    return [
+        *sure,
+        *(part for part in between if tallies[part].density >= threshold or not sure),
+        *(n for n in beside[beside.index(frame) + 1 :] if _is_sequel(n, frame, threshold, tallies)),
+    ]
 
 
 def main_text(page: str) -> str:
     """The blocks of a page's article in page order, one to a line."""
     nodes = _without_furniture(parse(page))
-    tallies = _tallies(nodes)
-    densest, roots = _content_roots(nodes, tallies)
-    content, holders = _with_descendants(nodes, roots), set(_path_to_body(densest))
+    tallies = _densities(nodes)
+    headline = _headline(nodes, tallies)
+    densest = _densest(nodes, tallies, headline)
+    holders = {*_path_to_body(densest), *_path_to_body(headline)}
+    roots = set(_content_roots(densest, headline, tallies))
+    threads = {node for node in roots - holders if node.tag in _BOXES and _is_thread(node, tallies)}
+    content = _with_descendants(nodes, roots - threads)
 
     def is_link_list(node: Node) -> bool:
         own = tallies[node]

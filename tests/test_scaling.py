@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import alias, configured, stats_row
+from touchline.operators.groups import has_hot_key
 from touchline.operators.lookups import lookup, lookup_in_hot_table
+from touchline.plans import matches
 from touchline.plans.matches import enrich_next_round, enrich_results
 from touchline.plans.results import season_bounds
 from touchline.plans.squads import squad_values
@@ -38,6 +43,22 @@ def test_the_published_tables_need_no_broadcast_and_no_python(spark, messy_dir,
         assert step not in plans
 
 
+@pytest.mark.parametrize("league, is_hot", [("North One", True), ("Cup", False)])
+def test_a_game_is_hot_by_its_key_in_the_join(
+    spark, data_dir_with, monkeypatch, plan_of, league, is_hot
+):
+    monkeypatch.setattr(matches, "has_hot_key", partial(has_hot_key, max_rows=3))
+    spellings = [f"Alder {number}" for number in range(5)] if is_hot else ["Alder 0"] * 5
+    data_dir = data_dir_with(
+        match_stats=[stats_row(name, league=league) for name in spellings],
+        team_aliases=[alias("stats", name, "Alder") for name in set(spellings)],
+        league_config=[configured()],
+    )
+    tables, values = Tables(spark, data_dir), squad_values(spark, data_dir)
+    plan = plan_of(enrich_results(tables.results, tables.stats, values, tables.config))
+    assert ("Union" in plan) == is_hot
+
+
 def test_seasons_are_assigned_without_a_shuffle(spark, messy_dir, plan_of):
     assert "Exchange" not in plan_of(valuation_seasons(spark, messy_dir))
 

@@ -29,8 +29,9 @@ from touchline.llm.frames import (
 from touchline.llm.texts import TextBlock
 from touchline.workspace import stage
 
-# Seeds are tested against a table of this many bits (16 MB) before they are shuffled.
-_FILTER_BITS = 1 << 27
+# Seeds pass a Bloom filter before they are shuffled. It has a few 64-bit cells for each seed of the
+# benchmark, up to 128 MB. A seed sets the bits of one cell that these shifts of it name.
+_CELLS_PER_SEED, _MAX_FILTER_CELLS, _PROBE_SHIFTS = 4, 1 << 24, (40, 46, 52, 58)
 # An excerpt holds the seeds that start in one stretch of this many words.
 _EXCERPT_WORDS = 64
 
@@ -73,9 +74,8 @@ def _excerpts_of(rows: pa.StructArray, family: SeedFamily, wanted: np.ndarray |
     spans = block.runs(block.is_alphanumeric())
     words, bounds = block.hashes(spans), offsets_of(block.per_text(spans.owners))
     starts, seeds = family.seeds(words, spans.owners)
-    if wanted is not None:
-        bits = seeds & (_FILTER_BITS - 1)
-        passed = np.flatnonzero(wanted.take(bits >> 3) >> (bits & 7).astype(np.uint8) & 1)
+    for shift in () if wanted is None else _PROBE_SHIFTS:
+        passed = np.flatnonzero(wanted.take(seeds & (len(wanted) - 1)) >> (seeds >> shift & 63) & 1)
         starts, seeds = starts[passed], seeds[passed]
     order = np.argsort(starts, kind="stable")
     starts, seeds = starts[order], seeds[order]
@@ -112,13 +112,14 @@ def _excerpts(texts: DataFrame, family: SeedFamily, wanted: np.ndarray | None =
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A bit table with the bit of every seed set. A huge benchmark only lets more seeds through."""
-    bits = seeds.select(F.pmod("seed", F.lit(_FILTER_BITS)).cast("int").alias("bit"))
-    used = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+    """The cells of a filter that all `seeds` pass. A huge benchmark only lets more others by."""
+    size = min(1 << (_CELLS_PER_SEED * seeds.count()).bit_length(), _MAX_FILTER_CELLS)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _PROBE_SHIFTS)
+    used = seeds.groupBy(F.pmod("seed", F.lit(size)).cast("int")).agg(F.bit_or(F.expr(bits)))
     places, values = used.toArrow().columns
-    table = np.zeros(_FILTER_BITS // 64, "<i8")
-    table[places.to_numpy()] = values.to_numpy()
-    return table.view(np.uint8)
+    cells = np.zeros(size, np.int64)
+    cells[places.to_numpy()] = values.to_numpy()
+    return cells
 
 
 def _verified(rows: pa.StructArray, family: SeedFamily) -> tuple[list[np.ndarray]]:

@@ -8,6 +8,9 @@ A group of n near copies has about n² links, of which n - 1 suffice. So a coars
 each member of a crowd to a few others. The full join then runs in rounds that ask only for pairs
 not yet connected, more per document each time, until a round has listed them all. No number of
 copies or candidates is ever cut off.
+
+Documents that merely share a passage fill buckets too, but never link. Large buckets therefore come
+last, and keep only the members that share enough of their shingles with other groups.
 """
 
 from __future__ import annotations
@@ -47,6 +50,7 @@ from touchline.llm.hamming import (
     shared_buckets,
 )
 from touchline.llm.texts import TextBlock
+from touchline.operators.lookups import lookup
 from touchline.reporting import report
 from touchline.workspace import stage, stage_and_measure
 
@@ -183,36 +187,63 @@ def _with_pools(sets: DataFrame, sketches: DataFrame, components: DataFrame) ->
     return sets.join(broadcast_if_few(pooled, count), "node", "left")
 
 
+def _able_to_link(members: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
+    """The members of whose shingles `min_percent` occur in members of other groups."""
+
+    def listed(block: pa.Array):
+        hashes, offsets = shingle_sets(block)
+        return (pa.ListArray.from_arrays(offsets, hashes.view(np.int64)),)
+
+    crowd = texts.join(members.select("node", "group").distinct(), "node")
+    sets = stage(with_computed(crowd, F.col("text"), listed, "all array<long>").drop("text"))
+    shingles = sets.withColumn("size", F.size("all")).withColumn("shingle", F.explode("all"))
+    common = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_common"))
+    shared = lookup(shingles, common.where("is_common"), ["shingle"], "semi")
+    counts = shared.groupBy("node", "size").count()
+    able, count = stage_and_count(counts.where(100 * F.col("count") >= min_percent * F.col("size")))
+    report("near duplicates", left_in_large_buckets=count)
+    return stage(lookup(members, able, ["node"], "semi"))
+
+
 def _linked_sets(
     docs: DataFrame, sets: DataFrame, min_percent: int, index: MultiIndex, tile_members: int
 ) -> DataFrame:
     """The `node` and `component` of each of the distinct `sets` that is linked to another."""
     screen = _parity_screen(min_percent)
-    components = links = sets.select("node", F.col("node").alias("partner")).limit(0)
+    components = sets.select("node", F.col("node").alias("component")).limit(0)
     if (crowds := crowded_buckets(sets, index.coarse(), _CROWD_MEMBERS)) is not None:
         sketches, texts = _suspects(docs, sets, crowds)
         alone, tile = crowds.withColumn("group", F.col("node")), min(tile_members, _CROWD_TILE)
         pairs = close_pairs(alone, sketches, index, _FIRST_PARTNERS, screen, tile, diagonal=True)
-        links = _confirmed(stage(pairs), texts, min_percent)
-        components = components_of(links)
+        components = components_of(_confirmed(stage(pairs), texts, min_percent))
         sets = _with_pools(sets, sketches, components)
 
     members = shared_buckets(sets, index).withColumn("group", F.col("node"))
     sketches, texts = _suspects(docs, sets, members)
-    for number in itertools.count(1):
-        limit = _FIRST_PARTNERS * _PARTNER_GROWTH**number
-        grouped = relabel(members, "group", components)
-        pairs, figures = stage_and_measure(
-            close_pairs(grouped, sketches, index, limit, screen, tile_members),
-            pairs=F.count("*"),
-            most_partners=F.zeroifnull(F.max("rank")),
-        )
-        report("near duplicates", round=number, **figures)
-        if figures["pairs"]:
-            links = links.union(_confirmed(pairs, texts, min_percent))
-            components = components_of(links)
-        if figures["most_partners"] < limit:
-            return components
+
+    def with_all_links(components: DataFrame, members: DataFrame) -> DataFrame:
+        for number in itertools.count(1):
+            limit = _FIRST_PARTNERS * _PARTNER_GROWTH**number
+            grouped = relabel(members, "group", components)
+            pairs, figures = stage_and_measure(
+                close_pairs(grouped, sketches, index, limit, screen, tile_members),
+                pairs=F.count("*"),
+                most_partners=F.zeroifnull(F.max("rank")),
+            )
+            report("near duplicates", round=number, **figures)
+            if figures["pairs"]:
+                components = components_of(components.union(_confirmed(pairs, texts, min_percent)))
+            if figures["most_partners"] < limit:
+                return components
+
+    groups = relabel(members, "group", components).select("bucket", "group").distinct()
+    large = groups.groupBy("bucket").count().where(F.col("count") > tile_members)
+    if large.count():
+        large = stage(large)
+        components = with_all_links(components, lookup(members, large, ["bucket"], "anti"))
+        members = relabel(lookup(members, large, ["bucket"], "semi"), "group", components)
+        members = _able_to_link(members, texts, min_percent)
+    return with_all_links(components, members)
 
 
 def _components(

@@ -83,8 +83,9 @@ def fit_pii_model(
     annotations: str | None = None,
     prior: crf.Weights = PRIOR,
     max_texts: int = MAX_TRAINING_TEXTS,
+    max_bytes: int = MAX_TRAINING_BYTES,
 ) -> crf.Weights:
-    """Fit the field to at most `max_texts` texts, chosen by their hashes.
+    """Fit the field to at most `max_texts` texts of up to `max_bytes`, chosen by their hashes.
 
     `annotations` names a column of true spans with kinds among LABELS. Without one, the surest
     cues label the tokens, and the field learns how rare personal data is elsewhere in this corpus.
@@ -92,7 +93,7 @@ def fit_pii_model(
     """
     spans = F.col(annotations) if annotations else F.lit(None)
     texts = docs.select(whole_text().alias("text"), spans.cast(SPANS_TYPE).alias("spans"))
-    short = texts.where(F.octet_length("text") <= MAX_TRAINING_BYTES)
+    short = texts.where(F.octet_length("text") <= max_bytes)
     rows = bounded_sample(short, max_texts, "text").collect()
     if not rows:
         return prior

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -75,3 +76,11 @@ def test_findings_are_broadcast_only_while_they_are_few(
         (1, "a"), (None, "a")
     }
     assert ("Broadcast" in marked._jdf.queryExecution().executedPlan().toString()) == broadcasts
+
+
+def test_a_sample_has_the_lowest_hashes_and_thins_rows_out_before_they_meet(spark, capsys):
+    rows, is_even = spark.range(0, 9_000, 1, 7).selectExpr("id % 6000 AS id"), F.col("id") % 2 == 0
+    sample = frames.bounded_sample(rows, 50, "id", is_even)
+    assert sample.collect() == rows.where(is_even).distinct().orderBy(F.xxhash64("id")).take(50)
+    sample.explain()
+    assert re.search(r"Filter .*xxhash64", capsys.readouterr().out)

@@ -25,6 +25,7 @@ MAX_BROADCAST_KEYS = 1_000_000
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 # What a row weighs beside its text, and an element of a list, so that every block is bounded.
 _ROW_BYTES, _ELEMENT_BYTES = 256, 8
+_SAMPLE_SURPLUS = 4
 
 
 def whole_text(column: str = "text") -> Column:
@@ -151,6 +152,14 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(listed, document_key() == F.col(key), "left").drop(key)
 
 
-def bounded_sample(frame: DataFrame, max_rows: int, *keys: str) -> DataFrame:
-    """The `max_rows` rows whose keys hash lowest, which are the same under any partitioning."""
-    return frame.orderBy(F.xxhash64(*keys), *keys).limit(max_rows)
+def bounded_sample(
+    frame: DataFrame, max_rows: int, key: str, eligible: Column | bool = True
+) -> DataFrame:
+    """Up to `max_rows` distinct `eligible` rows whose `key` hashes lowest, under any partitioning.
+
+    Every task would send its own best rows to one place. So the hashes are first cut to a range
+    that a few times `max_rows` of all rows fall into.
+    """
+    share = _SAMPLE_SURPLUS * max_rows / max(frame.count(), 1)
+    lowest = frame.where((F.xxhash64(key) / 2.0**64 + 0.5 <= share) & eligible)
+    return lowest.distinct().orderBy(F.xxhash64(key), *frame.columns).limit(max_rows)

@@ -93,8 +93,7 @@ def fit_pii_model(
     """
     spans = F.col(annotations) if annotations else F.lit(None)
     texts = docs.select(whole_text().alias("text"), spans.cast(SPANS_TYPE).alias("spans"))
-    short = texts.where(F.octet_length("text") <= max_bytes)
-    rows = bounded_sample(short, max_texts, "text").collect()
+    rows = bounded_sample(texts, max_texts, "text", F.octet_length("text") <= max_bytes).collect()
     if not rows:
         return prior
     sample, spans = zip(*rows)

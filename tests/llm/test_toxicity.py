@@ -85,6 +85,15 @@ def test_the_decoder_finds_the_cheapest_of_all_paths(model, text):
     assert restore(pa.array(["idi0t", text]), model.characters)[1].as_py() in costs[min(costs)]
 
 
+def test_windows_decode_a_wholly_disguised_text_as_one_pass_does(model, monkeypatch):
+    leet = prose("leet", 700).translate(str.maketrans("aeiost", "431057"))
+    texts = pa.array([leet, " ".join(prose("spaced", 400)), f"l{'o' * 4_000}ser", "a1" * 2_000])
+    in_windows = restore(texts, model.characters)
+    monkeypatch.setattr(deobfuscation, "_WINDOW", 10**9)
+    assert in_windows == restore(texts, model.characters)
+    assert in_windows[2].as_py() == "loser"
+
+
 def test_disguised_and_buried_insults_count_and_odd_rows_do_not(spark, model):
     toxic = [f"{prose(n, 30)} {disguise} {prose(-n, 30)}" for n, disguise in enumerate(DISGUISES)]
     toxic.append(f"{prose('long', 60_000)} idiot")

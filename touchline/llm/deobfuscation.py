@@ -6,6 +6,7 @@ finds the path through that lattice that is cheapest together with a character l
 
 The model sees three characters back, so all paths agree again after three characters that have one
 reading only. The lattice falls apart there into short stretches, which are decoded side by side.
+A stretch of over a thousand characters is decoded in overlapping windows, side by side as well.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from touchline.llm.arrays import offsets_of, starts_run
+from touchline.llm.arrays import expand, offsets_of, ranges, starts_run
 from touchline.llm.counting import count_cells
 from touchline.llm.frames import whole_text, with_computed
 from touchline.llm.texts import byte_set
@@ -37,6 +38,8 @@ _UNITS_PER_NAT = 10
 _LOOKALIKE_COST, _REPEAT_COST, _SPACING_COST, _SPLITTING_COST = 20, 70, 5, 40
 _STRAY_COST, _NO_ARC = 60, -1
 _ITSELF, _NOTHING = 0, 3
+# A window decides this many characters, and reads far enough beyond them for its paths to merge.
+_WINDOW, _MARGIN = 1_024, 64
 
 _IS_DIGIT = byte_set("0123456789")
 _IS_SEPARATOR = byte_set(" .-_*~")
@@ -143,12 +146,26 @@ def _lattice(points: np.ndarray, symbols: np.ndarray) -> _Lattice:
     )
 
 
+def _windows(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lattice's rows window by window, which of them open one, and which it decides."""
+    firsts = np.flatnonzero(starts_run(places - np.arange(len(places))))
+    sizes = np.diff(firsts, append=len(places))
+    stretches, numbers = expand(-(-sizes // _WINDOW))
+    starts = firsts[stretches] + numbers * _WINDOW
+    lows = np.maximum(starts - _MARGIN, firsts[stretches])
+    lengths = np.minimum(starts + _WINDOW + _MARGIN, (firsts + sizes)[stretches]) - lows
+    rows = ranges(lows, lengths)
+    is_decided = (rows - np.repeat(starts, lengths)) // _WINDOW == 0
+    return rows, rows == np.repeat(lows, lengths), is_decided
+
+
 def _viterbi(lattice: _Lattice, states_before: np.ndarray, model: np.ndarray) -> np.ndarray:
     """The arc that the cheapest path takes at each place. Of equal paths, the more literal wins."""
-    opens = starts_run(lattice.places - np.arange(len(lattice.places)))
+    rows, opens, is_decided = _windows(lattice.places)
+    lattice = _Lattice(*(part.take(rows, axis=0) for part in lattice))
     closes, symbols = np.roll(opens, -1), _SYMBOL_OF.take(lattice.readings, mode="clip")
     slots = np.flatnonzero(opens)
-    states, totals = states_before[slots].astype(np.int64), np.zeros(len(slots), np.int64)
+    states, totals = states_before[rows[slots]].astype(np.int64), np.zeros(len(slots), np.int64)
     alive, steps = np.arange(len(slots)), []
     while len(slots):
         paths, arcs = np.nonzero(lattice.costs[slots] != _NO_ARC)
@@ -156,7 +173,7 @@ def _viterbi(lattice: _Lattice, states_before: np.ndarray, model: np.ndarray) ->
         symbol, emits = symbols[slots, arcs], arcs != _NOTHING
         ngrams = states << _SYMBOL_BITS | symbol
         totals = totals[paths] + lattice.costs[slots, arcs] + model[ngrams] * emits
-        states = np.where(emits, ngrams % _STATES * (symbol > 0), states)
+        states = np.where(emits, ngrams % _STATES * (symbol > 0), states) * ~closes[slots]
 
         meeting = slots * _STATES + states
         order = np.lexsort((totals, meeting))
@@ -170,7 +187,7 @@ def _viterbi(lattice: _Lattice, states_before: np.ndarray, model: np.ndarray) ->
         paths = np.concatenate((paths, np.flatnonzero(closes[slots])))
         chosen[slots[paths]] = arcs[paths]
         paths = parents[paths]
-    return chosen
+    return chosen[is_decided]
 
 
 def restore(texts: pa.Array, model: np.ndarray) -> pa.Array:

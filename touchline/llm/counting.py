@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import map_partitions, whole_text
 
+# Counting has little to do per block, so its blocks are small enough for their memory to be reused.
+_BLOCK_BYTES = 1 << 17
 _PAGE_CELLS = 1_024
 _PAGE_SCHEMA = "page int, counts binary"
 _PENDING_KEYS = 2_000_000
@@ -62,7 +64,8 @@ def count_cells(
             total += len(cells)
         yield used_pages(table)
 
-    partial = map_partitions(docs.select(whole_text().alias("text")), count, _PAGE_SCHEMA)
+    texts = docs.select(whole_text().alias("text"))
+    partial = map_partitions(texts, count, _PAGE_SCHEMA, _BLOCK_BYTES)
     summed = map_partitions(partial.repartition("page"), _sum_pages, _PAGE_SCHEMA).toArrow()
     totals = np.zeros(shape, np.int64)
     for page, counts in _unpacked(summed["page"], summed["counts"]):

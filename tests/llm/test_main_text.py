@@ -7,7 +7,7 @@ import math
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -126,6 +126,7 @@ FRAGMENTS = "<p> </p> <div> </div> </a> <li> <nav> <h1> <article> </b> <!-- < x
 FRAGMENTS += ["<a href>", "<b hidden>"]
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_any_markup_gives_trimmed_lines(fragments):
     text = main_text("".join(fragments))

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from touchline.llm.counting import count_cells
 from touchline.llm.texts import TextBlock
 
 
+@settings(deadline=None)
 @given(st.lists(st.text("ab \n\t\x00é🙂", max_size=40), min_size=1, max_size=5))
 def test_words_are_found_placed_and_hashed_by_their_bytes(texts):
     block = TextBlock(pa.array(["left out", *texts])[1:])

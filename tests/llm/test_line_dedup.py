@@ -30,6 +30,36 @@ def test_a_passage_of_seven_lines_or_more_goes_whole_wherever_it_stands(spark):
     assert [rows[n][1:] for n in range(len(texts))] == expected
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_however_few_its_lines(spark):
+    shapes = [(40, 40), (50, 1), (1, 50), (30, 30, 30), (13,) * 4, (11,) * 5, (9,) * 6]
+    shapes += [(51, 1, 1, 1, 1, 1), (1, 1, 1, 1, 1, 51)]
+    texts, expected = [], []
+    for number, shape in enumerate(shapes * 5):
+        passage = [" ".join([f"word{number}.{n}"] * size) for n, size in enumerate(shape)]
+        for shift in range(5):
+            before, after = lines((number, shift), shift + 1), lines((number, -shift - 1), 3)
+            texts.append("\n".join(before + passage + after))
+            expected.append(("\n".join(before + after), len(shape)) if shift else (texts[-1], 0))
+    rows = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert sum(rows[n][1:] != wanted for n, wanted in enumerate(expected)) == 0
+
+
+def test_a_passage_goes_whole_although_its_long_line_first_stood_alone(spark):
+    long = prose("paragraph", 51)
+    middles = [[long], *[["a heading", long, "a last line"]] * 20]
+    texts = ["\n".join(lines(n, 4) + some + lines(-n - 1, 4)) for n, some in enumerate(middles)]
+    rows = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [rows[n].removed_lines for n in range(len(texts))] == [0, 1] + [3] * 19
+
+
+def test_passages_with_one_hash_and_other_bytes_each_keep_their_first_copy(spark):
+    one, other = prose("one", 40), prose("other", 40)
+    middles = [[one, other], [other, one], [one, "", other]] * 2
+    texts = ["\n".join(lines(n, 2) + some + lines(-n - 1, 2)) for n, some in enumerate(middles)]
+    rows = by_id(remove_repeated_chunks(documents(spark, texts)))
+    assert [rows[n].removed_lines for n in range(len(texts))] == [0, 0, 0, 2, 2, 3]
+
+
 def removed_by_a_walk(texts, chunks):
     split = [dict(enumerate((text or "").split("\n"))) for text in texts]
     originals, gone = {}, set()

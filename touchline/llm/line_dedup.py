@@ -3,7 +3,8 @@
 A hash rolls over the hashes of a text's lines, and of any three lines in a row, the one where it is
 lowest is a boundary (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A chunk runs from one
 boundary line to the next. So a passage has the same chunks wherever it stands, and seven lines are
-sure to hold one. Hashes only nominate chunks; equal bytes remove them.
+sure to hold one. The shortest runs of over 50 words that start or end at a line are chunks too, and
+cover every passage of that many words. Hashes only nominate chunks; equal bytes remove them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from touchline.llm.arrays import expand, offsets_of, starts_run, window_hashes
 from touchline.llm.frames import (
     document_key,
     map_partitions,
+    stage_and_count,
     unused_name,
     whole_text,
     with_computed,
@@ -26,7 +28,7 @@ from touchline.llm.texts import TextBlock
 from touchline.operators.lookups import lookup
 from touchline.workspace import stage
 
-# A line with more words than this is a paragraph that was not wrapped, and a chunk in itself.
+# A run of one or more lines with more words than this is a paragraph, and a chunk in itself.
 PARAGRAPH_WORDS = 50
 
 # No passage reaches further than _WINDOW_LINES beyond its outermost chunks.
@@ -45,6 +47,20 @@ def _boundaries(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_boundary)
 
 
+def _paragraphs(word_counts: np.ndarray, owners: np.ndarray, paragraph_words: int) -> np.ndarray:
+    """The first and last lines of the shortest paragraphs that start, or end, at each line.
+
+    Those that start at a line would alone leave out the short lines at the end of a passage.
+    """
+    lines, words = np.arange(len(owners)), offsets_of(word_counts)
+    lasts = np.searchsorted(words, words[:-1] + paragraph_words, "right") - 1
+    firsts = np.searchsorted(words, words[1:] - paragraph_words) - 1
+    forwards = np.stack((lines, lasts))[:, lasts < len(lines)]
+    backwards = np.stack((firsts, lines))[:, (firsts >= 0) & (lasts[firsts] != lines)]
+    runs = np.hstack((forwards, backwards))
+    return runs[:, owners[runs[0]] == owners[runs[1]]]
+
+
 def _chunks(rows: pa.StructArray, paragraph_words: int) -> tuple:
     block = TextBlock(rows.field("text"))
     lines = block.lines()
@@ -56,8 +72,8 @@ def _chunks(rows: pa.StructArray, paragraph_words: int) -> tuple:
     hashes = block.hashes(lines)
     boundaries = _boundaries(hashes, lines.owners)
     closing = np.flatnonzero(~starts_run(lines.owners[boundaries]))
-    paragraphs = np.flatnonzero(word_counts > paragraph_words)
-    firsts, lasts = (np.append(boundaries[ends], paragraphs) for ends in (closing - 1, closing))
+    paragraphs = _paragraphs(word_counts, lines.owners, paragraph_words)
+    firsts, lasts = np.hstack(((boundaries[closing - 1], boundaries[closing]), paragraphs))
     owners, bounds = lines.owners[firsts], offsets_of(block.per_text(lines.owners))
     sums = np.cumsum(hashes)
     return (
@@ -106,20 +122,13 @@ def _with_content(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def repeated_chunks(docs: DataFrame, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
-    """The chunks whose bytes came earlier, each with the first of them as its `original`.
-
-    Earlier is by `doc_id` and then by line. Only chunks whose hash is repeated have their bytes
-    shuffled, and adaptive execution can split the joins at one that very many documents share.
-    """
-    chunks = stage(line_chunks(docs, paragraph_words))
-    repeated = chunks.groupBy("hash").count().where("count > 1")
-    suspects = lookup(chunks, repeated, ["hash"], "semi").drop("hash")
-    place = F.struct(*suspects.columns).alias("place")
-    contents = _with_content(docs, suspects).select(place, "content")
-    originals = contents.groupBy("content").agg(F.min("place").alias("original"))
-    copies = lookup(contents, originals, ["content"], "inner").where("place != original")
-    return stage(copies.select("place.*", "original").distinct())
+def _with_both_contents(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add `content_ours` and `content_theirs` for the spans `ours` and `theirs`."""
+    excerpts = _with_content(docs, pairs.select(F.inline(F.array("ours", "theirs"))))
+    excerpts = stage(excerpts.select(F.struct(*_SPAN).alias("span"), "content").distinct())
+    for side in ("ours", "theirs"):
+        pairs = lookup(pairs, excerpts.toDF(side, f"content_{side}"), [side], "inner")
+    return pairs
 
 
 def _span(document: Column, first_line: Column, size: Column) -> Column:
@@ -127,18 +136,74 @@ def _span(document: Column, first_line: Column, size: Column) -> Column:
     return F.struct(*[part.alias(name) for part, name in zip(parts, _SPAN)])
 
 
-def _open_margins(copies: DataFrame) -> DataFrame:
-    """The margins that stick out of a run of repeated chunks, beside those of the originals."""
-    first, last, leads, original = map(F.col, ("first_line", "last_line", "leads", "original"))
-    in_text = Window.partitionBy("document").orderBy(first, last)
+def _with_runs(spans: DataFrame, *keys: str) -> DataFrame:
+    """Add the `run_start` and `run_end` of the spans with the same keys that touch or overlap."""
+    first, last = F.col("first_line"), F.col("last_line")
+    in_text = Window.partitionBy(*keys).orderBy(first, last)
     covered = F.max(last).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.when(covered.isNull() | (first > covered + 1), first)
-    sides = (
-        copies.withColumn("run_start", opens_run)
+    return (
+        spans.withColumn("run_start", opens_run)
         .withColumn("run_start", F.max("run_start").over(in_text))
-        .withColumn("run_end", F.max(last).over(Window.partitionBy("document", "run_start")))
-        .withColumn("leads", F.explode(F.lit([True, False])))
+        .withColumn("run_end", F.max(last).over(Window.partitionBy(*keys, "run_start")))
     )
+
+
+def _nominated(chunks: DataFrame) -> DataFrame:
+    """The `place` of each chunk whose hash came earlier, and of the first such as its `original`.
+
+    `ours` and `theirs` are the runs in which such pairs lie side by side in the two texts.
+    """
+    place = F.struct(*chunks.drop("hash").columns)
+    repeated = chunks.groupBy("hash").count().where("count > 1")
+    suspects = stage(lookup(chunks, repeated, ["hash"], "semi"))
+    firsts = suspects.groupBy("hash").agg(F.min(place).alias("original"))
+    pairs = lookup(suspects, firsts, ["hash"], "inner").where(place != F.col("original"))
+    alignment = {
+        "source": F.col("original.document"),
+        "start_shift": F.col("original.first_line") - F.col("first_line"),
+        "end_shift": F.col("original.last_line") - F.col("last_line"),
+    }
+    start, end = F.col("run_start"), F.col("run_end")
+    their_start, their_end = start + F.col("start_shift"), end + F.col("end_shift")
+    return _with_runs(pairs.withColumns(alignment), "document", *alignment).select(
+        place.alias("place"),
+        "original",
+        _span(F.col("document"), start, end - start + 1).alias("ours"),
+        _span(F.col("source"), their_start, their_end - their_start + 1).alias("theirs"),
+    )
+
+
+def _copies_among(docs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The `place` of each chunk whose bytes an earlier one has, and of the first as `original`."""
+    place = F.struct(*chunks.columns).alias("place")
+    contents = stage(_with_content(docs, chunks).select(place, "content"))
+    originals = contents.groupBy("content").agg(F.min("place").alias("original"))
+    copies = lookup(contents, originals, ["content"], "inner").where("place != original")
+    return copies.select("place", "original").distinct()
+
+
+def repeated_chunks(docs: DataFrame, paragraph_words: int = PARAGRAPH_WORDS) -> DataFrame:
+    """The chunks whose bytes came earlier, each with the first of them as its `original`.
+
+    Earlier is by `doc_id` and then by line. Only chunks whose hash is repeated have their bytes
+    shuffled, and adaptive execution can split the joins at one that very many documents share.
+    Overlapping chunks are compared as one run, and one by one only if that run differs.
+    """
+    pairs, sides = stage(_nominated(stage(line_chunks(docs, paragraph_words)))), ["ours", "theirs"]
+    runs = _with_both_contents(docs, pairs.select(*sides).distinct())
+    unequal, count = stage_and_count(runs.where("content_ours != content_theirs").select(*sides))
+    if not count:
+        return pairs.select("place.*", "original")
+    confirmed = lookup(pairs, unequal, sides, "anti").select("place", "original")
+    doubtful = lookup(pairs, unequal, sides, "semi").select(F.inline(F.array("place", "original")))
+    return stage(confirmed.union(_copies_among(docs, doubtful)).select("place.*", "original"))
+
+
+def _open_margins(copies: DataFrame) -> DataFrame:
+    """The margins that stick out of a run of repeated chunks, beside those of the originals."""
+    leads, original = F.col("leads"), F.col("original")
+    sides = _with_runs(copies, "document").withColumn("leads", F.explode(F.lit([True, False])))
     size = F.when(leads, F.least("before", original.first_line)).otherwise(F.col("after"))
 
     def margin(chunk: Column) -> Column:
@@ -152,12 +217,7 @@ def _open_margins(copies: DataFrame) -> DataFrame:
 
 def _repeated_margins(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """The lines beside repeated chunks, as far as they equal those beside the originals."""
-    margins = _open_margins(copies)
-    excerpts = _with_content(docs, margins.select(F.inline(F.array("ours", "theirs"))))
-    excerpts = stage(excerpts.select(F.struct(*_SPAN).alias("span"), "content").distinct())
-    for side in ("ours", "theirs"):
-        margins = lookup(margins, excerpts.toDF(side, f"content_{side}"), [side], "inner")
-
+    margins = _with_both_contents(docs, _open_margins(copies))
     leads, ours, size = map(F.col, ("leads", "ours", "size"))
     lines = (F.split(f"content_{side}", "\n") for side in ("ours", "theirs"))
     outwards = (F.when(leads, F.reverse(some)).otherwise(some) for some in lines)

@@ -151,3 +151,19 @@ def test_the_sample_has_its_patterns_its_keys_and_nothing_else(spark, sample_dir
         assert row.spans.startswith(listed)
         has_key = 'token = "' in doc["text"].lower()
         assert ("secret" in row.spans) == has_key and bool(row.spans) == bool(base or has_key)
+
+
+@pytest.mark.parametrize(
+    "cue, kind, value",
+    [
+        # The numbers and the name are made up for the test.
+        ("IBAN", "number", "DE00 1234 0044 0532 0130 00"),
+        ("tel", "number", "01 23 45 67 89"),
+        ("account", "number", " ".join(map(str, range(10, 50)))),
+        ("Dr.", "name", "Ana Maria Luisa Carmen Moreno Vidal"),
+    ],
+)
+def test_a_cue_reaches_the_last_joined_part_and_no_further(cue, kind, value):
+    texts = pa.array([f"{cue} {value}, 77 and 88", f"{cue} {value}", "99 98"])
+    span = kind, len(cue) + 1, len(cue) + 1 + len(value)
+    assert personal_spans(texts, PRIOR) == [[span], [span], []]

@@ -43,7 +43,7 @@ _SECRET_FIELDS = "password passwd passphrase pwd secret token apikey key pin"
 _LINKING_WORDS, _NUMBER_WORDS = "is ist est es", "number no nr"
 
 _ENDS_SENTENCE, _ASSIGNS, _JOINS = byte_set(".!?\n"), byte_set("=:"), byte_set(" -_'/")
-_RANDOM_BYTES, _MAX_PARTS = 20, 4
+_RANDOM_BYTES = 20
 
 
 class Mentions(NamedTuple):
@@ -104,10 +104,11 @@ def _inside_patterns(tokens: _Tokens, texts: list[str], patterns: list[list]) ->
 
 def _features(tokens: _Tokens, inside: dict, joined: np.ndarray) -> dict[str, np.ndarray]:
     def continuing(first: np.ndarray, part: np.ndarray) -> np.ndarray:
-        further = np.zeros_like(first)
-        for _ in range(_MAX_PARTS - 1):
-            further = tokens.follow(first | further) & joined & part
-        return further
+        """The parts behind a `first` token, to the end of their run of joined parts."""
+        places, goes_on = np.arange(len(first)), joined & part & ~tokens.opens_text
+        run_starts = np.maximum.accumulate(np.where(goes_on, 0, places))
+        latest_first = np.maximum.accumulate(np.where(first, places, -1))
+        return goes_on & tokens.follow(latest_first >= run_starts)
 
     lengths = tokens.spans.ends - tokens.spans.starts
     has_digits, name_cue = ~tokens.are(pc.utf8_is_alpha), tokens.among(_NAME_CUES)

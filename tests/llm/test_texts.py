@@ -85,3 +85,10 @@ def test_a_sample_has_the_lowest_hashes_and_thins_rows_out_before_they_meet(spar
     assert sample.collect() == rows.where(is_even).distinct().orderBy(F.xxhash64("id")).take(50)
     sample.explain()
     assert re.search(r"Filter .*xxhash64", capsys.readouterr().out)
+
+
+def test_a_sample_is_full_although_most_rows_are_copies_or_not_eligible(spark):
+    rows = spark.range(0, 20_000, 1, 3)
+    expected = spark.range(100).orderBy(F.xxhash64("id")).take(50)
+    assert frames.bounded_sample(rows, 50, "id", F.col("id") < 100).collect() == expected
+    assert frames.bounded_sample(rows.selectExpr("id % 100 AS id"), 50, "id").collect() == expected

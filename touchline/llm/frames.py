@@ -158,8 +158,16 @@ def bounded_sample(
     """Up to `max_rows` distinct `eligible` rows whose `key` hashes lowest, under any partitioning.
 
     Every task would send its own best rows to one place. So the hashes are first cut to a range
-    that a few times `max_rows` of all rows fall into.
+    that a few times `max_rows` of the distinct eligible ones fall into, and never too few.
     """
-    share = _SAMPLE_SURPLUS * max_rows / max(frame.count(), 1)
-    lowest = frame.where((F.xxhash64(key) / 2.0**64 + 0.5 <= share) & eligible)
+
+    def in_range(hashed: Column, share: float) -> Column:
+        return hashed / 2.0**64 + 0.5 <= share
+
+    frame = frame.where(F.lit(eligible))
+    hashes, count = stage_and_count(frame.select(F.xxhash64(key).alias("hash")).distinct())
+    share = _SAMPLE_SURPLUS * max_rows / max(count, 1)
+    while share < 1 and hashes.where(in_range(F.col("hash"), share)).count() < max_rows:
+        share *= _SAMPLE_SURPLUS
+    lowest = frame.where(in_range(F.xxhash64(key), share))
     return lowest.distinct().orderBy(F.xxhash64(key), *frame.columns).limit(max_rows)

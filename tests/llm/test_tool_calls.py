@@ -74,6 +74,19 @@ def test_every_kind_of_violation_is_named_with_its_path(spark):
     assert dict(values.select("text", found).collect()) == cases
 
 
+def test_arguments_are_validated_at_any_depth(spark):
+    # The tool and its calls are made up for the test.
+    schema, right, wrong = {"type": "integer"}, 1, "one"
+    for _ in range(20):
+        schema = {"properties": {"a": {"items": schema}}}
+        right, wrong = {"a": [right]}, {"a": [wrong]}
+    tools = spark.createDataFrame([("deep", json.dumps(schema))], "name string, parameters string")
+    log = [call(n, 0, "c", None, "deep", json.dumps(v)) for n, v in enumerate((right, wrong))]
+    messages = spark.createDataFrame([*log, result(0, 0, "c"), result(1, 0, "c")], SCHEMA)
+    found = dict(format_conversations(messages, tools).select("conv_id", "problems").collect())
+    assert found == {0: [], 1: [f"c: ${'.a[0]' * 20} has the wrong type"]}
+
+
 def test_a_shuffled_log_becomes_canonical_json(spark, tools):
     spelt = ' { "stops": [{"z": 1.50, "at": "\\u00e9"}],\n "city" : "Oslo" }'
     log = [

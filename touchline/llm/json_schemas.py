@@ -11,8 +11,6 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_DEPTH = 4
-
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 _TYPE_BY_FIRST_CHARACTER = {
     "{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null",
@@ -73,17 +71,29 @@ def _own_violations(node: Column) -> Column:
     )
 
 
-def schema_violations(value: Column, schema: Column, max_depth: int = MAX_DEPTH) -> Column:
+def schema_violations(value: Column, schema: Column, max_depth: int | None = None) -> Column:
     """All that is wrong with a variant `value` by a variant `schema`, such as "$.days is missing".
 
-    There is nothing wrong if either is null. The value is walked level by level, so the expression
-    grows only with `max_depth`. A part that has a schema below that depth is reported, not passed.
+    There is nothing wrong if either is null. The value is walked level by level in a loop, so one
+    expression serves any depth. If a `max_depth` is given, a part that has a schema below it is
+    reported, not passed.
     """
+
+    def state(level: Column, found: Column) -> Column:
+        return F.struct(level.alias("level"), found.alias("found"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        own = F.array_compact(F.flatten(F.transform(walk.level, _own_violations)))
+        below = state(F.flatten(F.transform(walk.level, _children)), F.concat(walk.found, own))
+        return F.when(F.size(walk.level) > 0, below).otherwise(walk)
+
+    def finish(walk: Column) -> Column:
+        left = F.transform(walk.level, lambda n: F.concat(n.path, F.lit(" is nested too deeply")))
+        return F.concat(walk.found, left)
+
     root = F.when(value.isNotNull() & schema.isNotNull(), _node(F.lit("$"), value, schema))
-    level, nodes = F.array_compact(F.array(root)), []
-    for _ in range(max_depth + 1):
-        nodes.append(level)
-        level = F.flatten(F.transform(level, _children))
-    too_deep = F.transform(level, lambda node: F.concat(node.path, F.lit(" is nested too deeply")))
-    found = F.flatten(F.transform(F.concat(*nodes), _own_violations))
-    return F.array_compact(F.concat(found, too_deep))
+    start = state(F.filter(F.array(root), F.isnotnull), F.array().cast("array<string>"))
+    # No value is nested deeper than it has opening brackets.
+    brackets = F.zeroifnull(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
+    depth = brackets if max_depth is None else F.lit(max_depth)
+    return F.aggregate(F.sequence(F.lit(0), depth), start, descend, finish)

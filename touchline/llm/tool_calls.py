@@ -12,7 +12,7 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.json_schemas import MAX_DEPTH, schema_violations
+from touchline.llm.json_schemas import schema_violations
 from touchline.operators.groups import split_by_group_size
 from touchline.operators.lookups import lookup
 from touchline.reporting import report
@@ -128,7 +128,9 @@ def _normalised(messages: DataFrame) -> DataFrame:
     )
 
 
-def link_tool_calls(messages: DataFrame, tools: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def link_tool_calls(
+    messages: DataFrame, tools: DataFrame, max_depth: int | None = None
+) -> DataFrame:
     """Every message as `conv_id` and an `entry`: its sort key, its `json` and its `problems`.
 
     `tools` has a `name` and the JSON schema of its `parameters`. Within a turn come its speech,
@@ -223,7 +225,7 @@ def format_conversations(
     messages: DataFrame,
     tools: DataFrame,
     part_messages: int = PART_MESSAGES,
-    max_depth: int = MAX_DEPTH,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """One row per `conv_id` and `part` from 0, with its canonical `json`, `{"messages":[...]}`.
 

@@ -8,6 +8,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.messy import messy_tables
 from tests.rows import write_tables
@@ -130,3 +131,16 @@ def reported(caplog):
         return {name: value for record in records for name, value in record.figures.items()}
 
     return figures
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """A function that gives the physical plans of all frames written since it was last called."""
+    parquet = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out.split("== Physical Plan ==")[1:]

@@ -127,3 +127,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
     assert [name for name, _ in lines] == sorted(JOBS)
+
+
+def test_jobs_read_the_aliases_of_the_settings_from_a_file(run, data_dir_with, written_plans):
+    tables = data_dir_with(match_stats=[rows.stats_row("Alders")])
+    settings = {"leagues": [rows.configured()], "aliases": {"stats": {"Alders": "Alder"}}}
+    assert run("run", tables=tables, jobs=["clean_match_stats"], **settings) == 0
+    assert any("FileScan parquet [raw_name" in plan for plan in written_plans())

@@ -157,3 +157,13 @@ def test_a_game_with_many_differing_rows_needs_no_state_store(after, target):
     expected = [(goals, float(n)) for goals in range(300) for n in range(4)]
     assert rows_of(stored, "home_team_goals", "home_team_shots") == expected
     assert not Path(target.path, table, "progress", "state").exists()
+
+
+@pytest.mark.parametrize("ratio", [0, matches.MAX_LOG_RATIO])
+def test_only_a_long_log_is_cut_down_before_the_join(after, monkeypatch, written_plans, ratio):
+    monkeypatch.setattr(matches, "MAX_LOG_RATIO", ratio)
+    after(matches.LIVE_MATCH_DATA, match_results=[rows.result(1), rows.result(2, "Oak")])
+    stored = after(matches.LIVE_MATCH_DATA, match_stats=[rows.stats_row()])
+    steps = "".join(written_plans()).splitlines()
+    assert any("LeftSemi" in step and "game_date" in step for step in steps) == (ratio == 0)
+    assert rows_of(stored, "home_team", "home_team_shots") == [("Alder", 12.0), ("Oak", None)]

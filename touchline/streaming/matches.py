@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import Config
-from touchline.operators.lookups import lookup
+from touchline.operators.groups import has_hot_key
+from touchline.operators.lookups import lookup, lookup_in_hot_table
 from touchline.plans.fixtures import competition_bucket, first_listed_rounds, round_fixtures
 from touchline.plans.results import GAME_COLUMNS, RESULT_COLUMNS, configured_results
 from touchline.plans.squads import attach_squad_values
@@ -22,6 +23,8 @@ from touchline.workspace import stage
 LIVE_MATCH_DATA = "live_match_data"
 MATCH_ARRIVALS = "live_match_data_arrivals"
 LIVE_UNPLAYED_GAMES = "live_unplayed_games"
+# If the log has this many times a batch's rows on its days, it is first cut down to its games.
+MAX_LOG_RATIO = 8
 
 
 def keep_match_data(
@@ -49,9 +52,8 @@ def keep_match_data(
     def games_in(rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("is_stats")).select(*RESULT_COLUMNS)
 
-    def joined(games: DataFrame, rows: DataFrame) -> DataFrame:
-        offered = rows.where("is_stats").select(*measured.columns)
-        return lookup(games, offered, GAME_KEY, "inner", nulls_match=TEAMS)
+    def stats_in(rows: DataFrame) -> DataFrame:
+        return rows.where("is_stats").select(*measured.columns, "is_stats")
 
     def unserved(games: DataFrame, rows: DataFrame) -> DataFrame:
         served = rows.where("is_stats").select(*GAME_KEY).distinct()
@@ -62,23 +64,25 @@ def keep_match_data(
             return
         dated = batch.dropna(subset=["game_date"])
         ends = [end("game_date").cast("string") for end in (F.min, F.max)]
-        first_day, last_day = dated.agg(*ends).first()
+        first_day, last_day, arrived = dated.agg(*ends, F.count("*")).first()
         logged = logged_before(target, MATCH_ARRIVALS, batch, batch_id)
-        recent = logged.where(F.col("game_date").between(first_day, last_day))
-        games = dated.select(*GAME_KEY).distinct()
-        earlier = stage(lookup(recent, games, GAME_KEY, "semi", nulls_match=TEAMS))
+        earlier = logged.where(F.col("game_date").between(first_day, last_day))
+        if earlier.count() > MAX_LOG_RATIO * arrived:
+            games = dated.select(*GAME_KEY).distinct()
+            earlier = stage(lookup(earlier, games, GAME_KEY, "semi", nulls_match=TEAMS))
         add_to_log(target, MATCH_ARRIVALS, dated, batch_id)
 
-        known = earlier.union(batch)
-        finished = joined(games_in(batch), known).union(joined(games_in(earlier), batch))
-        waiting = attach_squad_values(unserved(games_in(batch), known), values)
+        offered = stats_in(earlier.union(dated))
+        join = lookup_in_hot_table if has_hot_key(offered, GAME_KEY) else lookup
+        fresh = join(games_in(batch), offered, GAME_KEY, nulls_match=TEAMS)
+        completed = lookup(games_in(earlier), stats_in(dated), GAME_KEY, "inner", nulls_match=TEAMS)
+        rows = attach_squad_values(fresh.unionByName(completed), values)
         rewritten = part_labels(batch, waiting_part)
         if target.exists(LIVE_MATCH_DATA):
-            waiting = waiting.unionByName(
-                unserved(target.read(LIVE_MATCH_DATA, rewritten), batch), allowMissingColumns=True
-            )
-        rows = attach_squad_values(finished, values).withColumn("part", F.lit("finished"))
-        rows = rows.unionByName(waiting.withColumn("part", waiting_part), allowMissingColumns=True)
+            waiting = unserved(target.read(LIVE_MATCH_DATA, rewritten), batch)
+            rows = rows.unionByName(waiting, allowMissingColumns=True)
+        part = F.when(F.col("is_stats"), "finished").otherwise(waiting_part)
+        rows = rows.withColumn("part", part).drop("is_stats")
         target.append_parts(LIVE_MATCH_DATA, stage(rows), "part", batch_id, rewritten)
 
     return keep_table(arrivals, target, LIVE_MATCH_DATA, store, interval)
